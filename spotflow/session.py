@@ -19,7 +19,7 @@ SESSION_DEFAULTS = {
 }
 
 #: Session setting naming the folder where jobs store their result tables.
-OUTPUT_DIR_KEY = "spotflow.output.dir"
+OUTPUT_DIR_KEY = "spark.spotflow.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "spotflow",
@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """The folder where jobs store their tables: ``spotflow.output.dir`` or the warehouse."""
+    """The folder where jobs store their tables: ``spark.spotflow.output.dir`` or the warehouse."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured

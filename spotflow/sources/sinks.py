@@ -9,6 +9,9 @@ table and switches a small pointer file to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,3 +31,64 @@ def write_table(df: DataFrame, path: str, columns: list[str] | tuple[str, ...] |
                 mode: str = "overwrite") -> None:
     """Store a query result by column list (an insert from a select)."""
     (df.select(*columns) if columns else df).write.mode(mode).parquet(path)
+
+
+def write_database(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+                   properties: dict[str, str] | None = None, batch_size: int = 10_000,
+                   connections: int | None = None) -> None:
+    """Load rows into a SQL database table over JDBC, one connection per partition.
+
+    ``connections`` caps the number of concurrent connections (Spark coalesces
+    to that many partitions); ``overwrite`` replaces the previous load, so a
+    rerun never doubles rows.
+    """
+    writer = df.write.mode(mode).option("batchsize", batch_size)
+    if connections:
+        writer = writer.option("numPartitions", connections)
+    writer.jdbc(url, table, properties=properties or {})
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """The version number a versioned table's pointer names, or None for a new table."""
+    try:
+        row = spark.read.parquet(f"{path}/_current").first()
+    except AnalysisException:
+        return None
+    return None if row is None else int(row["version"])
+
+
+def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write ``df`` as ``version`` of a versioned table, then point the table at it.
+
+    Readers follow the pointer, which moves only after the new version is
+    complete, so a failed write never exposes half a table and the previous
+    version stays readable.
+    """
+    spark = df.sparkSession
+    target = f"{path}/version={version}"
+    df.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(
+        f"{path}/_current")
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The current version of a versioned table, or None when there is none yet."""
+    version = current_version(spark, path)
+    if version is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/version={version}")
+
+
+def merge_latest_by_key(rows: DataFrame, path: str,
+                        pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into the versioned table at ``path``, keeping ``pick``'s winner per key.
+
+    The stored rows and the new rows compete on equal terms, so merging the
+    same rows twice leaves the table as it was.
+    """
+    spark = rows.sparkSession
+    current = read_current(spark, path, pick(rows).schema)
+    version = current_version(spark, path) or 0
+    candidates = rows if current is None else current.unionByName(rows.select(*current.columns))
+    return write_version(pick(candidates), path, version + 1)

@@ -60,3 +60,12 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def fresh_output(spark):
+    """Point stored tables at an empty folder for one test."""
+    previous = spark.conf.get(OUTPUT_DIR_KEY)
+    spark.conf.set(OUTPUT_DIR_KEY, tempfile.mkdtemp(prefix="spotflow-out-"))
+    yield
+    spark.conf.set(OUTPUT_DIR_KEY, previous)
