@@ -64,7 +64,7 @@ def slot_move_totals(moves: DataFrame) -> DataFrame:
 
 
 def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Signed ledger of pending moves, with the id of the move behind each entry.
+    """Signed ledger of pending moves, with the move id and side (debit or credit) of each entry.
 
     Per pending move: a debit on the source slot dated at the source week's
     start (only when that week exists), and a credit on the target ids dated at
@@ -99,7 +99,7 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     joined = entries.join(week_starts, F.col("_lookup_week_id") == F.col("_week_id"), "left")
     return (joined
             .where(~is_debit | F.col("_week_id").isNotNull())
-            .select("move_id",
+            .select("move_id", "side",
                     *SLOT,
                     F.coalesce(F.col("_target_week"), F.col("_week_start")).alias("week_start"),
                     "spots"))
@@ -107,4 +107,4 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
 
 def move_ledger(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ledger as a bag of (slot, week_start, spots) rows; equal rows all stay."""
-    return ledger_entries(moves, weeks).drop("move_id")
+    return ledger_entries(moves, weeks).drop("move_id", "side")
