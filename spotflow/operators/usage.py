@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotflow import schemas
@@ -134,6 +134,11 @@ def booked_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataF
     processed or not.
     """
     spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), run_date, days)))
+    return _booked_rows(tables, spots).drop("run_date")
+
+
+def _booked_rows(tables: InventoryTables, spots: DataFrame) -> DataFrame:
+    """Booked usage rows of the given spots, with the spot's run date kept."""
     candidates = spot_vehicle_candidates(tables, spots)
     totals = mv.slot_move_totals(mv.distinct_moves(tables.package_vehicle_move))
     joined = candidates.join(totals.drop("net"), list(mv.SLOT), "left")
@@ -144,7 +149,7 @@ def booked_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataF
                        F.col("moved_to")).alias("spot_multiplier"),
         "vehicle_id", "spot_type_id", "spot_length", "week_start_date", "company_type_id",
         "scheduler_type_id", "order_status_id", "non_spot", "order_header_id",
-        "order_detail_week_id")
+        "order_detail_week_id", "run_date")
 
 
 def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataFrame:
@@ -158,6 +163,11 @@ def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> D
     moves = (mv.distinct_moves(tables.package_vehicle_move)
              .where(F.col("target_week").isNotNull()
                     & in_horizon(F.col("target_week"), run_date, days)))
+    return _moved_week_rows(tables, moves).distinct()
+
+
+def _moved_week_rows(tables: InventoryTables, moves: DataFrame) -> DataFrame:
+    """Moved-week usage rows of the given moves (duplicates kept)."""
     spots = tables.order_spot.select(F.col("id").alias("source_order_spot_id"),
                                      F.col("order_detail_week_id").alias("source_order_detail_week_id"))
     moves = moves.join(spots, ["source_order_spot_id", "source_order_detail_week_id"], "left_semi")
@@ -177,7 +187,7 @@ def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> D
         "vehicle_id", "spot_type_id", "spot_length",
         F.col("target_week").alias("week_start_date"),
         "company_type_id", "scheduler_type_id", "order_status_id", "non_spot", "order_header_id",
-        F.lit(None).cast("bigint").alias("order_detail_week_id")).distinct()
+        F.lit(None).cast("bigint").alias("order_detail_week_id"))
 
 
 def usage_rows(tables: InventoryTables, run_date: dt.date, days: int) -> DataFrame:
@@ -203,7 +213,7 @@ def ledger_amounts_by_day(ledger: DataFrame) -> DataFrame:
 
 
 def apply_pending_moves(usage: DataFrame, ledger: DataFrame,
-                        anchor: str = "start_date") -> DataFrame:
+                        anchor: str = "start_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """Subtract matched ledger spots from each usage row's multiplier.
 
     A ledger entry matches a row with the same package vehicle and spot when
@@ -221,7 +231,7 @@ def apply_pending_moves(usage: DataFrame, ledger: DataFrame,
             & (F.col(anchor) == F.col("_day")))
     joined = usage.join(amounts, cond, "left")
     adjusted = F.col("spot_multiplier") - F.coalesce(F.col("ledger_spots"), F.lit(0)).cast("bigint")
-    return joined.withColumn("spot_multiplier", adjusted).select(*schemas.USAGE_COLUMNS)
+    return joined.withColumn("spot_multiplier", adjusted).select(*schemas.USAGE_COLUMNS, *keep)
 
 
 def empty_usage(tables: InventoryTables) -> DataFrame:
@@ -244,3 +254,51 @@ def inventory_usage(tables: InventoryTables, run_date: dt.date | None, days: int
     ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
                             tables.order_detail_week)
     return apply_pending_moves(usage_rows(tables, run_date, days), ledger, anchor)
+
+
+
+def covering_runs(day: Column, first_run: dt.date, runs: int, step_days: int,
+                  days: int) -> Column:
+    """Run dates, among ``runs`` runs every ``step_days`` from ``first_run``, whose horizon
+    ``[run, run + days]`` contains ``day``.
+
+    Pure arithmetic on the day number, so assigning rows to runs needs neither
+    a join against a run table nor a broadcast.
+    """
+    offset = F.datediff(day, F.lit(first_run))
+    lowest = F.greatest(F.ceil((offset - F.lit(days)) / F.lit(step_days)), F.lit(0))
+    highest = F.least(F.floor(offset / F.lit(step_days)), F.lit(runs - 1))
+    indices = F.when(lowest <= highest, F.sequence(lowest.cast("int"), highest.cast("int")))
+    return F.transform(F.coalesce(indices, F.array().cast("array<int>")),
+                       lambda k: F.date_add(F.lit(first_run), k * step_days))
+
+
+def inventory_usage_runs(tables: InventoryTables, first_run: dt.date, runs: int,
+                         step_days: int, days: int, anchor: str = "start_date") -> DataFrame:
+    """Usage rows of many independent runs at once, tagged with their ``run_date``.
+
+    Equal to the union over ``k < runs`` of :func:`inventory_usage` with run date
+    ``first_run + k * step_days`` and ``days``, but computed in one plan: the
+    spots and moves of the overall span are read once, each row is assigned to
+    every run whose horizon covers its date, and the ledger adjustment, which
+    does not depend on the run, is applied once.
+    """
+    if runs <= 0 or days < 0:
+        return empty_usage(tables).withColumn("run_date", F.lit(None).cast("date"))
+    last_end = first_run + dt.timedelta(days=(runs - 1) * step_days + days)
+    span = (last_end - first_run).days
+    spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), first_run, span)))
+    booked = _booked_rows(tables, spots)
+    booked = booked.withColumn(
+        "run_date", F.explode(covering_runs(F.col("run_date"), first_run, runs, step_days, days)))
+    moves = (mv.distinct_moves(tables.package_vehicle_move)
+             .where(F.col("target_week").isNotNull()
+                    & in_horizon(F.col("target_week"), first_run, span)))
+    moved = _moved_week_rows(tables, moves).withColumn(
+        "run_date", F.explode(covering_runs(F.col("week_start_date"), first_run, runs,
+                                            step_days, days))).distinct()
+    ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
+                            tables.order_detail_week)
+    rows = booked.unionByName(moved)
+    adjusted = apply_pending_moves(rows, ledger, anchor, keep=("run_date",))
+    return adjusted

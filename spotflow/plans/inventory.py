@@ -93,7 +93,10 @@ def slot_move_totals(spark: SparkSession, location: str) -> DataFrame:
 # Reference SQL
 # ---------------------------------------------------------------------------
 
-_HORIZON = "DATE '2026-01-05' AND DATE '2026-01-05' + 363"
+
+def _horizon(run_date: dt.date, days: int) -> str:
+    return f"DATE '{run_date.isoformat()}' AND DATE '{run_date.isoformat()}' + {days}"
+
 
 CANDIDATES_SQL = """
 SELECT s.id AS order_spot_id, s.run_date, pv.id AS package_vehicle_id,
@@ -117,7 +120,9 @@ LEFT JOIN spot_type st ON st.id = pv.spot_type_id
 WHERE h.is_flex = false AND h.order_status_id IN (1, 2) AND p.package_type_id <> 6
 """
 
-BOOKED_USAGE_SQL = f"""
+def booked_usage_sql(run_date: dt.date, days: int) -> str:
+    """Booked usage rows of one run, as SQL."""
+    return f"""
 WITH mv AS (SELECT DISTINCT * FROM package_vehicle_move),
 cand AS ({CANDIDATES_SQL})
 SELECT c.order_spot_id, c.package_vehicle_id, c.start_time, c.end_time, c.monday, c.tuesday,
@@ -136,10 +141,12 @@ SELECT c.order_spot_id, c.package_vehicle_id, c.start_time, c.end_time, c.monday
        c.scheduler_type_id, c.order_status_id, c.non_spot, c.order_header_id,
        c.order_detail_week_id
 FROM cand c
-WHERE c.run_date BETWEEN {_HORIZON}
+WHERE c.run_date BETWEEN {_horizon(run_date, days)}
 """
 
-MOVED_WEEK_USAGE_SQL = f"""
+def moved_week_usage_sql(run_date: dt.date, days: int) -> str:
+    """Moved-week usage rows of one run, as SQL."""
+    return f"""
 WITH mv AS (SELECT DISTINCT * FROM package_vehicle_move),
 cand AS ({CANDIDATES_SQL})
 SELECT DISTINCT c.order_spot_id, c.package_vehicle_id, c.start_time, c.end_time, c.monday,
@@ -153,7 +160,7 @@ FROM cand c
 JOIN mv m ON m.source_package_vehicle_id = c.package_vehicle_id
          AND m.source_order_detail_week_id = c.order_detail_week_id
          AND m.source_order_spot_id = c.order_spot_id
-WHERE m.target_week BETWEEN {_HORIZON}
+WHERE m.target_week BETWEEN {_horizon(run_date, days)}
 """
 
 MOVE_LEDGER_SQL = """
@@ -183,10 +190,12 @@ _USAGE_TAIL_SQL = """u.vehicle_id, u.spot_type_id, u.spot_length, u.week_start_d
        u.order_header_id, u.order_detail_week_id"""
 
 
-def _adjusted_usage_sql(anchor: str) -> str:
+def inventory_usage_sql(run_date: dt.date, days: int, anchor: str = "start_date") -> str:
+    """The whole procedure for one run, as SQL with a correlated ledger sum."""
     return f"""
 WITH ledger AS ({MOVE_LEDGER_SQL}),
-u AS (SELECT * FROM ({BOOKED_USAGE_SQL}) UNION ALL SELECT * FROM ({MOVED_WEEK_USAGE_SQL}))
+u AS (SELECT * FROM ({booked_usage_sql(run_date, days)})
+      UNION ALL SELECT * FROM ({moved_week_usage_sql(run_date, days)}))
 SELECT {_USAGE_COLUMNS_SQL},
        CAST(u.spot_multiplier
             - coalesce((SELECT sum(l.spots) FROM ledger l
@@ -199,8 +208,11 @@ FROM u
 """
 
 
-INVENTORY_USAGE_SQL = _adjusted_usage_sql("start_date")
-INVENTORY_USAGE_WEEK_ANCHOR_SQL = _adjusted_usage_sql("week_start_date")
+BOOKED_USAGE_SQL = booked_usage_sql(STANDARD_RUN_DATE, STANDARD_DAYS)
+MOVED_WEEK_USAGE_SQL = moved_week_usage_sql(STANDARD_RUN_DATE, STANDARD_DAYS)
+INVENTORY_USAGE_SQL = inventory_usage_sql(STANDARD_RUN_DATE, STANDARD_DAYS)
+INVENTORY_USAGE_WEEK_ANCHOR_SQL = inventory_usage_sql(STANDARD_RUN_DATE, STANDARD_DAYS,
+                                                      "week_start_date")
 
 SPOT_VEHICLE_CANDIDATES_SQL = f"""
 SELECT order_spot_id, package_vehicle_id, vehicle_id, run_date, week_start_date
