@@ -57,10 +57,15 @@ def in_horizon(date_col: Column, run_date: dt.date, days: int) -> Column:
     return date_col.between(F.lit(run_date), F.lit(run_date + dt.timedelta(days=days)))
 
 
-def normalized_label(text: Column) -> Column:
-    """Trim, collapse inner white space to one space and upper-case; empty becomes NULL."""
+def normalized_text(text: Column) -> Column:
+    """Trim white space at both ends, collapse inner runs to one space, upper-case."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    cleaned = F.upper(F.regexp_replace(trimmed, r"\s+", " "))
+    return F.upper(F.regexp_replace(trimmed, r"\s+", " "))
+
+
+def normalized_label(text: Column) -> Column:
+    """:func:`normalized_text`, with an empty result read as NULL."""
+    cleaned = normalized_text(text)
     return F.when(cleaned == "", F.lit(None)).otherwise(cleaned)
 
 

@@ -85,9 +85,13 @@ def move_target_shapes(moves: DataFrame) -> DataFrame:
 
 
 def renumber(rows: DataFrame, order_by: tuple[str, ...], partitions: int | None = None,
-             name: str = "new_id") -> DataFrame:
+             name: str = "new_id", existing: DataFrame | None = None) -> DataFrame:
     """Dense ids from 1 in ``order_by`` order, as an identity column would assign them.
 
+    With ``existing`` (a table whose ``name`` column holds ids already given),
+    numbering continues after its largest id, as an identity column does for
+    newly inserted rows.
+
     Rows are range-partitioned and sorted on the ordering key, then cut from
     their lineage with a reliable checkpoint so that both passes below see the
     very same partitions. Each row's id is its position inside its partition
@@ -108,5 +112,8 @@ def renumber(rows: DataFrame, order_by: tuple[str, ...], partitions: int | None
                .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
                        .alias("_offset")))
     numbered = tagged.join(F.broadcast(offsets), "_part")
+    start = F.lit(0)
+    if existing is not None:
+        start = F.coalesce(existing.select(F.max(name)).scalar(), F.lit(0))
     return numbered.select(*rows.columns,
-                           (F.col("_offset") + F.col("_position") + 1).alias(name))
+                           (start + F.col("_offset") + F.col("_position") + 1).alias(name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.functions.columns import code_point_length, normalized_label
+from spotflow.functions.columns import code_point_length, normalized_label, normalized_text
 from spotflow.sources.record_files import site_folder
 
 #: Width of each derived text column in the record table, in code points.
@@ -33,14 +33,30 @@ def _joined_items(items: Column, key: str, value: str) -> Column:
     return F.when(F.size(items) > 0, text)
 
 
-def full_record_texts(records: DataFrame) -> DataFrame:
-    """The three derived texts at full length, with the record's path and number."""
-    biography = F.concat_ws("; ", F.col("patient_id").cast("string"), F.col("name"), F.col("plan"))
-    return records.select(
-        "path", "record_no", "patient_id",
-        biography.alias("patient_biography"),
-        _joined_items(F.col("labs"), "lab_id", "test").alias("laboratory_tests"),
-        _joined_items(F.col("claims"), "claim_id", "cents").alias("claims_records"))
+def default_expressions() -> dict[str, Column]:
+    """The standard derived columns.
+
+    ``patient_biography``: id, name and plan joined by '; ' (NULL parts skipped);
+    ``laboratory_tests`` and ``claims_records``: 'id:value' items ordered by id
+    (NULL ids last, then list order) joined by '; ', NULL for an empty list.
+    """
+    return {
+        "patient_biography": F.concat_ws("; ", F.col("patient_id").cast("string"), F.col("name"),
+                                         F.col("plan")),
+        "laboratory_tests": _joined_items(F.col("labs"), "lab_id", "test"),
+        "claims_records": _joined_items(F.col("claims"), "claim_id", "cents"),
+    }
+
+
+def full_record_texts(records: DataFrame, exprs: dict[str, Column] | None = None) -> DataFrame:
+    """The derived texts at full length, with the record's path and number.
+
+    ``exprs`` replaces any of the standard expressions (any Spark ``Column``
+    over the record columns), keyed by the derived column's name.
+    """
+    chosen = {**default_expressions(), **(exprs or {})}
+    return records.select("path", "record_no", "patient_id",
+                          *[chosen[c].alias(c) for c in DERIVED_COLUMNS])
 
 
 def bounded_text(text: Column, width: int = TEXT_WIDTH) -> Column:
@@ -48,11 +64,34 @@ def bounded_text(text: Column, width: int = TEXT_WIDTH) -> Column:
     return F.when(code_point_length(text) > width, F.substring(text, 1, width)).otherwise(text)
 
 
-def derive_emr_columns(records: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
+def bounded_columns(df: DataFrame, cols: tuple[str, ...] | list[str], width: int = TEXT_WIDTH,
+                    on_overflow: str = "truncate") -> DataFrame:
+    """Hold text columns to ``width`` code points.
+
+    ``truncate`` cuts longer values; ``reject`` drops rows with any longer
+    value; ``error`` fails the job on the first longer value.
+    """
+    too_long = [code_point_length(F.col(c)) > width for c in cols]
+    if on_overflow == "truncate":
+        return df.select(*[bounded_text(F.col(c), width).alias(c) if c in cols else F.col(c)
+                           for c in df.columns])
+    if on_overflow == "reject":
+        keep = F.lit(True)
+        for cond in too_long:
+            keep = keep & ~F.coalesce(cond, F.lit(False))
+        return df.where(keep)
+    if on_overflow == "error":
+        checked = [F.when(cond, F.raise_error(F.lit(f"{c} is longer than {width} characters")))
+                   .otherwise(F.col(c)).alias(c) for c, cond in zip(cols, too_long)]
+        return df.select(*[c for c in df.columns if c not in cols], *checked).select(*df.columns)
+    raise ValueError(f"on_overflow must be 'truncate', 'reject' or 'error', not {on_overflow!r}")
+
+
+def derive_emr_columns(records: DataFrame, width: int = TEXT_WIDTH,
+                       exprs: dict[str, Column] | None = None,
+                       on_overflow: str = "truncate") -> DataFrame:
     """Records with the biography, laboratory and claims columns held to ``width``."""
-    full = full_record_texts(records)
-    return full.select("path", "record_no", "patient_id",
-                       *[bounded_text(F.col(c), width).alias(c) for c in DERIVED_COLUMNS])
+    return bounded_columns(full_record_texts(records, exprs), DERIVED_COLUMNS, width, on_overflow)
 
 
 def width_violations(records: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
@@ -116,8 +155,7 @@ def patient_claim_totals(records: DataFrame) -> DataFrame:
 def plan_membership(records: DataFrame) -> DataFrame:
     """Distinct patients and records per normalized plan name."""
     rows = records.where(F.col("patient_id").isNotNull() & F.col("plan").isNotNull())
-    plan = F.upper(F.regexp_replace(F.regexp_replace("plan", r"^\s+|\s+$", ""), r"\s+", " "))
-    return rows.groupBy(plan.alias("plan")).agg(
+    return rows.groupBy(normalized_text(F.col("plan")).alias("plan")).agg(
         F.countDistinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("records"))
 
 
@@ -133,7 +171,7 @@ def resent_patients(records: DataFrame) -> DataFrame:
 
 def claims_by_plan_month(records: DataFrame) -> DataFrame:
     """Claim entries, claimed cents and patients per normalized plan and arrival month."""
-    plan = F.upper(F.regexp_replace(F.regexp_replace("plan", r"^\s+|\s+$", ""), r"\s+", " "))
+    plan = normalized_text(F.col("plan"))
     month = F.trunc(F.to_date("modification_time"), "month")
     claims = records.select(plan.alias("plan"), month.alias("month"), "patient_id",
                             F.explode("claims").alias("claim"))

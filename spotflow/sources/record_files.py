@@ -77,3 +77,77 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(MANIFEST_SCHEMA)
             .option("header", True).option("escape", '"').option("encoding", "UTF-8")
             .csv(path))
+
+
+_ENTRY_DDL = "path string, is_dir boolean, modification_time timestamp, length bigint"
+
+
+def _child_path(folder: str, name: str) -> str:
+    return folder.rstrip("/") + "/" + name
+
+
+def _list_folders(batches):
+    """List the direct entries of each folder in the batch (one folder per row)."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    for batch in batches:
+        paths, is_dir, times, lengths = [], [], [], []
+        for folder in batch.column("folder").to_pylist():
+            fs, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (
+                pafs.LocalFileSystem(), folder)
+            for info in fs.get_file_info(pafs.FileSelector(base, recursive=False)):
+                paths.append(_child_path(folder, info.base_name))
+                is_dir.append(info.type == pafs.FileType.Directory)
+                times.append(info.mtime)
+                lengths.append(info.size if info.type == pafs.FileType.File else None)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(is_dir, pa.bool_()),
+             pa.array(times, pa.timestamp("us", tz="UTC")), pa.array(lengths, pa.int64())],
+            names=["path", "is_dir", "modification_time", "length"])
+
+
+def _read_contents(batches):
+    """Add each file's bytes to its listing row."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    for batch in batches:
+        contents = []
+        for path in batch.column("path").to_pylist():
+            fs, base = pafs.FileSystem.from_uri(path) if "://" in path else (
+                pafs.LocalFileSystem(), path)
+            with fs.open_input_file(base) as handle:
+                contents.append(handle.read())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), batch.column("modification_time"), batch.column("length"),
+             pa.array(contents, pa.binary())],
+            names=["path", "modification_time", "length", "content"])
+
+
+def list_folder_complete(spark: SparkSession, root: str) -> DataFrame:
+    """A complete recursive listing of ``root`` (path, time, length, content).
+
+    Unlike Spark's file sources it keeps names starting with ``_`` or ``.``,
+    files inside ``_`` folders and empty files. Folders are listed one level
+    per round on executors through ``pyarrow.fs``; each round's folders are
+    spread over tasks and the round's entries are checkpointed, so no listing
+    passes through the Spark driver. File contents are read on executors.
+    """
+    from spotflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    folders = spark.createDataFrame([(root,)], "folder string")
+    found = []
+    while True:
+        entries = folders.mapInArrow(_list_folders, _ENTRY_DDL).checkpoint()
+        found.append(entries.where(~F.col("is_dir")).drop("is_dir"))
+        folders = entries.where(F.col("is_dir")).select(F.col("path").alias("folder"))
+        if folders.limit(1).count() == 0:
+            break
+        folders = folders.repartition(max(1, spark.sparkContext.defaultParallelism))
+    files = found[0]
+    for more in found[1:]:
+        files = files.unionByName(more)
+    return files.mapInArrow(_read_contents, "path string, modification_time timestamp, "
+                                            "length bigint, content binary")

@@ -382,3 +382,30 @@ def test_width_violations_are_the_long_texts(spark, sf001, expected):
            for r in P.emr_width_violations(spark, sf001).collect()}
     assert got == want and want
     assert dt is not None
+
+
+def test_complete_listing_sees_hidden_and_empty_files(spark):
+    from spotflow.sources import record_files as RF
+    root = tempfile.mkdtemp(prefix="drop-")
+    layout = {"site_01/a.xml": b"<patients/>", "site_01/_incoming/b.TXT": b"x",
+              "site_01/.c.xlsx": b"", "site_02/d e, [1].txt": b"y", "site_02/notes.csv": b"z",
+              "_u.txt": b"u"}
+    for rel, content in layout.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as handle:
+            handle.write(content)
+    listing = RF.list_folder_complete(spark, root)
+    got = {r.path[len(root) + 1:]: (r.length, bytes(r.content)) for r in listing.collect()}
+    assert got == {rel: (len(c), c) for rel, c in layout.items()}
+    kinds = {r.path[len(root) + 1:]: r.kind
+             for r in RF.discover_record_files(listing).collect()}
+    assert kinds == {"site_01/a.xml": "xml", "site_01/_incoming/b.TXT": "txt",
+                     "site_01/.c.xlsx": "xlsx", "site_02/d e, [1].txt": "txt", "_u.txt": "txt"}
+
+
+def test_overflow_modes(spark):
+    df = spark.createDataFrame([("a" * 3,), ("b" * 6,)], "t string")
+    assert [r.t for r in R.bounded_columns(df, ["t"], 4, "truncate").collect()] == ["aaa", "bbbb"]
+    assert [r.t for r in R.bounded_columns(df, ["t"], 4, "reject").collect()] == ["aaa"]
+    with pytest.raises(Exception):
+        R.bounded_columns(df, ["t"], 4, "error").collect()
