@@ -218,6 +218,25 @@ def expected(sf001):
     return brute_force_records(sf001)
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_parse_and_columns_match_brute_force_elsewhere(spark, request, folder):
+    location = request.getfixturevalue(folder)
+    records, outcomes = brute_force_records(location)
+    got = collections.Counter(
+        (r.path, r.record_no, r.patient_id, r.name, r.plan,
+         None if r.labs is None else tuple((x.lab_id, x.test) for x in r.labs),
+         None if r.claims is None else tuple((x.claim_id, x.cents) for x in r.claims))
+        for r in P.parse_record_files(spark, location).collect())
+    want = collections.Counter(
+        (r["path"], r["record_no"], r["patient_id"], r["name"], r["plan"],
+         None if r["labs"] is None else tuple(r["labs"]),
+         None if r["claims"] is None else tuple(r["claims"])) for r in records)
+    assert got == want and want
+    failures = {(p, k, o) for p, k, _, o in outcomes if o != "loaded"}
+    assert {(r.path, r.kind, r.reason)
+            for r in P.record_file_failures(spark, location).collect()} == failures
+
+
 def _norm(s):
     return re.sub(r"\s+", " ", s.strip()).upper() if s is not None else None
 
