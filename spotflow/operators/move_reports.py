@@ -117,3 +117,29 @@ def renumber(rows: DataFrame, order_by: tuple[str, ...], partitions: int | None
         start = F.coalesce(existing.select(F.max(name)).scalar(), F.lit(0))
     return numbered.select(*rows.columns,
                            (start + F.col("_offset") + F.col("_position") + 1).alias(name))
+
+
+def move_chains(moves: DataFrame) -> DataFrame:
+    """Every order spot moved more than once, one row per move in the order it was made.
+
+    Each row is one step of the spot's path: the slot it left, the slot or week
+    it went to, and its step number (1 for the first move, by ``moved_at`` then
+    ``id``) out of ``moves`` steps. Steps are numbered without a window over the
+    spot, so a spot moved millions of times never lands in one task: all moves
+    get a dense number in (spot, moved_at, id) order by :func:`renumber`, and a
+    step is that number minus the first number of its spot, found with a
+    partially aggregated group-by.
+    """
+    spotted = moves.where(F.col("source_order_spot_id").isNotNull()).select(
+        "source_order_spot_id", "moved_at", "id", "source_package_vehicle_id",
+        "source_order_detail_week_id", "target_package_vehicle_id",
+        "target_order_detail_week_id", "target_order_spot_id", "target_week", "spots")
+    numbered = renumber(spotted, ("source_order_spot_id", "moved_at", "id"), name="_n")
+    chains = (numbered.groupBy("source_order_spot_id")
+              .agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("moves"))
+              .where(F.col("moves") >= 2))
+    return numbered.join(chains, "source_order_spot_id").select(
+        "source_order_spot_id", (F.col("_n") - F.col("_first") + 1).alias("step"), "moves",
+        F.col("id").alias("move_id"), "moved_at", "source_package_vehicle_id",
+        "source_order_detail_week_id", "target_package_vehicle_id",
+        "target_order_detail_week_id", "target_order_spot_id", "target_week", "spots")

@@ -235,3 +235,31 @@ def latest_record_per_patient(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col("patient_id").isNotNull())
             .groupBy("patient_id").agg(best)
             .select("patient_id", "best.*"))
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Non-empty files whose bytes equal those of an earlier file, so a re-sent batch can be skipped.
+
+    ``files`` holds ``path``, ``kind``, ``length``, ``modification_time`` and
+    ``content``. Files are matched on length and SHA-256 digest; only the digest
+    crosses a shuffle, never the content. The first file of a content (by
+    modification time, then path) comes from a partially aggregated group-by,
+    so a content sent many thousands of times costs one partial row per task,
+    and the join back on the digest is split by the adaptive skew join. Empty
+    files hold no records and are left out; listing rows repeated exactly are
+    counted once.
+    """
+    digested = (files.where((F.col("length") > 0) & F.col("content").isNotNull())
+                .select("path", "kind", "length", "modification_time",
+                        F.sha2(F.col("content"), 256).alias("content_sha256"))
+                .dropDuplicates())
+    first = F.struct("modification_time", "path")
+    groups = (digested.groupBy("content_sha256", "length")
+              .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") >= 2))
+    return (digested.join(groups, ["content_sha256", "length"])
+            .where(~first.eqNullSafe(F.col("first")))
+            .select("path", "kind", "length", "modification_time", "content_sha256",
+                    F.col("first.path").alias("first_path"),
+                    F.col("first.modification_time").alias("first_modification_time"),
+                    "copies"))

@@ -64,6 +64,18 @@ def usage_by_daypart(usage: DataFrame) -> DataFrame:
             "bands_crossing_midnight"))
 
 
+def usage_by_daypart_week(usage: DataFrame) -> DataFrame:
+    """Spots and spot seconds per vehicle, week and start hour of the time band.
+
+    The grid schedulers plan avails on: one row per vehicle week and hour in
+    which the vehicle's bands start, bands crossing midnight counted at their
+    start hour.
+    """
+    start_hour = F.floor(F.col("start_time") / F.lit(3600)).cast("int").alias("start_hour")
+    return usage.groupBy("vehicle_id", "week_start_date", start_hour).agg(
+        _spots(), _spot_seconds())
+
+
 def negative_usage_rows(usage: DataFrame) -> DataFrame:
     """Usage rows whose net multiplier went below zero."""
     return usage.where(F.col("spot_multiplier") < 0).select(

@@ -72,6 +72,11 @@ def move_target_shapes(spark: SparkSession, location: str) -> DataFrame:
     return MR.move_target_shapes(_moves(spark, location))
 
 
+def move_chain_paths(spark: SparkSession, location: str) -> DataFrame:
+    """The path of each order spot moved more than once: one row per move, in order."""
+    return MR.move_chains(_moves(spark, location))
+
+
 def renumber_moves(spark: SparkSession, location: str) -> DataFrame:
     """A dense new id per distinct move, from 1 in the order the moves landed."""
     rows = _moves(spark, location).select("id", "loaded_at")
@@ -185,3 +190,13 @@ MARK_MOVES_PROCESSED_SQL = """
 SELECT DISTINCT id, is_inventory_processed = false AS was_pending, true AS is_inventory_processed
 FROM package_vehicle_move
 """
+
+MOVE_CHAIN_PATHS_SQL = f"""
+SELECT source_order_spot_id, step, moves, id AS move_id, moved_at, source_package_vehicle_id,
+       source_order_detail_week_id, target_package_vehicle_id, target_order_detail_week_id,
+       target_order_spot_id, target_week, spots
+FROM (SELECT *, row_number() OVER (PARTITION BY source_order_spot_id ORDER BY moved_at NULLS FIRST, id) AS step,
+             count(*) OVER (PARTITION BY source_order_spot_id) AS moves
+      FROM {_DISTINCT_MOVES} WHERE source_order_spot_id IS NOT NULL)
+WHERE moves >= 2
+"""

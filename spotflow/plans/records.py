@@ -190,6 +190,11 @@ def patient_test_sets(spark: SparkSession, location: str) -> DataFrame:
     return R.patient_test_sets(_records(spark, location))
 
 
+def record_file_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Record files whose content repeats an earlier file byte for byte."""
+    return R.duplicate_files(_discovered(spark, location, with_content=True))
+
+
 DISCOVER_RECORD_FILES_SQL = """
 SELECT path, lower(regexp_extract(path, '\\.([A-Za-z]+)$', 1)) AS kind, length, modification_time
 FROM record_file
@@ -200,3 +205,21 @@ WRITE_FILE_MANIFEST_SQL = """
 SELECT path AS "FullName" FROM record_file
 WHERE regexp_matches(lower(regexp_extract(path, '([^/]*)$', 1)), '\\.(xml|txt|xlsx)$')
 """
+
+RECORD_FILE_DUPLICATES_SQL = """
+WITH f AS (
+  SELECT DISTINCT path, lower(regexp_extract(path, '\\.([A-Za-z]+)$', 1)) AS kind, length,
+         modification_time, sha256(content) AS content_sha256
+  FROM record_file
+  WHERE regexp_matches(lower(regexp_extract(path, '([^/]*)$', 1)), '\\.(xml|txt|xlsx)$')
+    AND length > 0 AND content IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY content_sha256, length) AS copies,
+         first_value(path) OVER w AS first_path,
+         first_value(modification_time) OVER w AS first_modification_time
+  FROM f
+  WINDOW w AS (PARTITION BY content_sha256, length ORDER BY modification_time NULLS FIRST, path))
+SELECT path, kind, length, modification_time, content_sha256, first_path, first_modification_time,
+       copies
+FROM ranked WHERE rn > 1
+"""

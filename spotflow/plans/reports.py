@@ -63,6 +63,11 @@ def usage_by_daypart(spark: SparkSession, location: str) -> DataFrame:
     return R.usage_by_daypart(standard_usage(load_tables(spark, location)))
 
 
+def usage_by_vehicle_daypart_week(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly spots per vehicle and start hour: the grid schedulers plan avails on."""
+    return R.usage_by_daypart_week(standard_usage(load_tables(spark, location)))
+
+
 def negative_usage_rows(spark: SparkSession, location: str) -> DataFrame:
     """Usage rows whose net multiplier went below zero: an exception report."""
     return R.negative_usage_rows(standard_usage(load_tables(spark, location)))
@@ -136,6 +141,12 @@ SELECT vehicle_id, CAST(start_time // 3600 AS INTEGER) AS start_hour,
        count(*) FILTER (WHERE end_time < start_time) AS bands_crossing_midnight
 FROM usage GROUP BY vehicle_id, start_time // 3600"""
 
+USAGE_BY_VEHICLE_DAYPART_WEEK_SQL = f"""WITH {_USAGE}
+SELECT vehicle_id, week_start_date, CAST(start_time // 3600 AS INTEGER) AS start_hour,
+       CAST(sum(spot_multiplier) AS BIGINT) AS spots,
+       CAST(sum(spot_multiplier * spot_length) AS BIGINT) AS spot_seconds
+FROM usage GROUP BY vehicle_id, week_start_date, start_time // 3600"""
+
 NEGATIVE_USAGE_ROWS_SQL = f"""WITH {_USAGE}
 SELECT order_spot_id, package_vehicle_id, order_detail_week_id, vehicle_id, week_start_date,
        spot_multiplier

@@ -18,6 +18,7 @@ import duckdb
 import pytest
 
 import record_fixtures as fx
+from oracle_check import assert_same_rows, duck_connection
 from spotflow.operators import records as R
 from spotflow.plans import records as P
 from spotflow.sources import record_parsers as RP
@@ -428,3 +429,32 @@ def test_overflow_modes(spark):
     assert [r.t for r in R.bounded_columns(df, ["t"], 4, "reject").collect()] == ["aaa"]
     with pytest.raises(Exception):
         R.bounded_columns(df, ["t"], 4, "error").collect()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_duplicate_files_match_reference_sql(spark, request, folder):
+    location = request.getfixturevalue(folder)
+    assert_same_rows(P.record_file_duplicates(spark, location), duck_connection(location),
+                     P.RECORD_FILE_DUPLICATES_SQL)
+
+
+def test_duplicate_files_point_at_the_first_copy(spark):
+    from spotflow.sources import record_files as RF
+    # made-up drop folder: one batch sent three times (once under another kind of name),
+    # two empty files, a listing row repeated exactly, and a file seen only once.
+    batch = fx.text_file([])
+    files = {
+        "/drop/site_01/a.txt": batch,
+        "/drop/site_01/b.txt": b"other",
+        "/drop/site_02/a again.TXT": batch,
+        "/drop/site_03/_incoming/a.txt": batch,
+        "/drop/site_04/empty1.xml": b"",
+        "/drop/site_04/empty2.xml": b"",
+        "/drop/site_05/not_records.csv": batch,
+    }
+    listing = fx.listing(spark, files)
+    listing = listing.unionByName(listing.where("path = '/drop/site_03/_incoming/a.txt'"))
+    rows = R.duplicate_files(RF.discover_record_files(listing, with_content=True)).collect()
+    got = sorted((r.path, r.first_path, r.copies) for r in rows)
+    assert got == [("/drop/site_02/a again.TXT", "/drop/site_01/a.txt", 3),
+                   ("/drop/site_03/_incoming/a.txt", "/drop/site_01/a.txt", 3)]

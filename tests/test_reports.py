@@ -14,6 +14,7 @@ CASES = [
     (P.usage_by_spot_type, P.USAGE_BY_SPOT_TYPE_SQL),
     (P.usage_by_company_type, P.USAGE_BY_COMPANY_TYPE_SQL),
     (P.usage_by_daypart, P.USAGE_BY_DAYPART_SQL),
+    (P.usage_by_vehicle_daypart_week, P.USAGE_BY_VEHICLE_DAYPART_WEEK_SQL),
     (P.negative_usage_rows, P.NEGATIVE_USAGE_ROWS_SQL),
     (P.top_vehicles_by_week, P.TOP_VEHICLES_BY_WEEK_SQL),
     (P.rolling_vehicle_usage, P.ROLLING_VEHICLE_USAGE_SQL),
