@@ -76,6 +76,31 @@ def usage_by_daypart_week(usage: DataFrame) -> DataFrame:
         _spots(), _spot_seconds())
 
 
+def usage_reconciliation(components: DataFrame) -> DataFrame:
+    """How each vehicle week's spots are made up, from :func:`usage.usage_components` rows.
+
+    Per vehicle and week: the booked and moved-week row counts, the summed
+    base spots, spots moved out of and into the booked slots, spots of
+    moved-week rows and pending-move spots undone, and the resulting ``spots``
+    (equal to the weekly usage report). The parts are summed over rows whose
+    final multiplier is known, so spots = base - moved out + moved in +
+    moved week - undone holds exactly; rows with an unknown multiplier (a
+    NULL base or move count) are counted in ``unknown_rows``.
+    """
+    known = F.col("spot_multiplier").isNotNull()
+
+    def total(name: str, alias: str):
+        return F.sum(F.when(known, F.col(name))).alias(alias)
+
+    return components.groupBy("vehicle_id", "week_start_date").agg(
+        F.count(F.when(F.col("kind") == "booked", 1)).alias("booked_rows"),
+        F.count(F.when(F.col("kind") == "moved_week", 1)).alias("moved_week_rows"),
+        F.count(F.when(~known, 1)).alias("unknown_rows"),
+        total("base_spots", "base_spots"), total("moved_out_spots", "moved_out_spots"),
+        total("moved_in_spots", "moved_in_spots"), total("moved_week_spots", "moved_week_spots"),
+        total("ledger_spots", "undone_spots"), F.sum("spot_multiplier").alias("spots"))
+
+
 def negative_usage_rows(usage: DataFrame) -> DataFrame:
     """Usage rows whose net multiplier went below zero."""
     return usage.where(F.col("spot_multiplier") < 0).select(

@@ -137,11 +137,22 @@ def booked_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataF
     return _booked_rows(tables, spots).drop("run_date")
 
 
-def _booked_rows(tables: InventoryTables, spots: DataFrame) -> DataFrame:
-    """Booked usage rows of the given spots, with the spot's run date kept."""
+def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = False
+                 ) -> DataFrame:
+    """Booked usage rows of the given spots, with the spot's run date kept.
+
+    With ``components`` the parts of the multiplier are kept as well: the
+    package vehicle's ``base_spots`` and the slot's ``moved_out_spots`` and
+    ``moved_in_spots`` (0 when the slot has no move).
+    """
     candidates = spot_vehicle_candidates(tables, spots)
     totals = mv.slot_move_totals(mv.distinct_moves(tables.package_vehicle_move))
     joined = candidates.join(totals.drop("net"), list(mv.SLOT), "left")
+    parts = ()
+    if components:
+        parts = (F.col("base_multiplier").cast("bigint").alias("base_spots"),
+                 F.coalesce(F.col("moved_from"), F.lit(0)).cast("bigint").alias("moved_out_spots"),
+                 F.coalesce(F.col("moved_to"), F.lit(0)).cast("bigint").alias("moved_in_spots"))
     return joined.select(
         "order_spot_id", "package_vehicle_id", "start_time", "end_time", *schemas.WEEKDAYS,
         "start_date", "end_date",
@@ -149,7 +160,7 @@ def _booked_rows(tables: InventoryTables, spots: DataFrame) -> DataFrame:
                        F.col("moved_to")).alias("spot_multiplier"),
         "vehicle_id", "spot_type_id", "spot_length", "week_start_date", "company_type_id",
         "scheduler_type_id", "order_status_id", "non_spot", "order_header_id",
-        "order_detail_week_id", "run_date")
+        "order_detail_week_id", "run_date", *parts)
 
 
 def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataFrame:
@@ -221,17 +232,29 @@ def apply_pending_moves(usage: DataFrame, ledger: DataFrame,
     count never changes: the ledger side is unique on the join key and the
     join is a left join.
     """
+    joined = with_ledger_spots(usage, ledger, anchor)
+    adjusted = F.col("spot_multiplier") - F.col("ledger_spots")
+    return joined.withColumn("spot_multiplier", adjusted).select(*schemas.USAGE_COLUMNS, *keep)
+
+
+def with_ledger_spots(usage: DataFrame, ledger: DataFrame, anchor: str = "start_date"
+                      ) -> DataFrame:
+    """Usage rows with ``ledger_spots``: the ledger amount each row matches (0 when none).
+
+    The match is that of :func:`apply_pending_moves`; all columns of ``usage``
+    are kept.
+    """
     if anchor not in ("start_date", "week_start_date"):
         raise ValueError(f"anchor must be 'start_date' or 'week_start_date', not {anchor!r}")
     amounts = ledger_amounts_by_day(ledger).select(
         F.col("package_vehicle_id").alias("_pv"), F.col("order_spot_id").alias("_spot"),
-        F.col("match_day").alias("_day"), "ledger_spots")
+        F.col("match_day").alias("_day"), F.col("ledger_spots").alias("_ledger_spots"))
     cond = ((F.col("package_vehicle_id") == F.col("_pv"))
             & (F.col("order_spot_id") == F.col("_spot"))
             & (F.col(anchor) == F.col("_day")))
     joined = usage.join(amounts, cond, "left")
-    adjusted = F.col("spot_multiplier") - F.coalesce(F.col("ledger_spots"), F.lit(0)).cast("bigint")
-    return joined.withColumn("spot_multiplier", adjusted).select(*schemas.USAGE_COLUMNS, *keep)
+    matched = F.coalesce(F.col("_ledger_spots"), F.lit(0)).cast("bigint").alias("ledger_spots")
+    return joined.select(*usage.columns, matched)
 
 
 def empty_usage(tables: InventoryTables) -> DataFrame:
@@ -302,3 +325,28 @@ def inventory_usage_runs(tables: InventoryTables, first_run: dt.date, runs: int,
     rows = booked.unionByName(moved)
     adjusted = apply_pending_moves(rows, ledger, anchor, keep=("run_date",))
     return adjusted
+
+
+def usage_components(tables: InventoryTables, run_date: dt.date, days: int,
+                     anchor: str = "start_date") -> DataFrame:
+    """The usage rows of one run with the parts their final multiplier is made of.
+
+    Each booked and moved-week row carries ``kind`` ('booked' or 'moved_week'),
+    ``base_spots``, ``moved_out_spots``, ``moved_in_spots`` (booked rows only),
+    ``moved_week_spots`` (moved-week rows only), ``ledger_spots`` (the pending
+    moves undone on it) and the final ``spot_multiplier``, which equals
+    base - moved out + moved in + moved week - ledger. The rows and their
+    final multipliers are those of :func:`inventory_usage`.
+    """
+    zero = F.lit(0).cast("bigint")
+    spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), run_date, days)))
+    booked = (_booked_rows(tables, spots, components=True).drop("run_date")
+              .withColumns({"moved_week_spots": zero, "kind": F.lit("booked")}))
+    moved = moved_week_usage(tables, run_date, days).withColumns({
+        "base_spots": zero, "moved_out_spots": zero, "moved_in_spots": zero,
+        "moved_week_spots": F.col("spot_multiplier"), "kind": F.lit("moved_week")})
+    ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
+                            tables.order_detail_week)
+    matched = with_ledger_spots(booked.unionByName(moved), ledger, anchor)
+    return matched.withColumn("spot_multiplier",
+                              F.col("spot_multiplier") - F.col("ledger_spots"))

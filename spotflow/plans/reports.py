@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
-from spotflow.plans.inventory import (INVENTORY_USAGE_SQL, STANDARD_DAYS, STANDARD_RUN_DATE,
+from spotflow.plans.inventory import (CANDIDATES_SQL, INVENTORY_USAGE_SQL, MOVE_LEDGER_SQL,
+                                      MOVED_WEEK_USAGE_SQL, STANDARD_DAYS, STANDARD_RUN_DATE,
                                       snapshot_path)
 from spotflow.sources.sinks import write_snapshot
 from spotflow.sources.tables import InventoryTables, load_tables
@@ -68,6 +69,12 @@ def usage_by_vehicle_daypart_week(spark: SparkSession, location: str) -> DataFra
     return R.usage_by_daypart_week(standard_usage(load_tables(spark, location)))
 
 
+def usage_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Each vehicle week's spots broken into booked base, moves, moved weeks and undone moves."""
+    components = U.usage_components(load_tables(spark, location), STANDARD_RUN_DATE, STANDARD_DAYS)
+    return R.usage_reconciliation(components)
+
+
 def negative_usage_rows(spark: SparkSession, location: str) -> DataFrame:
     """Usage rows whose net multiplier went below zero: an exception report."""
     return R.negative_usage_rows(standard_usage(load_tables(spark, location)))
@@ -188,3 +195,53 @@ SELECT w.vehicle_id, w.week_start_date, w.spots, s.mean, s.sd AS stddev,
        (w.spots - s.mean) / s.sd AS z
 FROM weekly w JOIN stats s USING (vehicle_id)
 WHERE s.n >= 8 AND s.sd > 0 AND abs(w.spots - s.mean) > 3 * s.sd"""
+
+USAGE_RECONCILIATION_SQL = f"""
+WITH mv AS (SELECT DISTINCT * FROM package_vehicle_move),
+cand AS ({CANDIDATES_SQL}),
+ledger AS ({MOVE_LEDGER_SQL}),
+booked AS (
+  SELECT c.*,
+         CAST(coalesce((SELECT sum(m.spots) FROM mv m
+                        WHERE m.source_package_vehicle_id = c.package_vehicle_id
+                          AND m.source_order_detail_week_id = c.order_detail_week_id
+                          AND m.source_order_spot_id = c.order_spot_id), 0) AS BIGINT) AS out_spots,
+         CAST(coalesce((SELECT sum(m.spots) FROM mv m
+                        WHERE m.target_package_vehicle_id = c.package_vehicle_id
+                          AND m.target_order_detail_week_id = c.order_detail_week_id
+                          AND m.target_order_spot_id = c.order_spot_id), 0) AS BIGINT) AS in_spots
+  FROM cand c
+  WHERE c.run_date BETWEEN DATE '{STANDARD_RUN_DATE.isoformat()}'
+                       AND DATE '{STANDARD_RUN_DATE.isoformat()}' + {STANDARD_DAYS}),
+parts AS (
+  SELECT 'booked' AS kind, package_vehicle_id, order_spot_id, start_date, vehicle_id,
+         week_start_date, CAST(base_multiplier AS BIGINT) AS base, out_spots, in_spots,
+         CAST(0 AS BIGINT) AS week_spots,
+         CAST(base_multiplier AS BIGINT) - out_spots + in_spots AS before_ledger
+  FROM booked
+  UNION ALL
+  SELECT 'moved_week', package_vehicle_id, order_spot_id, start_date, vehicle_id,
+         week_start_date, 0, 0, 0, spot_multiplier, spot_multiplier
+  FROM ({MOVED_WEEK_USAGE_SQL})),
+matched AS (
+  SELECT p.*,
+         CAST(coalesce((SELECT sum(l.spots) FROM ledger l
+                        WHERE l.package_vehicle_id = p.package_vehicle_id
+                          AND l.order_spot_id = p.order_spot_id
+                          AND p.start_date BETWEEN l.week_start AND l.week_start + 6), 0)
+              AS BIGINT) AS undone
+  FROM parts p)
+SELECT vehicle_id, week_start_date,
+       count(*) FILTER (WHERE kind = 'booked') AS booked_rows,
+       count(*) FILTER (WHERE kind = 'moved_week') AS moved_week_rows,
+       count(*) FILTER (WHERE before_ledger IS NULL) AS unknown_rows,
+       CAST(sum(base) FILTER (WHERE before_ledger IS NOT NULL) AS BIGINT) AS base_spots,
+       CAST(sum(out_spots) FILTER (WHERE before_ledger IS NOT NULL) AS BIGINT) AS moved_out_spots,
+       CAST(sum(in_spots) FILTER (WHERE before_ledger IS NOT NULL) AS BIGINT) AS moved_in_spots,
+       CAST(sum(week_spots) FILTER (WHERE before_ledger IS NOT NULL) AS BIGINT) AS moved_week_spots,
+       CAST(sum(undone) FILTER (WHERE before_ledger IS NOT NULL) AS BIGINT) AS undone_spots,
+       CAST(sum(before_ledger - undone) AS BIGINT) AS spots
+FROM matched
+GROUP BY vehicle_id, week_start_date
+"""
+

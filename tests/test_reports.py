@@ -15,6 +15,7 @@ CASES = [
     (P.usage_by_company_type, P.USAGE_BY_COMPANY_TYPE_SQL),
     (P.usage_by_daypart, P.USAGE_BY_DAYPART_SQL),
     (P.usage_by_vehicle_daypart_week, P.USAGE_BY_VEHICLE_DAYPART_WEEK_SQL),
+    (P.usage_reconciliation, P.USAGE_RECONCILIATION_SQL),
     (P.negative_usage_rows, P.NEGATIVE_USAGE_ROWS_SQL),
     (P.top_vehicles_by_week, P.TOP_VEHICLES_BY_WEEK_SQL),
     (P.rolling_vehicle_usage, P.ROLLING_VEHICLE_USAGE_SQL),
@@ -44,3 +45,16 @@ def test_top_vehicles_rank_has_no_gaps(spark, sf001):
         by_week.setdefault(r.week_start_date, []).append(r.rank)
     for ranks in by_week.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_reconciliation_adds_up_to_weekly_usage(spark, odd):
+    rows = P.usage_reconciliation(spark, odd).collect()
+    weekly = {(r.vehicle_id, r.week_start_date): r.spots
+              for r in P.usage_by_vehicle(spark, odd).collect()}
+    assert rows and len(rows) == len(weekly)
+    for r in rows:
+        parts = (r.base_spots or 0) - (r.moved_out_spots or 0) + (r.moved_in_spots or 0) \
+            + (r.moved_week_spots or 0) - (r.undone_spots or 0)
+        assert r.spots == weekly[(r.vehicle_id, r.week_start_date)]
+        assert (r.spots or 0) == parts
+
