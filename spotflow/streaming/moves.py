@@ -9,7 +9,11 @@ stopped without losing or doubling rows.
 Keyed running totals are stored as an *increment log*: each micro-batch
 writes its per-key increments into its own ``batch_id`` partition with
 overwrite, so a batch replayed after a failure replaces, never doubles, its
-increments. The current totals are the sum of the log per key.
+increments. The current totals are the sum of the log per key. So that
+reading the totals does not grow with the number of batches ever run, the
+log can be compacted: :func:`compact_increment_log` folds every batch so far
+into a versioned totals table, and readers then add only the later batch
+partitions (pruned by ``batch_id``) to it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotflow import schemas
 from spotflow.operators import moves as mv
+from spotflow.sources.sinks import current_version, read_current, write_version
+
+#: Keys and summed columns of the two running totals kept as increment logs.
+SLOT_TOTAL_SUMS = ("moved_from", "moved_to")
+DAILY_KEYS = ("moved_day",)
+DAILY_SUMS = ("moves", "spots", "pending")
 
 
 def read_move_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -76,11 +86,60 @@ def slot_increments(batch: DataFrame) -> DataFrame:
     return mv.slot_move_totals(batch).drop("net")
 
 
-def current_slot_totals(spark: SparkSession, log: str) -> DataFrame:
-    """Running per-slot totals: the increment log summed per slot."""
+def logged_totals(spark: SparkSession, log: str, keys: tuple[str, ...], sums: tuple[str, ...],
+                  compacted: str | None = None) -> DataFrame:
+    """Per-key sums of an increment log, starting from its compacted table when there is one.
+
+    Only batch partitions after the last compacted batch are read (the
+    ``batch_id`` filter prunes the rest), so the cost follows the batches
+    since the last compaction, not all batches ever run.
+    """
     rows = spark.read.parquet(log)
-    return (rows.groupBy(*mv.SLOT)
-            .agg(F.sum("moved_from").alias("moved_from"), F.sum("moved_to").alias("moved_to"))
+    folded = current_version(spark, compacted) if compacted else None
+    if folded is not None:
+        base = read_current(spark, compacted, rows.drop("batch_id").schema)
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(folded)).drop("batch_id"))
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def compact_increment_log(spark: SparkSession, log: str, compacted: str,
+                          keys: tuple[str, ...], sums: tuple[str, ...],
+                          through_batch: int | None = None) -> int | None:
+    """Fold the batches of ``log`` up to ``through_batch`` into a new version of ``compacted``.
+
+    ``through_batch`` defaults to the batch before the newest one in the log,
+    since the newest may still be being written by a running stream; pass the
+    last committed batch id of a stopped or finished stream to fold all. The
+    version number is the last batch folded in, and the pointer moves only
+    after the new version is written, so readers see the old or the new
+    totals, never a mix. A replayed batch rewrites the same increments as its
+    first run (the file source replays the same files), so folding it early
+    changes nothing. Returns the last folded batch (None when none is).
+    Old batch partitions stay in place; they are no longer read.
+    """
+    rows = spark.read.parquet(log)
+    last = through_batch
+    if last is None:
+        newest = rows.select(F.max("batch_id")).first()[0]
+        last = None if newest is None or newest < 1 else newest - 1
+    folded = current_version(spark, compacted)
+    if last is None or (folded is not None and last <= folded):
+        return folded
+    new_rows = rows.where(F.col("batch_id") <= F.lit(last))
+    if folded is not None:
+        new_rows = new_rows.where(F.col("batch_id") > F.lit(folded))
+    merged = new_rows.drop("batch_id")
+    if folded is not None:
+        merged = read_current(spark, compacted, merged.schema).unionByName(merged)
+    totals = merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    write_version(totals, compacted, int(last))
+    return int(last)
+
+
+def current_slot_totals(spark: SparkSession, log: str, compacted: str | None = None
+                        ) -> DataFrame:
+    """Running per-slot totals: the increment log (after its compacted table) summed per slot."""
+    return (logged_totals(spark, log, mv.SLOT, SLOT_TOTAL_SUMS, compacted)
             .withColumn("net", F.col("moved_to") - F.col("moved_from")))
 
 
@@ -91,12 +150,11 @@ def daily_increments(batch: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_inventory_processed") == F.lit(False), 1)).alias("pending"))
 
 
-def current_daily_counts(spark: SparkSession, log: str) -> DataFrame:
+def current_daily_counts(spark: SparkSession, log: str, compacted: str | None = None
+                         ) -> DataFrame:
     """Per-day counts after every landed row, however late it landed."""
-    rows = spark.read.parquet(log)
-    return rows.groupBy("moved_day").agg(
-        F.sum("moves").alias("moves"), F.coalesce(F.sum("spots"), F.lit(0)).alias("spots"),
-        F.sum("pending").alias("pending"))
+    totals = logged_totals(spark, log, DAILY_KEYS, DAILY_SUMS, compacted)
+    return totals.withColumn("spots", F.coalesce(F.col("spots"), F.lit(0)))
 
 
 def start_hourly_counts(moves: DataFrame, sink: str, checkpoint: str,
