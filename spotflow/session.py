@@ -7,9 +7,15 @@ import os
 from pyspark.sql import SparkSession
 
 #: Settings every spotflow session should carry. AQE re-plans joins at run
-#: time (broadcasting small shuffled sides, splitting skewed partitions) and
-#: all date and timestamp logic is defined in UTC.
+#: time (broadcasting small shuffled sides, splitting skewed partitions), all
+#: date and timestamp logic is defined in UTC, and streaming state (every move
+#: id seen, for de-duplication) lives in RocksDB on local disk rather than in
+#: executor heap, with changelog checkpoints so each batch uploads only its
+#: changes.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
