@@ -222,6 +222,26 @@ def load_audit(raw: DataFrame) -> DataFrame:
         F.count(F.when(~is_file, 1)).alias("records"))
 
 
+def arrivals_by_day(raw: DataFrame) -> DataFrame:
+    """Per site folder and UTC day a file was last changed: files, bytes, loaded and failed
+    files, and records.
+
+    The daily feed volume each site sends, with the share that could not be
+    loaded. Works on the raw parse like :func:`load_audit`, so file outcomes
+    and records are counted in one partially aggregated grouping; a file
+    outside any ``site_`` folder counts under a NULL site.
+    """
+    is_file = F.col("record_no").isNull()
+    return (raw.groupBy(site_folder(F.col("path")).alias("site"),
+                        F.to_date("modification_time").alias("arrival_day"))
+            .agg(F.count(F.when(is_file, 1)).alias("files"),
+                 F.coalesce(F.sum(F.when(is_file, F.col("length"))), F.lit(0)).cast("bigint")
+                  .alias("bytes"),
+                 F.count(F.when(is_file & (F.col("outcome") == "loaded"), 1)).alias("loaded_files"),
+                 F.count(F.when(is_file & (F.col("outcome") != "loaded"), 1)).alias("failed_files"),
+                 F.count(F.when(~is_file, 1)).alias("records")))
+
+
 def latest_record_per_patient(rows: DataFrame) -> DataFrame:
     """One row per patient: the record with the latest file time, then larger path, record number.
 

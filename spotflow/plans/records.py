@@ -190,6 +190,11 @@ def patient_test_sets(spark: SparkSession, location: str) -> DataFrame:
     return R.patient_test_sets(_records(spark, location))
 
 
+def record_arrivals_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Files, bytes, loaded and failed files, and records per site and arrival day."""
+    return R.arrivals_by_day(_raw(spark, location))
+
+
 def record_file_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Record files whose content repeats an earlier file byte for byte."""
     return R.duplicate_files(_discovered(spark, location, with_content=True))

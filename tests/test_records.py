@@ -458,3 +458,32 @@ def test_duplicate_files_point_at_the_first_copy(spark):
     got = sorted((r.path, r.first_path, r.copies) for r in rows)
     assert got == [("/drop/site_02/a again.TXT", "/drop/site_01/a.txt", 3),
                    ("/drop/site_03/_incoming/a.txt", "/drop/site_01/a.txt", 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_arrivals_by_day_match_brute_force(spark, request, folder):
+    location = request.getfixturevalue(folder)
+    records, outcomes = brute_force_records(location)
+    times = dict(duckdb.sql(f"SELECT path, modification_time FROM "
+                            f"'{location}/record_file.parquet'").fetchall())
+
+    def site(path):
+        found = re.search(r"(?:^|/)(site_[^/]*)/", path)
+        return found.group(1) if found else None
+
+    def day(path):
+        t = times[path]
+        return None if t is None else t.astimezone(dt.timezone.utc).date()
+
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    for path, _, length, outcome in outcomes:
+        row = want[(site(path), day(path))]
+        row[0] += 1
+        row[1] += length or 0
+        row[2 if outcome == "loaded" else 3] += 1
+    for r in records:
+        want[(site(r["path"]), day(r["path"]))][4] += 1
+    got = {(r.site, r.arrival_day): [r.files, r.bytes, r.loaded_files, r.failed_files, r.records]
+           for r in P.record_arrivals_by_day(spark, location).collect()}
+    assert got == dict(want) and got
+
