@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 #: date and timestamp logic is defined in UTC, and streaming state (every move
 #: id seen, for de-duplication) lives in RocksDB on local disk rather than in
 #: executor heap, with changelog checkpoints so each batch uploads only its
-#: changes.
+#: changes. Arrow batches sent to Python are held to 64 MiB, since record
+#: files travel as whole binary values.
 SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 

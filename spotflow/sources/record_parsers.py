@@ -204,8 +204,23 @@ def parse_file(kind: str, length: int | None, content: bytes | None) -> tuple[st
     return PARSERS[kind](content)
 
 
+#: Output rows gathered before a batch is handed back; a batch is closed after
+#: the file that reaches this count, so memory holds about one file's records.
+OUTPUT_BATCH_ROWS = 8192
+
+_CARRIED = ("path", "kind", "modification_time", "length")
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out_fields = [pa.field("outcome", pa.string())] + [pa.field(n, t) for n, t in _RECORD_ARROW]
+    names = [*_CARRIED, *(f.name for f in out_fields)]
+
+    def emit(batch: pa.RecordBatch, take: list[int], columns: dict[str, list]) -> pa.RecordBatch:
+        indices = pa.array(take, pa.int64())
+        arrays = [batch.column(name).take(indices) for name in _CARRIED]
+        arrays += [pa.array(columns[f.name], f.type) for f in out_fields]
+        return pa.RecordBatch.from_arrays(arrays, names=names)
+
     for batch in batches:
         kinds = batch.column("kind").to_pylist()
         lengths = batch.column("length").to_pylist()
@@ -219,19 +234,21 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 columns["outcome"].append(outcome)
                 for name, _ in _RECORD_ARROW:
                     columns[name].append(None if rec is None else rec.get(name))
-        indices = pa.array(take, pa.int64())
-        carried = ["path", "kind", "modification_time", "length"]
-        arrays = [batch.column(name).take(indices) for name in carried]
-        arrays += [pa.array(columns[f.name], f.type) for f in out_fields]
-        names = carried + [f.name for f in out_fields]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if len(take) >= OUTPUT_BATCH_ROWS:
+                yield emit(batch, take, columns)
+                take, columns = [], {f.name: [] for f in out_fields}
+        if take:
+            yield emit(batch, take, columns)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Raw parse of discovered files (path, kind, modification_time, length, content).
 
     One outcome row per file (``record_no`` NULL) plus one raw row per record,
-    with every field still text.
+    with every field still text. Input batches are bounded in bytes by the
+    session's ``spark.sql.execution.arrow.maxBytesPerBatch`` (set by
+    :func:`spotflow.session.build_session`), so a task holds a few files'
+    contents at a time, not thousands.
     """
     cols = files.select("path", "kind", "modification_time", "length", "content")
     return cols.mapInArrow(_parse_batches, RAW_DDL)

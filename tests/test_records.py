@@ -487,3 +487,34 @@ def test_arrivals_by_day_match_brute_force(spark, request, folder):
            for r in P.record_arrivals_by_day(spark, location).collect()}
     assert got == dict(want) and got
 
+
+
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_large_files_parse_whole_across_output_batches(spark, batch_bytes):
+    from spotflow.sources import record_files as RF
+    # made-up drop folder: two text files of 20,000 and 9,000 patients, more records per
+    # file than one output batch holds, and an empty file between them
+    big = fx.text_file([fx.text_row(i, f"name {i}", "gold", [(i, "a1c")], [])
+                        for i in range(20_000)])
+    other = fx.text_file([fx.text_row(i, f"other {i}", "silver", [], [(i, 5)])
+                          for i in range(9_000)])
+    files = {"/drop/site_01/big.txt": big, "/drop/site_01/empty.txt": b"",
+             "/drop/site_02/other.txt": other}
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    previous = spark.conf.get(key)
+    if batch_bytes is not None:
+        spark.conf.set(key, str(batch_bytes))
+    try:
+        raw = RP.parse_files(RF.discover_record_files(fx.listing(spark, files), with_content=True))
+        rows = raw.select("path", "record_no", "patient_id", "outcome").collect()
+    finally:
+        spark.conf.set(key, previous)
+    numbers = collections.defaultdict(list)
+    for r in rows:
+        numbers[r.path].append(r.record_no)
+    assert sorted(n for n in numbers["/drop/site_01/big.txt"] if n) == list(range(1, 20_001))
+    assert sorted(n for n in numbers["/drop/site_02/other.txt"] if n) == list(range(1, 9_001))
+    outcomes = {r.path: r.outcome for r in rows if r.record_no is None}
+    assert outcomes == {"/drop/site_01/big.txt": "loaded", "/drop/site_01/empty.txt": "empty",
+                        "/drop/site_02/other.txt": "loaded"}
+    assert len(rows) == 20_000 + 9_000 + 3
