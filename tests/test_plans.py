@@ -52,3 +52,16 @@ def test_whole_stage_codegen_in_usage_rollup(spark, sf001):
     text = plan_text(rollup)
     assert "isFinalPlan=true" in text
     assert "[codegen id" in text and "* HashAggregate" in text
+
+
+def test_reconciliation_stays_on_the_jvm_and_filters_the_spot_scan(spark, sf001):
+    from spotflow.operators import rollups as R
+    tables = load_tables(spark, sf001)
+    parts = U.usage_components(tables, I.STANDARD_RUN_DATE, I.STANDARD_DAYS)
+    text = plan_text(R.usage_reconciliation(parts))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                "ArrowEvalPython", "MapInArrow"):
+        assert bad not in text, bad
+    scans = [block for block in text.split("\n\n") if "order_spot.parquet" in block]
+    assert any(re.search(r"PushedFilters: \[.*run_date.*\]", s) for s in scans)
+    assert "partial_sum" in text
