@@ -108,3 +108,15 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
 def move_ledger(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ledger as a bag of (slot, week_start, spots) rows; equal rows all stay."""
     return ledger_entries(moves, weeks).drop("move_id", "side")
+
+
+def ledger_from_table(moves: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The ledger straight from the stored move table (repeated ids included).
+
+    Pending moves are picked before the de-duplication on ``id``. Copies of an
+    id are identical, so this equals de-duplicating first, but only pending
+    moves cross the shuffle and the processed-flag filter reaches the scan;
+    Catalyst cannot move that filter below the de-duplication by itself.
+    """
+    return move_ledger(distinct_moves(pending_moves(moves)), weeks)
+

@@ -167,13 +167,14 @@ def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> D
     """Usage of spots moved into a week that starts inside the horizon.
 
     Starts from the moves (far fewer than spot-vehicle pairs) whose target week
-    is in the horizon, keeps those whose source slot is an eligible candidate,
+    is in the horizon, filtered before the de-duplication on ``id`` (copies are
+    identical, so only those moves are shuffled and the filter reaches the
+    scan), keeps those whose source slot is an eligible candidate,
     and counts the move's spots on the *source* package vehicle for the target
     week. Rows equal in every column appear once.
     """
-    moves = (mv.distinct_moves(tables.package_vehicle_move)
-             .where(F.col("target_week").isNotNull()
-                    & in_horizon(F.col("target_week"), run_date, days)))
+    moves = mv.distinct_moves(tables.package_vehicle_move.where(
+        F.col("target_week").isNotNull() & in_horizon(F.col("target_week"), run_date, days)))
     return _moved_week_rows(tables, moves).distinct()
 
 
@@ -274,8 +275,7 @@ def inventory_usage(tables: InventoryTables, run_date: dt.date | None, days: int
     """
     if spots_moved is None or spots_moved != 0 or run_date is None or days is None or days < 0:
         return empty_usage(tables)
-    ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
-                            tables.order_detail_week)
+    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
     return apply_pending_moves(usage_rows(tables, run_date, days), ledger, anchor)
 
 
@@ -314,14 +314,12 @@ def inventory_usage_runs(tables: InventoryTables, first_run: dt.date, runs: int,
     booked = _booked_rows(tables, spots)
     booked = booked.withColumn(
         "run_date", F.explode(covering_runs(F.col("run_date"), first_run, runs, step_days, days)))
-    moves = (mv.distinct_moves(tables.package_vehicle_move)
-             .where(F.col("target_week").isNotNull()
-                    & in_horizon(F.col("target_week"), first_run, span)))
+    moves = mv.distinct_moves(tables.package_vehicle_move.where(
+        F.col("target_week").isNotNull() & in_horizon(F.col("target_week"), first_run, span)))
     moved = _moved_week_rows(tables, moves).withColumn(
         "run_date", F.explode(covering_runs(F.col("week_start_date"), first_run, runs,
                                             step_days, days))).distinct()
-    ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
-                            tables.order_detail_week)
+    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
     rows = booked.unionByName(moved)
     adjusted = apply_pending_moves(rows, ledger, anchor, keep=("run_date",))
     return adjusted
@@ -345,8 +343,7 @@ def usage_components(tables: InventoryTables, run_date: dt.date, days: int,
     moved = moved_week_usage(tables, run_date, days).withColumns({
         "base_spots": zero, "moved_out_spots": zero, "moved_in_spots": zero,
         "moved_week_spots": F.col("spot_multiplier"), "kind": F.lit("moved_week")})
-    ledger = mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move),
-                            tables.order_detail_week)
+    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
     matched = with_ledger_spots(booked.unionByName(moved), ledger, anchor)
     return matched.withColumn("spot_multiplier",
                               F.col("spot_multiplier") - F.col("ledger_spots"))

@@ -48,7 +48,7 @@ def moved_week_usage(spark: SparkSession, location: str, run_date: dt.date = STA
 def move_ledger(spark: SparkSession, location: str) -> DataFrame:
     """Signed ledger of pending moves: a debit per source slot and a credit per target."""
     tables = load_tables(spark, location)
-    return mv.move_ledger(mv.distinct_moves(tables.package_vehicle_move), tables.order_detail_week)
+    return mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
 
 
 def inventory_usage(spark: SparkSession, location: str, run_date: dt.date = STANDARD_RUN_DATE,

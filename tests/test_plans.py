@@ -65,3 +65,11 @@ def test_reconciliation_stays_on_the_jvm_and_filters_the_spot_scan(spark, sf001)
     scans = [block for block in text.split("\n\n") if "order_spot.parquet" in block]
     assert any(re.search(r"PushedFilters: \[.*run_date.*\]", s) for s in scans)
     assert "partial_sum" in text
+
+
+def test_move_filters_reach_the_move_scan_before_deduplication(spark, sf001):
+    usage = U.inventory_usage(load_tables(spark, sf001), I.STANDARD_RUN_DATE, I.STANDARD_DAYS, 0)
+    text = plan_text(usage)
+    scans = [block for block in text.split("\n\n") if "package_vehicle_move.parquet" in block]
+    assert any(re.search(r"PushedFilters: \[.*is_inventory_processed.*\]", s) for s in scans)
+    assert any(re.search(r"PushedFilters: \[.*target_week.*\]", s) for s in scans)
