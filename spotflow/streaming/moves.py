@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,10 +115,14 @@ def compact_increment_log(spark: SparkSession, log: str, compacted: str,
     after the new version is written, so readers see the old or the new
     totals, never a mix. A replayed batch rewrites the same increments as its
     first run (the file source replays the same files), so folding it early
-    changes nothing. Returns the last folded batch (None when none is).
+    changes nothing. Returns the last folded batch (None when none is, also
+    when the log has no batch yet).
     Old batch partitions stay in place; they are no longer read.
     """
-    rows = spark.read.parquet(log)
+    try:
+        rows = spark.read.parquet(log)
+    except AnalysisException:
+        return current_version(spark, compacted)
     last = through_batch
     if last is None:
         newest = rows.select(F.max("batch_id")).first()[0]

@@ -97,6 +97,7 @@ def test_default_compaction_leaves_the_newest_batch_and_replays_change_nothing(s
         assert all(r.net == r.moved_to - r.moved_from for r in df.collect())
         return {tuple(r[c] for c in mv.SLOT): (r.moved_from, r.moved_to) for r in df.collect()}
 
+    assert SM.compact_increment_log(spark, log, compacted, mv.SLOT, SM.SLOT_TOTAL_SUMS) is None
     for b in range(4):
         write(b)
     assert SM.compact_increment_log(spark, log, compacted, mv.SLOT, SM.SLOT_TOTAL_SUMS) == 2
