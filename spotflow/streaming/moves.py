@@ -56,9 +56,12 @@ def start_move_ledger(moves: DataFrame, weeks: DataFrame, sink: str, checkpoint:
 
     A stream-static join looks the week starts up in ``weeks``
     (``order_detail_week``). The Parquet file sink commits each batch exactly
-    once through its metadata log.
+    once through its metadata log. Only pending moves enter the de-duplication
+    state (copies of an id are identical), so the state grows with pending
+    moves, not with every move ever landed.
     """
-    entries = mv.ledger_entries(moves.dropDuplicates(["id"]), weeks).drop("side")
+    entries = mv.ledger_entries(mv.pending_moves(moves).dropDuplicates(["id"]),
+                                weeks).drop("side")
     writer = (entries.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
