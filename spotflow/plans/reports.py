@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spotflow.functions.columns import in_horizon
 from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
 from spotflow.plans.inventory import (CANDIDATES_SQL, INVENTORY_USAGE_SQL, MOVE_LEDGER_SQL,
@@ -44,9 +46,16 @@ def usage_by_booking(spark: SparkSession, location: str) -> DataFrame:
 
 
 def usage_by_vehicle_day(spark: SparkSession, location: str) -> DataFrame:
-    """Spots per vehicle per run date, from booked rows after the ledger adjustment."""
+    """Spots per vehicle per run date, from booked rows after the ledger adjustment.
+
+    Booked rows only come from spots whose run date lies in the horizon, so the
+    run-date lookup reads just those spots (the filter reaches the scan) rather
+    than shuffling the whole spot table.
+    """
     tables = load_tables(spark, location)
-    return R.usage_by_vehicle_day(standard_usage(tables), tables.order_spot)
+    spots = tables.order_spot.where(
+        in_horizon(F.col("run_date"), STANDARD_RUN_DATE, STANDARD_DAYS))
+    return R.usage_by_vehicle_day(standard_usage(tables), spots)
 
 
 def usage_by_spot_type(spark: SparkSession, location: str) -> DataFrame:
