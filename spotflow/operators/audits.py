@@ -130,13 +130,17 @@ def spot_outside_week(tables: InventoryTables) -> DataFrame:
                     F.datediff("run_date", "week_start_date").cast("int").alias("offset_days")))
 
 
-def with_run_date(usage: DataFrame, spots: DataFrame) -> DataFrame:
-    """Usage rows joined to their spot's run date."""
+def with_run_date(usage: DataFrame, spots: DataFrame | None = None) -> DataFrame:
+    """Usage rows with their spot's run date: kept as is when they carry it, else joined."""
+    if spots is None:
+        if "run_date" not in usage.columns:
+            raise ValueError("usage rows without run_date need the spot table")
+        return usage
     run_dates = distinct_spots(spots).select(F.col("id").alias("order_spot_id"), "run_date")
     return usage.join(run_dates, "order_spot_id")
 
 
-def weekday_mismatch(booked: DataFrame, spots: DataFrame) -> DataFrame:
+def weekday_mismatch(booked: DataFrame, spots: DataFrame | None = None) -> DataFrame:
     """Booked rows whose spot runs on a weekday the package vehicle is not flagged for."""
     rows = with_run_date(booked, spots)
     flags = F.array(*[F.col(day) for day in _WEEKDAY_NAMES])
@@ -147,7 +151,7 @@ def weekday_mismatch(booked: DataFrame, spots: DataFrame) -> DataFrame:
                     F.element_at(names, index).alias("weekday")))
 
 
-def validity_mismatch(booked: DataFrame, spots: DataFrame) -> DataFrame:
+def validity_mismatch(booked: DataFrame, spots: DataFrame | None = None) -> DataFrame:
     """Booked rows whose spot runs outside the package vehicle's validity dates."""
     rows = with_run_date(booked, spots)
     return (rows.where((F.col("run_date") < F.col("start_date"))

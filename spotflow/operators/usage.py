@@ -125,16 +125,19 @@ def spot_vehicle_candidates(tables: InventoryTables, spots: DataFrame | None = N
             .join(package_vehicle_lines(tables), "package_id"))
 
 
-def booked_usage(tables: InventoryTables, run_date: dt.date, days: int) -> DataFrame:
+def booked_usage(tables: InventoryTables, run_date: dt.date, days: int,
+                 keep_run_date: bool = False) -> DataFrame:
     """Usage of spots that run in the horizon, net of every recorded move.
 
     One row per spot running from ``run_date`` to ``run_date + days`` and
     package vehicle of its package. The multiplier is the package vehicle's,
     less spots moved out of the slot, plus spots moved into it, over all moves
-    processed or not.
+    processed or not. With ``keep_run_date`` each row also carries its spot's
+    ``run_date``, so checks on it need no second join to the spot table.
     """
     spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), run_date, days)))
-    return _booked_rows(tables, spots).drop("run_date")
+    rows = _booked_rows(tables, spots)
+    return rows if keep_run_date else rows.drop("run_date")
 
 
 def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = False

@@ -48,15 +48,15 @@ def spot_outside_week(spark: SparkSession, location: str) -> DataFrame:
 def weekday_mismatch_spots(spark: SparkSession, location: str) -> DataFrame:
     """Booked rows whose spot runs on a weekday the package vehicle is not flagged for."""
     tables = load_tables(spark, location)
-    booked = U.booked_usage(tables, STANDARD_RUN_DATE, STANDARD_DAYS)
-    return A.weekday_mismatch(booked, tables.order_spot)
+    booked = U.booked_usage(tables, STANDARD_RUN_DATE, STANDARD_DAYS, keep_run_date=True)
+    return A.weekday_mismatch(booked)
 
 
 def validity_mismatch_spots(spark: SparkSession, location: str) -> DataFrame:
     """Booked rows whose spot runs outside the package vehicle's validity dates."""
     tables = load_tables(spark, location)
-    booked = U.booked_usage(tables, STANDARD_RUN_DATE, STANDARD_DAYS)
-    return A.validity_mismatch(booked, tables.order_spot)
+    booked = U.booked_usage(tables, STANDARD_RUN_DATE, STANDARD_DAYS, keep_run_date=True)
+    return A.validity_mismatch(booked)
 
 
 def stage_inventory_tables(spark: SparkSession, location: str) -> DataFrame:
