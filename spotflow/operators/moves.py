@@ -7,7 +7,7 @@ week, or both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotflow.functions.columns import signed_spots
@@ -31,13 +31,18 @@ def pending_moves(moves: DataFrame) -> DataFrame:
     return moves.where(F.col("is_inventory_processed") == F.lit(False))
 
 
-def complete_slot_moves(moves: DataFrame, side: str) -> DataFrame:
-    """Moves with all three slot ids set on ``side`` ('source' or 'target')."""
+def slot_complete(side: str) -> Column:
+    """True when all three slot ids are set on ``side`` ('source' or 'target')."""
     cols = SOURCE_SLOT if side == "source" else TARGET_SLOT
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
-    return moves.where(cond)
+    return cond
+
+
+def complete_slot_moves(moves: DataFrame, side: str) -> DataFrame:
+    """Moves with all three slot ids set on ``side`` ('source' or 'target')."""
+    return moves.where(slot_complete(side))
 
 
 def slot_move_totals(moves: DataFrame) -> DataFrame:
@@ -110,6 +115,17 @@ def move_ledger(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     return ledger_entries(moves, weeks).drop("move_id", "side")
 
 
+def slot_totals_from_table(moves: DataFrame) -> DataFrame:
+    """:func:`slot_move_totals` straight from the stored move table (repeated ids included).
+
+    Only moves with a complete source or target slot can add to a total, so
+    they are picked before the de-duplication on ``id`` (copies of an id are
+    identical), and the null checks reach the scan.
+    """
+    usable = moves.where(slot_complete("source") | slot_complete("target"))
+    return slot_move_totals(distinct_moves(usable))
+
+
 def ledger_from_table(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ledger straight from the stored move table (repeated ids included).
 

@@ -149,7 +149,7 @@ def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = F
     ``moved_in_spots`` (0 when the slot has no move).
     """
     candidates = spot_vehicle_candidates(tables, spots)
-    totals = mv.slot_move_totals(mv.distinct_moves(tables.package_vehicle_move))
+    totals = mv.slot_totals_from_table(tables.package_vehicle_move)
     joined = candidates.join(totals.drop("net"), list(mv.SLOT), "left")
     parts = ()
     if components:
