@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from functools import partial
+from functools import lru_cache, partial
 
 import regex
 from pyspark.sql import DataFrame
@@ -24,8 +24,9 @@ from spotflow.llm.common import map_rows
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pieces and token pairs that one task remembers; the memory starts anew when it is full.
-MEMORY = 400_000
+#: Pieces and token pairs that one task remembers (up to some 250 MB); the memory starts anew
+#: when it is full.
+MEMORY = 1_000_000
 
 
 class Vocabulary:
@@ -34,7 +35,11 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        #: The length of the longest token that ends in two given bytes.
+        self.longest: dict[bytes, int] = {}
+        for token in ranks:
+            end = token[-2:]
+            self.longest[end] = max(len(token), self.longest.get(end, 1))
         self._apart: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}
 
@@ -69,7 +74,9 @@ class Vocabulary:
             if len(self._apart) >= MEMORY:
                 self._apart.clear()
             joined = self.tokens[left] + self.tokens[right]
-            known = self._apart[left, right] = self.merged(joined) == [left, right]
+            known = self._apart[left, right] = (joined not in self.ranks
+                                                or not self.is_whole(self.ranks[joined])
+                                                ) and self.merged(joined) == [left, right]
         return known
 
 
@@ -83,10 +90,11 @@ class Prefixes:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
         words, last = self.vocabulary, self.last
+        ranks, longest = words.ranks, words.longest
         self.data = data = self.data + more
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - words.longest), end):
-                token = words.ranks.get(data[start:end])
+            for start in range(max(0, end - longest.get(data[max(0, end - 2):end], 1)), end):
+                token = ranks.get(data[start:end])
                 if token is not None and words.is_whole(token) and (
                         start == 0 or words.stay_apart(last[start], token)):
                     last.append(token)
@@ -133,8 +141,10 @@ class Encoder(dict):
                             struct.unpack(f"<{len(ids) // 4}I", ids)))
 
 
-def _encoder(ranks) -> Encoder:
-    return Encoder(Vocabulary.parse(ranks.value))
+@lru_cache(maxsize=1)
+def _encoder(lines: bytes) -> Encoder:
+    """One encoder a Python worker, so that later tasks know the pieces of earlier ones."""
+    return Encoder(Vocabulary.parse(lines))
 
 
 def load_ranks(docs: DataFrame, path: str):
@@ -151,7 +161,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def _encoding(ranks):
-    encode = _encoder(ranks).encode
+    encode = _encoder(ranks.value).encode
     return lambda doc_id, text: (doc_id, encode(text or ""))
 
 
@@ -170,7 +180,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def _digests(ranks):
-    encoder = _encoder(ranks)
+    encoder = _encoder(ranks.value)
 
     def digests(doc_id, text):
         ids = encoder.encode(text or "")
