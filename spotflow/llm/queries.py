@@ -6,11 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotflow.llm import (byte_pairs, exact_copies, main_text, mixing, phrase_fingerprints,
-                          web_archive)
+from spotflow.llm import (byte_pairs, exact_copies, language_id, main_text, mixing,
+                          phrase_fingerprints, toxicity, web_archive)
 from spotflow.llm.common import read_table
 
 
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from the ``lang`` of three quarters of them."""
+    return language_id.identify_languages(read_table(spark, location, "documents"))
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    return toxicity.toxicity_scores(read_table(spark, location, "documents"),
+                                    read_table(spark, location, "labels"))
+
+
 def page_main_text(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every stored page."""
     return main_text.extract_main_text(read_table(spark, location, "pages"))
