@@ -17,6 +17,9 @@ from spotflow.session import checkpoint_root
 #: so there are never more hot groups than this.
 HOT_SHARE = 1000
 
+#: Words of 64 bits in a table of key marks, which is then a megabyte or two wherever it goes.
+MARK_WORDS = 1 << 16
+
 #: Rows turned into Python values at a time, whatever the size of the Arrow batch.
 SLICE_ROWS = 256
 
@@ -48,6 +51,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str)
         rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(others, keys))
 
 
+def key_marks(keys: DataFrame, key: Column) -> DataFrame:
+    """A table of fixed size that marks which keys occur, for :func:`with_mark`."""
+    placed = keys.select(F.pmod(F.xxhash64(key), F.lit(MARK_WORDS * 64)).alias("_place"))
+    return (placed.groupBy(F.shiftright("_place", 6).alias("_word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_marks")))
+
+
+def with_mark(rows: DataFrame, marks: DataFrame, key: Column, name: str) -> DataFrame:
+    """``rows`` with ``name``: false where the key is surely not among the marked ones.
+
+    The marks are broadcast, so rows stay where they are. A few unmarked keys
+    share a bit with a marked one; the more keys are marked, the more do.
+    """
+    placed = (rows.withColumn("_place", F.pmod(F.xxhash64(key), F.lit(MARK_WORDS * 64)))
+              .withColumn("_word", F.shiftright("_place", 6)))
+    is_set = F.expr("coalesce(_marks, 0L) & shiftleft(1L, CAST(_place % 64 AS INT))") != 0
+    return (placed.join(F.broadcast(marks), "_word", "left").withColumn(name, is_set)
+            .drop("_word", "_place", "_marks"))
+
+
 def running_total(rows: DataFrame, group: list[str], slot: str, order: list[str | Column],
                   value: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` up to and with each row, in its group.

@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.common import join_groups, keep
+from spotflow.llm.common import join_groups, keep, key_marks, with_mark
 
 #: Characters of a text that the second level hashes.
 START_CHARS = 512
-#: The bit table has so many words of 64 bits: at most this many broadcast rows of two longs.
-BIT_WORDS = 1 << 16
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -32,17 +30,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
         "doc_id", "text", F.octet_length("text").alias("length"),
         F.xxhash64(F.substring("text", 1, START_CHARS)).alias("start_hash"))
-    place = F.pmod(F.xxhash64("length", "start_hash"), F.lit(BIT_WORDS * 64))
-    rows = (rows.withColumn("place", place).withColumn("word", F.shiftright("place", 6))
-            .withColumn("bit", F.expr("shiftleft(1L, CAST(place % 64 AS INT))")))
-
-    with_company = (rows.groupBy("length", "start_hash", "word", "bit")
-                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                    .groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    hashed = keep(rows.join(F.broadcast(with_company), "word", "left").select(
-        "doc_id", "length",
-        F.when(F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0, F.sha2("text", 256))
-        .alias("digest")))
+    start = F.struct("length", "start_hash")
+    with_company = (rows.groupBy("length", "start_hash").agg(F.count(F.lit(1)).alias("n"))
+                    .where("n > 1"))
+    marked = with_mark(rows, key_marks(with_company, start), start, "has_company")
+    hashed = keep(marked.select("doc_id", "length", F.when(
+        F.col("has_company"), F.sha2("text", 256)).alias("digest")))
 
     groups = keep(hashed.where("digest IS NOT NULL").groupBy("length", "digest")
                   .agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id")))

@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spotflow.llm import (byte_pairs, exact_copies, language_id, main_text, mixing,
-                          phrase_fingerprints, toxicity, web_archive)
+                          near_copies, phrase_fingerprints, toxicity, web_archive)
 from spotflow.llm.common import read_table
 
 
+def near_copy_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's class of near copies, and how many different texts it is linked to."""
+    return near_copies.near_copies(read_table(spark, location, "documents"))
+
+
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """The language of every document, learned from the ``lang`` of three quarters of them."""
     return language_id.identify_languages(read_table(spark, location, "documents"))
