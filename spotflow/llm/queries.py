@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spotflow.llm import (byte_pairs, exact_copies, language_id, main_text, mixing,
-                          near_copies, phrase_fingerprints, toxicity, web_archive)
+                          near_copies, phrase_fingerprints, repeated_passages, toxicity,
+                          web_archive)
 from spotflow.llm.common import read_table
 
 
@@ -32,6 +33,11 @@ def page_main_text(spark: SparkSession, location: str) -> DataFrame:
     return main_text.extract_main_text(read_table(spark, location, "pages"))
 
 
+def texts_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere too."""
+    return repeated_passages.without_repeats(read_table(spark, location, "documents"))
+
+
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at their target weights."""
     return mixing.mix_sources(read_table(spark, location, "documents"))
