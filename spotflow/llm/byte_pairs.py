@@ -15,9 +15,11 @@ import hashlib
 import struct
 from functools import lru_cache, partial
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from spotflow.llm.common import map_rows
 
@@ -154,15 +156,25 @@ def load_ranks(docs: DataFrame, path: str):
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids``: every whole text as packed 32-bit token ids; null counts as empty."""
-    schema = StructType([StructField("doc_id", LongType()), StructField("ids", BinaryType())])
+    """``doc_id, n_tokens, ids``: every whole text as token ids; null counts as empty.
+
+    The ids are decoded again, and a text that does not come back unchanged stops the job.
+    """
+    schema = StructType([StructField("doc_id", LongType()), StructField("n_tokens", LongType()),
+                         StructField("ids", ArrayType(IntegerType()))])
     return map_rows(docs.select("doc_id", "text"), schema,
                     partial(_encoding, load_ranks(docs, ranks_path)))
 
 
 def _encoding(ranks):
-    encode = _encoder(ranks.value).encode
-    return lambda doc_id, text: (doc_id, encode(text or ""))
+    encoder = _encoder(ranks.value)
+
+    def encoding(doc_id, text):
+        ids = encoder.encode(text or "")
+        if encoder.decode(ids) != (text or "").encode():
+            raise ValueError(f"the tokens of document {doc_id} do not give its text")
+        return doc_id, len(ids) // 4, np.frombuffer(ids, "<i4")
+    return encoding
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -71,6 +71,15 @@ def with_mark(rows: DataFrame, marks: DataFrame, key: Column, name: str) -> Data
             .drop("_word", "_place", "_marks"))
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``; most rows stay where they are."""
+    doc_id = F.col("doc_id")
+    marked = with_mark(docs, key_marks(ids, doc_id), doc_id, "_marked")
+    return (marked.where("NOT _marked").unionByName(
+        marked.where("_marked").join(ids.select("doc_id"), "doc_id", "left_anti"))
+        .select(*docs.columns))
+
+
 def running_total(rows: DataFrame, group: list[str], slot: str, order: list[str | Column],
                   value: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` up to and with each row, in its group.

@@ -92,3 +92,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     return ordered.groupBy("doc_id").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), taken.alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`mix_sources` takes, each as often as it takes them."""
+    taken = mix_sources(docs).where("taken > 0").select(
+        "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    return (docs.join(taken, "doc_id")
+            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*docs.columns))

@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField,
-                               StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+                               StructField, StructType)
 
 from spotflow.llm.common import keep, map_rows, python_rows
 
@@ -214,6 +215,17 @@ def _score(model: Model):
     return score_text
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a model of ``docs`` and ``labels`` scores below one half."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    @F.pandas_udf(BooleanType())
+    def is_toxic(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shared.value.score(text) >= 0.5).astype(bool)
+
+    return docs.where(~is_toxic("text"))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """Score every document by a model that one fold had no part in.
 
