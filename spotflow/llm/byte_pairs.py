@@ -26,9 +26,9 @@ from spotflow.llm.common import map_rows
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pieces and token pairs that one task remembers (up to some 250 MB); the memory starts anew
+#: Pieces and token pairs that one task remembers (up to some 150 MB); the memory starts anew
 #: when it is full.
-MEMORY = 1_000_000
+MEMORY = 600_000
 
 
 class Vocabulary:

@@ -49,5 +49,5 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def copies_with_digests(docs: DataFrame) -> DataFrame:
     """:func:`exact_copies` with ``text_sha256`` of every text, for joins with other stores."""
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)
-                          .alias("text_sha256"))
+                          .alias("text_sha256")).distinct()
     return exact_copies(docs).join(digests, "doc_id")

@@ -149,7 +149,7 @@ def label_blocks(blocks: list[Block]) -> None:
             if block.is_text is not None:
                 near[block.section] = i
             elif block.section in near:
-                labels.setdefault(i, []).append((abs(near[block.section] - i), -step,
+                labels.setdefault(i, []).append((abs(near[block.section] - i), step,
                                                  near[block.section]))
     for i, block in enumerate(blocks):
         if block.is_text is None and i not in labels:

@@ -20,8 +20,8 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 #: A source's words are taken at most so often.
 MOST_REPEATS = 2
-#: Rows that one task sorts.
-SLOT_ROWS = 50_000
+#: Rows that are sorted together.
+SLOT_ROWS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET,
@@ -66,12 +66,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     words its source should give, ``taken`` the words the mix takes from the
     document, which is its size times 0 to ``most_repeats``. A null source is a
     source of its own and comes last. The shuffle is a hash of the id, so
-    reruns agree. Expects one row an id; an empty table gives no rows.
+    reruns agree. Repeated rows are one document; an empty table gives no rows.
     """
     # "0" before a named source and "1" for none keep the order and need no null keys.
     key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
-    sizes = keep(docs.select("doc_id", key.alias("source_key"), F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    words_of = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = keep(docs.select("doc_id", key.alias("source_key"), words_of.alias("size"))
+                 .groupBy("doc_id").agg(F.max(F.struct("source_key", "size")).alias("document"))
+                 .select("doc_id", "document.*"))
     sources = keep(source_targets(sizes, weights, budget, most_repeats))
     total, rows = sources.agg(F.sum("source_size"), F.sum("documents")).first()
     words = float(budget) * (total or 0)

@@ -105,7 +105,7 @@ def near_copies(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     (Jaccard). ``n_links`` counts the different texts that a document is linked to;
     texts with the same runs are ``copies`` of one text. A class is everything that
     links and copies join, named by its smallest ``doc_id``. Texts without a word,
-    null included, are classes of their own. Expects one row an id.
+    null included, are classes of their own. Repeated rows count as copies.
     """
     signed = keep(map_rows(docs.select("doc_id", "text"), SIGNED, _sign))
     texts = keep(signed.where("set_digest IS NOT NULL").groupBy("set_digest").agg(
@@ -183,6 +183,8 @@ def _node_links(depth: int, rows: Iterable[tuple]) -> Iterator[tuple]:
     for (tree, _, low, high), group in groupby(rows, key=lambda row: row[:4]):
         blocks, ids, paths, sets = [], [], [], []
         for *_, block, text_id, path, text in group:
+            if ids and ids[-1] == text_id:
+                continue  # the table holds the document twice
             blocks.append(block)
             ids.append(text_id)
             paths.append(path)
