@@ -72,3 +72,9 @@ def normalized_label(text: Column) -> Column:
 def code_point_length(text: Column) -> Column:
     """Length in Unicode code points (Spark counts characters, not UTF-16 units)."""
     return F.char_length(text)
+
+
+def utc_day(column: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    micros_per_day = 86_400 * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / micros_per_day).cast("int"))

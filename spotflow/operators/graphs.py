@@ -1,11 +1,10 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Nodes are any orderable Spark value (a bigint, or a struct such as a slot);
-each component is labelled by its smallest node. The algorithm is min-label
-propagation with pointer jumping: every round each node takes the smallest
-label among itself and its neighbours, then jumps to its label's label, which
-halves path lengths and keeps the number of rounds near the logarithm of the
-component diameter. Each round is a few joins and aggregations with partial
+each component is labelled by its smallest node. Every round, the smallest label
+among a node's neighbours, one jump ahead, goes to the node and also to the node
+that labels it, so whole trees of labels hang onto each other and the number of
+rounds stays near the logarithm of the component's size. Each round is a few joins and aggregations with partial
 aggregation, so a hub node (a vehicle in many packages) costs one partial row
 per task; rounds are cut from their lineage with reliable checkpoints so a
 lost executor only repeats the current round. Rounds continue until no label
@@ -37,18 +36,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
               .select("node", F.least(F.col("node"), F.coalesce("nearest", "node")).alias("label"))
               .checkpoint())
     while True:
-        neighbour_labels = (links.join(labels.select(F.col("node").alias("b"),
-                                                     F.col("label").alias("nl")), "b")
-                            .groupBy("a").agg(F.min("nl").alias("nl")))
-        spread = (labels.join(neighbour_labels, labels["node"] == neighbour_labels["a"], "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumps = spread.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (spread.join(jumps, spread["label"] == jumps["_via"], "left")
-                  .select("node", F.least("label", F.coalesce("_via_label", "label"))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
+        ahead = labels.join(labels.select(F.col("node").alias("label"), F.col("label")
+                                          .alias("next")), "label").select("node", "label", "next")
+        nearby = (links.join(ahead.select(F.col("node").alias("b"), "next"), "b")
+                  .groupBy("a").agg(F.min("next").alias("nearby")))
+        heard = ahead.join(nearby, ahead["node"] == nearby["a"], "left").select(
+            "node", "label", F.least("next", F.coalesce("nearby", "next")).alias("best"))
+        spread = (heard.select("node", F.least("label", "best").alias("label"))
+                  .unionByName(heard.select(F.col("label").alias("node"),
+                                            F.col("best").alias("label")))
+                  .groupBy("node").agg(F.min("label").alias("label")).checkpoint())
+        changed = (spread.join(labels.select("node", F.col("label").alias("_old")), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        labels = spread
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))

@@ -74,8 +74,8 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     Per pending move: a debit on the source slot dated at the source week's
     start (only when that week exists), and a credit on the target ids dated at
     ``target_week`` when set, else at the start of the target order week (NULL
-    when that id is NULL or unknown). Both sides look their week up through a
-    single left join, so the week table is shuffled once.
+    when that id is NULL or unknown). Both sides look their week up through one
+    join; entries that need no week go past it.
 
     ``moves`` must hold one row per move id; ``weeks`` is ``order_detail_week``.
     """
@@ -101,8 +101,10 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
          .otherwise(signed_spots(F.col("spots"), "target")).alias("spots"))
     week_starts = weeks.select(F.col("id").alias("_week_id"),
                                F.col("start_date").alias("_week_start"))
-    joined = entries.join(week_starts, F.col("_lookup_week_id") == F.col("_week_id"), "left")
-    return (joined
+    looked_up = entries.where(F.col("_lookup_week_id").isNotNull()).join(
+        week_starts, F.col("_lookup_week_id") == F.col("_week_id"), "left")
+    others = entries.where(F.col("_lookup_week_id").isNull())
+    return (looked_up.unionByName(others, allowMissingColumns=True)
             .where(~is_debit | F.col("_week_id").isNotNull())
             .select("move_id", "side",
                     *SLOT,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.functions.columns import code_point_length, normalized_label, normalized_text
+from spotflow.functions.columns import code_point_length, normalized_label, normalized_text, utc_day
 from spotflow.sources.record_files import site_folder
 
 #: Width of each derived text column in the record table, in code points.
@@ -48,14 +48,15 @@ def default_expressions() -> dict[str, Column]:
     }
 
 
-def full_record_texts(records: DataFrame, exprs: dict[str, Column] | None = None) -> DataFrame:
-    """The derived texts at full length, with the record's path and number.
+def full_record_texts(records: DataFrame, exprs: dict[str, Column] | None = None,
+                      carried: tuple[str, ...] = ()) -> DataFrame:
+    """The derived texts at full length, with the record's path, number and ``carried`` columns.
 
     ``exprs`` replaces any of the standard expressions (any Spark ``Column``
     over the record columns), keyed by the derived column's name.
     """
     chosen = {**default_expressions(), **(exprs or {})}
-    return records.select("path", "record_no", "patient_id",
+    return records.select("path", "record_no", "patient_id", *carried,
                           *[chosen[c].alias(c) for c in DERIVED_COLUMNS])
 
 
@@ -89,9 +90,13 @@ def bounded_columns(df: DataFrame, cols: tuple[str, ...] | list[str], width: int
 
 def derive_emr_columns(records: DataFrame, width: int = TEXT_WIDTH,
                        exprs: dict[str, Column] | None = None,
-                       on_overflow: str = "truncate") -> DataFrame:
-    """Records with the biography, laboratory and claims columns held to ``width``."""
-    return bounded_columns(full_record_texts(records, exprs), DERIVED_COLUMNS, width, on_overflow)
+                       on_overflow: str = "truncate", carried: tuple[str, ...] = ()) -> DataFrame:
+    """Records with the biography, laboratory and claims columns held to ``width``.
+
+    ``carried`` names further columns of ``records`` to keep.
+    """
+    return bounded_columns(full_record_texts(records, exprs, carried), DERIVED_COLUMNS, width,
+                           on_overflow)
 
 
 def width_violations(records: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
@@ -138,18 +143,14 @@ def patient_test_sets(records: DataFrame) -> DataFrame:
 
 def patient_claim_totals(records: DataFrame) -> DataFrame:
     """Distinct claims and their total cents per patient; a repeated claim keeps its largest cents."""
-    patients = records.where(F.col("patient_id").isNotNull())
-    claims = (patients.select("patient_id", F.explode("claims").alias("claim"))
-              .select("patient_id", F.col("claim.claim_id").alias("claim_id"),
-                      F.col("claim.cents").alias("cents"))
-              .where(F.col("claim_id").isNotNull())
-              .groupBy("patient_id", "claim_id").agg(F.max("cents").alias("cents"))
-              .groupBy("patient_id").agg(F.count(F.lit(1)).alias("claims"),
-                                         F.sum("cents").alias("total_cents")))
-    everyone = patients.select("patient_id").distinct()
-    return everyone.join(claims, "patient_id", "left").select(
-        "patient_id", F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"),
-        F.coalesce("total_cents", F.lit(0)).cast("bigint").alias("total_cents"))
+    claims = (records.where(F.col("patient_id").isNotNull())
+              .select("patient_id", F.explode_outer("claims").alias("claim"))
+              .select("patient_id", "claim.claim_id", F.when(
+                  F.col("claim.claim_id").isNotNull(), F.col("claim.cents")).alias("cents")))
+    return (claims.groupBy("patient_id", "claim_id").agg(F.max("cents").alias("cents"))
+            .groupBy("patient_id").agg(
+                F.count("claim_id").alias("claims"),
+                F.coalesce(F.sum("cents"), F.lit(0)).cast("bigint").alias("total_cents")))
 
 
 def plan_membership(records: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def resent_patients(records: DataFrame) -> DataFrame:
 def claims_by_plan_month(records: DataFrame) -> DataFrame:
     """Claim entries, claimed cents and patients per normalized plan and arrival month."""
     plan = normalized_text(F.col("plan"))
-    month = F.trunc(F.to_date("modification_time"), "month")
+    month = F.trunc(utc_day("modification_time"), "month")
     claims = records.select(plan.alias("plan"), month.alias("month"), "patient_id",
                             F.explode("claims").alias("claim"))
     return claims.groupBy("plan", "month").agg(
@@ -233,7 +234,7 @@ def arrivals_by_day(raw: DataFrame) -> DataFrame:
     """
     is_file = F.col("record_no").isNull()
     return (raw.groupBy(site_folder(F.col("path")).alias("site"),
-                        F.to_date("modification_time").alias("arrival_day"))
+                        utc_day("modification_time").alias("arrival_day"))
             .agg(F.count(F.when(is_file, 1)).alias("files"),
                  F.coalesce(F.sum(F.when(is_file, F.col("length"))), F.lit(0)).cast("bigint")
                   .alias("bytes"),

@@ -185,7 +185,8 @@ def _moved_week_rows(tables: InventoryTables, moves: DataFrame) -> DataFrame:
     """Moved-week usage rows of the given moves (duplicates kept)."""
     spots = tables.order_spot.select(F.col("id").alias("source_order_spot_id"),
                                      F.col("order_detail_week_id").alias("source_order_detail_week_id"))
-    moves = moves.join(spots, ["source_order_spot_id", "source_order_detail_week_id"], "left_semi")
+    # An inner join lets Spark broadcast the few moves; callers drop the copies it may make.
+    moves = moves.join(spots, ["source_order_spot_id", "source_order_detail_week_id"])
     weeks = order_weeks(tables, eligible_only=True).withColumnRenamed(
         "order_detail_week_id", "source_order_detail_week_id")
     lines = package_vehicle_lines(tables).withColumnRenamed(

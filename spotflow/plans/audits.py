@@ -14,8 +14,7 @@ from spotflow import schemas
 from spotflow.operators import audits as A
 from spotflow.operators import usage as U
 from spotflow.plans.inventory import BOOKED_USAGE_SQL, STANDARD_DAYS, STANDARD_RUN_DATE
-from spotflow.plans.moves import source_key
-from spotflow.session import table_path
+from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources.sinks import write_snapshot
 from spotflow.sources.tables import load_tables, read_table
 
@@ -68,6 +67,7 @@ def stage_inventory_tables(spark: SparkSession, location: str) -> DataFrame:
     quarantine tables are replaced on every run. Returns per-table counts of
     rows read, distinct rows, rejected rows and written rows.
     """
+    checkpoint_root(spark)
     root = table_path(spark, "curated", source_key(location))
     stats = []
     for name in schemas.INVENTORY_TABLES:

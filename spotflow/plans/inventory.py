@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotflow.operators import moves as mv
 from spotflow.operators import usage as U
-from spotflow.session import table_path
+from spotflow.session import source_key, table_path
 from spotflow.sources.sinks import write_snapshot
 from spotflow.sources.tables import load_tables
 
@@ -28,9 +28,10 @@ STANDARD_RUN_DATE = dt.date(2026, 1, 5)
 STANDARD_DAYS = 363
 
 
-def snapshot_path(spark: SparkSession, name: str, run_date: dt.date, days: int) -> str:
-    """Folder of the stored snapshot of ``name`` for one run date and day count."""
-    return table_path(spark, name, f"run_date={run_date.isoformat()}", f"days={days}")
+def snapshot_path(spark: SparkSession, name: str, location: str, run_date: dt.date,
+                  days: int) -> str:
+    """Folder of the stored snapshot of ``name`` for one source, run date and day count."""
+    return table_path(spark, name, source_key(location), f"run_date={run_date.isoformat()}", f"days={days}")
 
 
 def booked_usage(spark: SparkSession, location: str, run_date: dt.date = STANDARD_RUN_DATE,
@@ -63,7 +64,7 @@ def inventory_usage(spark: SparkSession, location: str, run_date: dt.date = STAN
     name = "inventory_usage" if anchor == "start_date" else "inventory_usage_week_anchor"
     if run_date is None:
         return usage
-    return write_snapshot(usage, snapshot_path(spark, name, run_date, days))
+    return write_snapshot(usage, snapshot_path(spark, name, location, run_date, days))
 
 
 def inventory_usage_week_anchor(spark: SparkSession, location: str) -> DataFrame:
@@ -80,7 +81,7 @@ def spot_vehicle_candidates(spark: SparkSession, location: str) -> DataFrame:
 def order_spot_facts(spark: SparkSession, location: str) -> DataFrame:
     """The order hierarchy flattened to one row per spot, stored as a reusable fact table."""
     facts = U.order_spot_facts(load_tables(spark, location))
-    return write_snapshot(facts, table_path(spark, "order_spot_facts"))
+    return write_snapshot(facts, table_path(spark, "order_spot_facts", source_key(location)))
 
 
 def slot_move_totals(spark: SparkSession, location: str) -> DataFrame:

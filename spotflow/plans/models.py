@@ -15,9 +15,8 @@ from spotflow.operators import models as M
 from spotflow.operators import moves as mv
 from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
-from spotflow.plans.moves import source_key
 from spotflow.plans.reports import standard_usage
-from spotflow.session import checkpoint_root, table_path
+from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources.sinks import write_snapshot
 from spotflow.sources.tables import load_tables
 
@@ -60,6 +59,8 @@ def forecast_vehicle_usage(spark: SparkSession, location: str,
     if chosen == "linear_regression":
         model = M.fit_forecaster(examples)
         model.write().overwrite().save(f"{root}/model")
+    else:  # a mean has no weights: its name is the model, in place of any earlier one
+        write_snapshot(spark.createDataFrame([(chosen,)], "mean string"), f"{root}/model")
     metrics = spark.createDataFrame(
         [(name, float(err) if err is not None else None, name == chosen)
          for name, err in errors.items()],
@@ -83,6 +84,7 @@ def move_risk_model(spark: SparkSession, location: str, split: dt.date = RISK_SP
     ``split`` on. Stores the model and its holdout metrics (area under the ROC
     curve, log loss, and the log loss of predicting the training rate).
     """
+    checkpoint_root(spark)
     tables = load_tables(spark, location)
     facts = U.order_spot_facts(tables).join(
         tables.ad_package.select(F.col("id").alias("package_id"), "package_type_id"),
@@ -91,7 +93,7 @@ def move_risk_model(spark: SparkSession, location: str, split: dt.date = RISK_SP
              .select(F.col("source_order_spot_id").alias("order_spot_id")).distinct()
              .withColumn("label", F.lit(1.0)))
     spots = (M.risk_features(facts).join(moved, "order_spot_id", "left")
-             .withColumn("label", F.coalesce("label", F.lit(0.0))))
+             .withColumn("label", F.coalesce("label", F.lit(0.0)))).checkpoint()
     training = spots.where(F.col("run_date") < F.lit(split))
     scoring = spots.where(F.col("run_date") >= F.lit(split))
     model = M.fit_risk_model(training)

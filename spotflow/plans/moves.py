@@ -7,8 +7,6 @@ results as plain SQL over the raw tables.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from spotflow import schemas
 from spotflow.operators import move_reports as MR
 from spotflow.operators import moves as mv
 from spotflow.plans.inventory import MOVE_LEDGER_SQL
-from spotflow.session import table_path
+from spotflow.session import source_key, table_path
 from spotflow.sources.sinks import current_version, read_current, write_snapshot, write_version
 from spotflow.sources.tables import load_tables, read_table
 
@@ -25,11 +23,6 @@ def _moves(spark: SparkSession, location: str) -> DataFrame:
     return mv.distinct_moves(read_table(spark, location, "package_vehicle_move"))
 
 
-def source_key(location: str) -> str:
-    """A short stable name for a source folder, so stored state of two sources never mixes."""
-    return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def ledger_by_week(spark: SparkSession, location: str) -> DataFrame:
     """Net pending-move spots per package vehicle and week, with debit and credit counts."""
     tables = load_tables(spark, location)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotflow.operators import records as R
-from spotflow.session import table_path
+from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources import record_files as RF
 from spotflow.sources import record_parsers as RP
 from spotflow.sources.sinks import merge_latest_by_key, write_database, write_snapshot
@@ -49,7 +49,7 @@ def discover_record_files(spark: SparkSession, location: str) -> DataFrame:
 
 def write_file_manifest(spark: SparkSession, location: str) -> DataFrame:
     """Write the found files as a one-column CSV manifest and return it as read back."""
-    path = table_path(spark, "record_manifest")
+    path = table_path(spark, "record_manifest", source_key(location))
     RF.write_manifest(_discovered(spark, location), path)
     return RF.read_manifest(spark, path)
 
@@ -107,21 +107,22 @@ def load_emr_files(spark: SparkSession, location: str) -> DataFrame:
     """
     listing = read_record_files(spark, location)
     found = RF.discover_record_files(listing)
-    manifest_path = table_path(spark, "record_manifest")
+    manifest_path = table_path(spark, "record_manifest", source_key(location))
     RF.write_manifest(found, manifest_path)
     manifest = RF.read_manifest(spark, manifest_path)
-    listed = RF.discover_record_files(listing, with_content=True).join(
-        manifest, F.col("path") == F.col(RF.MANIFEST_COLUMN), "left_semi")
-    raw = RP.parse_files(listed).checkpoint()
+    # The parsed rows, not the files' contents, meet the manifest.
+    checkpoint_root(spark)
+    raw = RP.parse_files(RF.discover_record_files(listing, with_content=True)).join(
+        manifest, F.col("path") == F.col(RF.MANIFEST_COLUMN), "left_semi").checkpoint()
     rows = R.derive_emr_columns(RP.typed_records(raw)).select(*LOAD_COLUMNS)
     write_snapshot(R.record_file_failures(RP.file_outcomes(raw)),
-                   table_path(spark, "record_file_failures"))
+                   table_path(spark, "record_file_failures", source_key(location)))
     url = spark.conf.get(RECORD_DB_URL_KEY, None)
     if url:
         table = spark.conf.get(RECORD_DB_TABLE_KEY, "emr_record")
         write_database(rows, url, table, mode="overwrite")
         return spark.read.jdbc(url, table)
-    return write_snapshot(rows, table_path(spark, "emr_record"))
+    return write_snapshot(rows, table_path(spark, "emr_record", source_key(location)))
 
 
 def upsert_emr_records(spark: SparkSession, location: str) -> DataFrame:
@@ -132,12 +133,10 @@ def upsert_emr_records(spark: SparkSession, location: str) -> DataFrame:
     number, so an older record never replaces a newer one and a rerun with the
     same files changes nothing.
     """
-    records = _records(spark, location)
-    derived = R.derive_emr_columns(records).join(
-        records.select("path", "record_no", "modification_time"), ["path", "record_no"])
-    rows = derived.select("patient_id", "path", "record_no", "modification_time",
-                          *R.DERIVED_COLUMNS).where(F.col("patient_id").isNotNull())
-    merged = merge_latest_by_key(rows, table_path(spark, "emr_patient"),
+    rows = R.derive_emr_columns(_records(spark, location), carried=("modification_time",)).select(
+        "patient_id", "path", "record_no", "modification_time",
+        *R.DERIVED_COLUMNS).where(F.col("patient_id").isNotNull())
+    merged = merge_latest_by_key(rows, table_path(spark, "emr_patient", source_key(location)),
                                  R.latest_record_per_patient)
     return merged.select("patient_id", "path", "record_no", "modification_time",
                          *R.DERIVED_COLUMNS)

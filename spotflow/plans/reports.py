@@ -37,7 +37,7 @@ def usage_by_vehicle(spark: SparkSession, location: str, run_date: dt.date = STA
     """Weekly spots and spot seconds per vehicle, stored as a table per run date and days."""
     usage = U.inventory_usage(load_tables(spark, location), run_date, days, 0)
     return write_snapshot(R.usage_by_vehicle(usage),
-                          snapshot_path(spark, "usage_by_vehicle", run_date, days))
+                          snapshot_path(spark, "usage_by_vehicle", location, run_date, days))
 
 
 def usage_by_booking(spark: SparkSession, location: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
 from spotflow.plans.inventory import STANDARD_DAYS, STANDARD_RUN_DATE, inventory_usage_sql
-from spotflow.plans.moves import source_key
-from spotflow.session import table_path
+from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources.sinks import current_version, read_current, write_version
 from spotflow.sources.tables import load_tables
 
@@ -35,11 +34,19 @@ DAY_BY_DAY_COLUMNS = ("run_date", "order_spot_id", "package_vehicle_id", "vehicl
 
 
 def write_run_partitions(df: DataFrame, path: str, run_dates: list[dt.date]) -> DataFrame:
-    """Replace the ``run_date`` partitions present in ``df`` and return those runs' rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the ``run_date`` partitions of all ``run_dates`` and return those runs' rows.
+
+    Each run also stores one row that only marks it, so a run without rows
+    replaces what an earlier one left.
+    """
+    spark = df.sparkSession
+    marks = spark.createDataFrame([(day,) for day in run_dates], "run_date date")
+    rows = df.withColumn("is_mark", F.lit(False)).unionByName(
+        marks.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(path))
-    stored = df.sparkSession.read.parquet(path)
-    return stored.where(F.col("run_date").isin(*run_dates)).select(*df.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("run_date").isin(*run_dates) & ~F.col("is_mark")).select(*df.columns)
 
 
 def usage_day_by_day(spark: SparkSession, location: str, first_run: dt.date = DAILY_FIRST_RUN,
@@ -87,7 +94,8 @@ def incremental_usage_by_vehicle(spark: SparkSession, location: str,
         return write_version(fresh, path, version + 1)
     old = stored.select(*key, F.col("spots").alias("_old_spots"),
                         F.col("spot_seconds").alias("_old_seconds"))
-    compared = fresh.join(old, key, "full_outer")
+    checkpoint_root(spark)
+    compared = fresh.join(old, key, "full_outer").checkpoint()
     changed = (F.col("spots").isNull() | F.col("_old_spots").isNull()
                | (F.col("spots") != F.col("_old_spots"))
                | (F.col("spot_seconds") != F.col("_old_seconds")))

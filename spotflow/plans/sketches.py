@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spotflow.operators import moves as mv
 from spotflow.plans.reports import standard_usage
+from spotflow.session import checkpoint_root
 from spotflow.sources.tables import load_tables, read_table
 
 #: Relative standard deviation of the distinct-count sketch (5% bound = 5 sigma).
@@ -44,12 +45,13 @@ def heavy_moved_package_vehicles(spark: SparkSession, location: str,
     """Source package vehicles losing more than ``share`` of all moved spots.
 
     One aggregation pass gives exact per-vehicle sums (so the estimate error
-    is zero); the total is a scalar subquery over the same distinct moves.
+    is zero); the total is the sum of those.
     """
+    checkpoint_root(spark)
     moves = mv.distinct_moves(read_table(spark, location, "package_vehicle_move"))
-    total = moves.select(F.sum(F.col("spots").cast("bigint"))).scalar()
     sums = moves.groupBy("source_package_vehicle_id").agg(
-        F.sum(F.col("spots").cast("bigint")).alias("spots_estimate"))
+        F.sum(F.col("spots").cast("bigint")).alias("spots_estimate")).checkpoint()
+    total = sums.select(F.sum("spots_estimate")).scalar()
     return sums.where(F.col("spots_estimate") > F.lit(share) * total)
 
 

@@ -8,6 +8,8 @@ filter on the file name, so it is one parallel pass over the listing.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,15 @@ def _child_path(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
 
+def _file_system(path: str):
+    """The file system of a path or URI, whose names may hold spaces and other signs."""
+    import pyarrow.fs as pafs
+
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(quote(path, safe=":/@%"))
+
+
 def _list_folders(batches):
     """List the direct entries of each folder in the batch (one folder per row)."""
     import pyarrow as pa
@@ -94,8 +105,7 @@ def _list_folders(batches):
     for batch in batches:
         paths, is_dir, times, lengths = [], [], [], []
         for folder in batch.column("folder").to_pylist():
-            fs, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (
-                pafs.LocalFileSystem(), folder)
+            fs, base = _file_system(folder)
             for info in fs.get_file_info(pafs.FileSelector(base, recursive=False)):
                 paths.append(_child_path(folder, info.base_name))
                 is_dir.append(info.type == pafs.FileType.Directory)
@@ -110,19 +120,16 @@ def _list_folders(batches):
 def _read_contents(batches):
     """Add each file's bytes to its listing row."""
     import pyarrow as pa
-    import pyarrow.fs as pafs
 
     for batch in batches:
-        contents = []
-        for path in batch.column("path").to_pylist():
-            fs, base = pafs.FileSystem.from_uri(path) if "://" in path else (
-                pafs.LocalFileSystem(), path)
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            fs, base = _file_system(path)
             with fs.open_input_file(base) as handle:
-                contents.append(handle.read())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("modification_time"), batch.column("length"),
-             pa.array(contents, pa.binary())],
-            names=["path", "modification_time", "length", "content"])
+                content = pa.array([handle.read()], pa.binary())
+            row = batch.slice(i, 1)  # one file at a time, so that a task holds only one
+            yield pa.RecordBatch.from_arrays(
+                [row.column("path"), row.column("modification_time"), row.column("length"),
+                 content], names=["path", "modification_time", "length", "content"])
 
 
 def list_folder_complete(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Files are parsed where they lie: :func:`parse_files` runs one Arrow-batched
 ``mapInArrow`` task per input partition, with no shuffle, and each file is
-handled by a small standard-library helper (``xml.etree``, ``csv``,
-``zipfile``). The helpers only split files into raw text fields; typing
+handled by a small helper over ``xml.etree`` and ``zipfile``. The helpers only split files into raw text fields; typing
 (integers, JSON lists) happens afterwards in Spark expressions.
 
 Besides one row per record, every file yields one *outcome* row
@@ -13,9 +12,9 @@ loaded, so no file is silently skipped.
 
 from __future__ import annotations
 
-import csv
 import io
 import posixpath
+import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
@@ -53,12 +52,20 @@ def _text(element) -> str | None:
     return element.text or ""
 
 
+_XML_DECLARATION = re.compile(rb"""^\s*<\?xml[^>]*?encoding=["']([A-Za-z0-9._-]+)["'][^>]*\?>""")
+
+
+def _xml_root(content: bytes) -> ET.Element:
+    """The root element, in any encoding that the file declares and Python knows."""
+    declared = _XML_DECLARATION.match(content)
+    if declared and declared[1].lower() not in (b"utf-8", b"utf-16"):
+        return ET.fromstring(content[declared.end():].decode(declared[1].decode("ascii")))
+    return ET.fromstring(content)
+
+
 def parse_xml(content: bytes) -> tuple[str, list[dict]]:
     """Records of an XML file: one per ``patient`` element, in document order."""
-    try:
-        root = ET.fromstring(content)
-    except ET.ParseError:
-        return MALFORMED, []
+    root = _xml_root(content)
     records = []
     for number, patient in enumerate(root.iter("patient"), start=1):
         records.append({
@@ -83,6 +90,31 @@ def _fields_record(number: int, fields: list[str | None]) -> dict:
             "labs_json": labs, "claims_json": claims}
 
 
+def _split_fields(line: str) -> list[str]:
+    """The tab-separated fields of a line; a field that starts with a quote ends at its own."""
+    fields, at = [], 0
+    while True:
+        if line.startswith('"', at):
+            parts, at = [], at + 1
+            while True:
+                end = line.find('"', at)
+                end = len(line) if end < 0 else end
+                parts.append(line[at:end])
+                at = end + 1
+                if not line.startswith('"', at):
+                    break
+                parts.append('"')
+                at += 1
+            quoted = "".join(parts)
+        else:
+            quoted = ""
+        end = line.find("\t", min(at, len(line)))
+        if end < 0:
+            return [*fields, quoted + line[at:]]
+        fields.append(quoted + line[at:end])
+        at = end + 1
+
+
 def parse_text(content: bytes) -> tuple[str, list[dict]]:
     """Records of a tab-separated file with a header line; short lines give no record.
 
@@ -98,7 +130,7 @@ def parse_text(content: bytes) -> tuple[str, list[dict]]:
     for number, line in enumerate(lines[1:], start=1):
         if line.endswith("\r"):
             line = line[:-1]
-        fields = next(csv.reader([line], delimiter="\t", quotechar='"', doublequote=True), [])
+        fields = _split_fields(line)
         if len(fields) < len(RECORD_FIELDS):
             continue
         records.append(_fields_record(number, fields))
@@ -152,18 +184,16 @@ def parse_xlsx(content: bytes) -> tuple[str, list[dict]]:
 
     Shared strings, inline strings and numbers are read; a missing cell is NULL.
     """
-    try:
-        book = zipfile.ZipFile(io.BytesIO(content))
-        sheet = ET.fromstring(book.read(_first_sheet_path(book)))
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            strings = ET.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_all_text(si) for si in strings.findall("m:si", _NS)]
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, AttributeError, ValueError):
-        return MALFORMED, []
+    book = zipfile.ZipFile(io.BytesIO(content))
+    sheet = ET.fromstring(book.read(_first_sheet_path(book)))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in book.namelist():
+        strings = ET.fromstring(book.read("xl/sharedStrings.xml"))
+        shared = [_all_text(si) for si in strings.findall("m:si", _NS)]
     rows: dict[int, dict[int, str | None]] = {}
+    row_no = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        row_no = int(row.get("r"))
+        row_no = int(row.get("r") or row_no + 1)  # a row without a number follows the one before
         cells: dict[int, str | None] = {}
         for position, cell in enumerate(row.findall("m:c", _NS)):
             ref = cell.get("r")
@@ -198,10 +228,13 @@ PARSERS = {"xml": parse_xml, "txt": parse_text, "xlsx": parse_xlsx}
 
 
 def parse_file(kind: str, length: int | None, content: bytes | None) -> tuple[str, list[dict]]:
-    """Outcome and records of one file."""
+    """Outcome and records of one file; whatever is wrong inside it makes only it malformed."""
     if not length or not content:
         return EMPTY, []
-    return PARSERS[kind](content)
+    try:
+        return PARSERS[kind](content)
+    except Exception:  # damaged archives and markup fail in many ways, none of which ends the load
+        return MALFORMED, []
 
 
 #: Output rows gathered before a batch is handed back; a batch is closed after

@@ -4,7 +4,7 @@ Without a transactional table format, every store here is a Parquet folder
 written with ``overwrite``. A snapshot is one folder per run (a rerun replaces
 it, never duplicates it); a partitioned store keeps one folder per key so a
 failed run can be redone alone; a keyed merge writes a new version of the
-table and switches a small pointer file to it.
+table and then marks it as finished.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -49,26 +50,25 @@ def write_database(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """The version number a versioned table's pointer names, or None for a new table."""
+    """The highest finished version of a versioned table, or None for a new table."""
     try:
-        row = spark.read.parquet(f"{path}/_current").first()
+        marks = spark.read.schema("version bigint").parquet(f"{path}/_finished")
     except AnalysisException:
         return None
-    return None if row is None else int(row["version"])
+    return marks.agg(F.max("version")).first()[0]
 
 
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
-    """Write ``df`` as ``version`` of a versioned table, then point the table at it.
+    """Write ``df`` as ``version`` of a versioned table, then add a mark that it is finished.
 
-    Readers follow the pointer, which moves only after the new version is
-    complete, so a failed write never exposes half a table and the previous
-    version stays readable.
+    Readers take the highest marked version. Marks are only ever added, so a write
+    that stops at any point leaves the version before it in force.
     """
     spark = df.sparkSession
     target = f"{path}/version={version}"
     df.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(
-        f"{path}/_current")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
+        f"{path}/_finished")
     return spark.read.schema(df.schema).parquet(target)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotflow import schemas
+from spotflow.functions.columns import utc_day
 from spotflow.operators import moves as mv
 from spotflow.sources.sinks import current_version, read_current, write_version
 
@@ -153,7 +154,7 @@ def current_slot_totals(spark: SparkSession, log: str, compacted: str | None = N
 
 def daily_increments(batch: DataFrame) -> DataFrame:
     """Moves, spots and pending moves per UTC day the move was made, over one batch."""
-    return batch.groupBy(F.to_date("moved_at").alias("moved_day")).agg(
+    return batch.groupBy(utc_day("moved_at").alias("moved_day")).agg(
         F.count(F.lit(1)).alias("moves"), F.sum(F.col("spots").cast("bigint")).alias("spots"),
         F.count(F.when(F.col("is_inventory_processed") == F.lit(False), 1)).alias("pending"))
 
