@@ -23,10 +23,16 @@ def _moves(spark: SparkSession, location: str) -> DataFrame:
     return mv.distinct_moves(read_table(spark, location, "package_vehicle_move"))
 
 
+def _pending(spark: SparkSession, location: str) -> DataFrame:
+    """Pending moves, picked before the de-duplication so that only they are shuffled."""
+    table = read_table(spark, location, "package_vehicle_move")
+    return mv.distinct_moves(mv.pending_moves(table))
+
+
 def ledger_by_week(spark: SparkSession, location: str) -> DataFrame:
     """Net pending-move spots per package vehicle and week, with debit and credit counts."""
     tables = load_tables(spark, location)
-    ledger = mv.move_ledger(_moves(spark, location), tables.order_detail_week)
+    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
     return ledger.groupBy("package_vehicle_id", "week_start").agg(
         F.sum("spots").alias("spots"),
         F.count(F.when(F.col("spots") < 0, 1)).alias("debits"),
@@ -35,13 +41,14 @@ def ledger_by_week(spark: SparkSession, location: str) -> DataFrame:
 
 def pending_moves_by_vehicle(spark: SparkSession, location: str) -> DataFrame:
     """Backlog of unprocessed moves per source vehicle."""
-    return MR.pending_moves_by_vehicle(_moves(spark, location),
+    return MR.pending_moves_by_vehicle(_pending(spark, location),
                                        read_table(spark, location, "package_vehicle"))
 
 
 def late_moves(spark: SparkSession, location: str) -> DataFrame:
     """Moves that landed a day or more after they were made."""
-    return MR.late_moves(_moves(spark, location))
+    late = MR.late_moves(read_table(spark, location, "package_vehicle_move"))
+    return late.dropDuplicates(["id"])
 
 
 def latest_move_per_slot(spark: SparkSession, location: str) -> DataFrame:
@@ -57,7 +64,7 @@ def doubled_moves(spark: SparkSession, location: str) -> DataFrame:
 def unbalanced_moves(spark: SparkSession, location: str) -> DataFrame:
     """Pending moves whose ledger entries cannot balance."""
     weeks = read_table(spark, location, "order_detail_week")
-    return MR.unbalanced_moves(mv.ledger_entries(_moves(spark, location), weeks))
+    return MR.unbalanced_moves(mv.ledger_entries(_pending(spark, location), weeks))
 
 
 def move_target_shapes(spark: SparkSession, location: str) -> DataFrame:
