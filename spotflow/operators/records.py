@@ -9,7 +9,7 @@ re-sent in many files, or a very common test, costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotflow.functions.columns import code_point_length, normalized_label, normalized_text, utc_day
@@ -243,6 +243,33 @@ def arrivals_by_day(raw: DataFrame) -> DataFrame:
                  F.count(F.when(~is_file, 1)).alias("records")))
 
 
+def record_states(records: DataFrame) -> DataFrame:
+    """One record per patient and file time: that of the largest path, then record number."""
+    values = ("path", "record_no", "name", "plan", "labs", "claims")
+    return (records.where(F.col("patient_id").isNotNull())
+            .groupBy("patient_id", "modification_time")
+            .agg(F.max(F.struct(*values)).alias("record"))
+            .select("patient_id", "modification_time", "record.*"))
+
+
+def record_versions(states: DataFrame) -> DataFrame:
+    """The versions of each patient's record over time, from :func:`record_states`.
+
+    A version starts where name, plan, labs or claims differ from the record before
+    (a missing list equals an empty one) and holds until the next version starts.
+    """
+    in_time = Window.partitionBy("patient_id").orderBy("modification_time")
+    content = F.struct("name", "plan", *(F.coalesce(c, F.array()).alias(c)
+                                         for c in ("labs", "claims")))
+    starts = (states.withColumn("_content", content)
+              .withColumn("_before", F.lag("_content").over(in_time))
+              .where(F.col("_before").isNull() | ~F.col("_content").eqNullSafe(F.col("_before"))))
+    return starts.select(
+        "patient_id", F.col("modification_time").alias("valid_from"),
+        F.lead("modification_time").over(in_time).alias("valid_to"),
+        "path", "record_no", "name", "plan", "labs", "claims")
+
+
 def latest_record_per_patient(rows: DataFrame) -> DataFrame:
     """One row per patient: the record with the latest file time, then larger path, record number.
 

@@ -142,6 +142,19 @@ def upsert_emr_records(spark: SparkSession, location: str) -> DataFrame:
                          *R.DERIVED_COLUMNS)
 
 
+def patient_record_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each patient's record with the time it held.
+
+    The records of all files seen so far are stored, one per patient and file time, and
+    new files merge into them, so a late file takes its place in time and a rerun
+    with the same files changes nothing.
+    """
+    states = R.record_states(_records(spark, location))
+    stored = merge_latest_by_key(states, table_path(
+        spark, "patient_record_states", source_key(location)), R.record_states)
+    return R.record_versions(stored)
+
+
 def patient_claim_totals(spark: SparkSession, location: str) -> DataFrame:
     """Distinct claims and total claimed cents per patient across all files."""
     return R.patient_claim_totals(_records(spark, location))

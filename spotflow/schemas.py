@@ -45,6 +45,10 @@ RECORD_FILE = _struct(("path", S), ("modification_time", TS), ("length", L),
                       ("content", T.BinaryType()))
 
 #: The nine inventory tables, by their stored names.
+VEHICLE_CAPACITY = _struct(("id", L), ("vehicle_id", L), ("weekday", I), ("start_time", L),
+                           ("end_time", L), ("available_spots", I), ("start_date", D),
+                           ("end_date", D))
+
 INVENTORY_TABLES: dict[str, T.StructType] = {
     "order_header": ORDER_HEADER,
     "order_detail": ORDER_DETAIL,
@@ -57,7 +61,8 @@ INVENTORY_TABLES: dict[str, T.StructType] = {
     "package_vehicle_move": PACKAGE_VEHICLE_MOVE,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**INVENTORY_TABLES, "record_file": RECORD_FILE}
+ALL_TABLES: dict[str, T.StructType] = {**INVENTORY_TABLES, "record_file": RECORD_FILE,
+                                      "vehicle_capacity": VEHICLE_CAPACITY}
 
 #: Columns the inventory schema allows to be NULL; every other column is NOT NULL.
 NULLABLE_COLUMNS: dict[str, frozenset[str]] = {
