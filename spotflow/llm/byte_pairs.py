@@ -26,9 +26,9 @@ from spotflow.llm.common import map_rows
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pieces and token pairs that one task remembers (up to some 150 MB); the memory starts anew
-#: when it is full.
-MEMORY = 600_000
+#: Pieces and token pairs that a Python worker remembers, some 120 MB together; either memory
+#: starts anew when it is full.
+PIECES, PAIRS = 450_000, 300_000
 
 
 class Vocabulary:
@@ -42,7 +42,7 @@ class Vocabulary:
         for token in ranks:
             end = token[-2:]
             self.longest[end] = max(len(token), self.longest.get(end, 1))
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._whole: dict[int, bool] = {}
 
     @classmethod
@@ -71,14 +71,14 @@ class Vocabulary:
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens are what their joined bytes encode to."""
-        known = self._apart.get((left, right))
+        pair = left << 32 | right
+        known = self._apart.get(pair)
         if known is None:
-            if len(self._apart) >= MEMORY:
+            if len(self._apart) >= PAIRS:
                 self._apart.clear()
             joined = self.tokens[left] + self.tokens[right]
-            known = self._apart[left, right] = (joined not in self.ranks
-                                                or not self.is_whole(self.ranks[joined])
-                                                ) and self.merged(joined) == [left, right]
+            is_token = joined in self.ranks and self.is_whole(self.ranks[joined])
+            known = self._apart[pair] = not is_token and self.merged(joined) == [left, right]
         return known
 
 
@@ -128,7 +128,7 @@ class Encoder(dict):
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else Prefixes(self.vocabulary, data).encoding()
-        if len(self) >= MEMORY:
+        if len(self) >= PIECES:
             self.clear()
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
