@@ -26,9 +26,9 @@ from spotflow.llm.common import map_rows
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pieces and token pairs that a Python worker remembers, some 120 MB together; either memory
+#: Pieces and token pairs that a Python worker remembers, some 90 MB together; either memory
 #: starts anew when it is full.
-PIECES, PAIRS = 450_000, 300_000
+PIECES, PAIRS = 350_000, 200_000
 
 
 class Vocabulary:

@@ -20,6 +20,9 @@ HOT_SHARE = 1000
 #: Words of 64 bits in a table of key marks, which is then a megabyte or two wherever it goes.
 MARK_WORDS = 1 << 16
 
+#: Rows in an Arrow batch of whole texts, which Spark and Python both hold.
+BATCH_ROWS = 1000
+
 #: Rows turned into Python values at a time, whatever the size of the Arrow batch.
 SLICE_ROWS = 256
 
@@ -32,9 +35,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def keep(rows: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder, so that later steps reread them."""
     checkpoint_root(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.checkpoint()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to :data:`BATCH_ROWS`, as a row may be a long text."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Inner join of ``rows`` to ``groups`` (one row a key) where a few keys may hold most rows.
 
@@ -105,6 +116,7 @@ def map_rows(rows: DataFrame, schema: StructType, setup: Callable[[], Callable])
     ``setup`` runs once a task and returns the function, which takes the
     row's values in order and returns a tuple that fits ``schema``.
     """
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(partial(_each_row, setup, to_arrow_schema(schema)), schema)
 
 

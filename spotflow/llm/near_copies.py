@@ -38,7 +38,7 @@ HASH_BYTES = 4
 #: Texts and shingles under a node that one task compares at once; larger nodes go in blocks.
 BLOCK_TEXTS, BLOCK_SHINGLES = 2000, 2_000_000
 #: Word hashes that a task remembers.
-MEMORY = 500_000
+MEMORY = 100_000
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * 2 + 1
 _FACTORS = np.random.default_rng(6).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * 2 + 1
