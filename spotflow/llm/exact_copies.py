@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.common import join_groups, keep, key_marks, with_mark
+from spotflow.llm.common import join_groups, keep, key_marks, with_mark, without_ids
 
 #: Characters of a text that the second level hashes.
 START_CHARS = 512
@@ -51,3 +51,18 @@ def copies_with_digests(docs: DataFrame) -> DataFrame:
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)
                           .alias("text_sha256")).distinct()
     return exact_copies(docs).join(digests, "doc_id")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text stays: of identical texts, the one with the largest id.
+
+    A document that the table holds twice stays once. Rows without an id always stay.
+    """
+    copies = exact_copies(docs)
+    doc_id = F.col("doc_id")
+    repeated = (copies.where("kept AND group_size > 1").groupBy("doc_id")
+                .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    left = with_mark(without_ids(docs, copies.where("NOT kept")), key_marks(repeated, doc_id),
+                     doc_id, "_repeated")
+    return (left.where("NOT _repeated").unionByName(
+        left.where("_repeated").dropDuplicates(["doc_id", "text"])).select(*docs.columns))

@@ -9,7 +9,7 @@ import pytest
 
 from spotflow.llm import near_copies, repeated_passages, suffix_arrays
 from spotflow.llm.common import without_ids
-from spotflow.llm.exact_copies import copies_with_digests, exact_copies
+from spotflow.llm.exact_copies import copies_with_digests, exact_copies, without_copies
 
 
 def _texts(docs):
@@ -33,6 +33,16 @@ def test_exact_copies_tells_texts_apart_that_start_alike(documents):
         (1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True)}
 
 
+def test_without_copies_keeps_each_text_once(odd_documents):
+    left = without_copies(odd_documents)
+    largest = {}
+    for row in odd_documents.collect():
+        text = row.text or ""
+        largest[text] = max(row.doc_id, largest.get(text, row.doc_id))
+    assert left.columns == odd_documents.columns
+    assert sorted(r.doc_id for r in left.collect()) == sorted(largest.values())
+
+
 def test_without_ids_keeps_columns_and_other_rows(odd_documents):
     left = without_ids(odd_documents, odd_documents.where("doc_id > 5").select("doc_id"))
     assert left.columns == odd_documents.columns
