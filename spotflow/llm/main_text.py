@@ -1,10 +1,12 @@
 """The main text of web pages, by two passes over their blocks.
 
 First pass: blocks inside menus, page heads and feet, sidebars, adverts, notices,
-forms and comments are boilerplate; other blocks are text or boilerplate by their
-length, their share of stop words and their share of linked characters, or stay
-undecided when they are short. Second pass: an undecided block takes the label
-of the nearest decided block of its section.
+forms and comments are boilerplate, and the other blocks of an article are text. Outside
+articles, blocks with many linked characters are boilerplate and long ones with
+many stop words are text; the rest stay undecided. Second pass: a short undecided
+block takes the label of the nearest decided block of its section, a long one is text
+if the decided block before or after it is. Where most long text has few stop words, the
+page is in a language without listed ones, and its long blocks are all text.
 """
 
 from __future__ import annotations
@@ -50,6 +52,8 @@ LONG = 70
 #: The share of stop words of running text.
 STOP_SHARE = 0.2
 WORDS = re.compile(r"[^\W\d_]+")
+#: Signs of Chinese, Japanese and Korean, each of which says about as much as three letters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -137,6 +141,10 @@ def label_blocks(blocks: list[Block]) -> None:
     """Set ``is_text`` of every block, by the two passes."""
     for block in blocks:
         block.is_text = _decided(block)
+    unclear = [b for b in blocks if b.is_text is None and not b.section and _is_long(b)]
+    if sum(len(b.text) for b in unclear) > sum(len(b.text) for b in blocks if b.is_text):
+        for block in unclear:
+            block.is_text = True
     decided = [(i, b) for i, b in enumerate(blocks) if b.is_text is not None]
     labels = {}
     for step in (1, -1):  # the nearest decided block before and after, in one walk each
@@ -151,15 +159,28 @@ def label_blocks(blocks: list[Block]) -> None:
             elif block.section in near:
                 labels.setdefault(i, []).append((abs(near[block.section] - i), step,
                                                  near[block.section]))
+    only_short = not any(b.section or b.is_text is not None for b in blocks if not b.apart)
+    found = {}
     for i, block in enumerate(blocks):
-        if block.is_text is None and i not in labels:
-            # Nothing in its section is decided: an article's blocks are text, others take
-            # the nearest label of the page.
-            block_label = block.section > 0 or not decided or min(
+        if block.is_text is not None:
+            continue
+        if not block.section and _is_long(block):
+            found[i] = any(blocks[at].is_text for *_, at in labels.get(i, ()))
+        elif i in labels:
+            found[i] = blocks[min(labels[i])[2]].is_text
+        else:
+            # Nothing in its section is decided: an article's blocks are text, and so is all
+            # that a page without one has to say; others take the nearest label of the page.
+            found[i] = block.section > 0 or only_short or min(
                 decided, key=lambda x: abs(x[0] - i))[1].is_text
-            labels[i] = block_label
-    for i, found in labels.items():
-        blocks[i].is_text = found if isinstance(found, bool) else blocks[min(found)[2]].is_text
+    for i, is_text in found.items():
+        blocks[i].is_text = is_text
+
+
+def _is_long(block: Block) -> bool:
+    text = block.text
+    return len(text) >= LONG or (
+        not text.isascii() and len(text) + 2 * len(DENSE.findall(text)) >= LONG)
 
 
 def _decided(block: Block) -> bool | None:
@@ -167,12 +188,12 @@ def _decided(block: Block) -> bool | None:
         return False
     if block.linked > MOST_LINKED * len(block.text) and not block.section:
         return False
-    if len(block.text) < LONG:
+    if not _is_long(block):
         return None
     if block.section:
         return True
     words = WORDS.findall(block.text.lower())
-    return sum(word in STOP_WORDS for word in words) >= STOP_SHARE * max(1, len(words))
+    return sum(word in STOP_WORDS for word in words) >= STOP_SHARE * max(1, len(words)) or None
 
 
 def main_text(html: str | None) -> str:

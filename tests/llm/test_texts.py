@@ -105,6 +105,24 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text.main_text(page) == f"Title\n\n{text}\n\nEnd"
 
 
+@pytest.mark.parametrize("text", [
+    "Утром над рекой стоял густой туман, и рыбаки долго ждали, пока покажется другой берег.",
+    "清晨的河面上笼罩着浓雾，渔民们等了很久，对岸才慢慢露出来。",
+    "Regional output climbed sharply; analysts expect exports, wages, prices to follow suit soon."])
+def test_long_text_without_listed_stop_words_stays(text):
+    links = '<div><a href="/">' + "Somewhere else on this very site " * 4 + "</a></div>"
+    assert main_text.main_text(f"<body>{links}<p>{text}</p><p>{text}</p>{links}") == (
+        f"{text}\n\n{text}")
+    plain = "This is the long text of a page without any article tag, and it is full of words. " * 4
+    page = f"<body>{links}<p>{plain}</p><p>{text}</p>{links}<div>{text}</div>{links}"
+    assert main_text.main_text(page) == f"{plain.strip()}\n\n{text}"
+
+
+def test_short_text_alone_on_a_page_stays():
+    page = "<body><nav>Home</nav><h1>Closed</h1><p>Back on Monday.</p><footer>Us</footer></body>"
+    assert main_text.main_text(page) == "Closed\n\nBack on Monday."
+
+
 def test_archive_round_trip(spark, fresh_output):
     page = "<p>" + "é" * 60 + "\r\n\r\nWARC/1.1\r\nWARC-Type: fake\r\n</p>"
     rows = [(3, "u3", page), (1, "u1", page), (2, "u\r\n2", page), (4, "u4", "small"),
