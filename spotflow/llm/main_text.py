@@ -7,6 +7,10 @@ many stop words are text; the rest stay undecided. Second pass: a short undecide
 block takes the label of the nearest decided block of its section, a long one is text
 if the decided block before or after it is. Where most long text has few stop words, the
 page is in a language without listed ones, and its long blocks are all text.
+
+Names such as "has-sidebar" also mark elements around a whole page, and some pages are one
+form. So an article inside such an element starts afresh, and one that holds most of
+the page's text sets nothing apart.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ el los las una y es en del que por con para su se no al lo como más
 #: Elements whose text never shows.
 UNSEEN = frozenset("script style head template noscript svg iframe object canvas".split())
 #: Elements that hold no article text.
-APART = frozenset("nav aside footer form button select textarea dialog menu".split())
+APART = frozenset("nav aside footer button select textarea dialog menu".split())
 #: Elements that hold the article.
 SECTIONS = frozenset("article main".split())
 #: Elements inside a line of text; every other tag ends a block.
@@ -58,12 +62,18 @@ DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020
 
 @dataclass
 class Block:
-    """Text between two block tags; ``section`` numbers the article around it, 0 for none."""
+    """Text between two block tags.
+
+    ``section`` is the tag of the article around it, empty for none; ``mark`` numbers the
+    innermost marked element or form around the block, ``around`` that around its article.
+    """
 
     text: str
     linked: int
     apart: bool
-    section: int
+    section: str
+    mark: int
+    around: int
     is_text: bool | None = None
 
 
@@ -73,9 +83,10 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # elements that change what text means, and how
+        self.open: list[tuple[str, str, int]] = []  # elements that change what text means, and how
+        self.marks = [(0, False)]  # the marked element around each, and if it is in an article
         self.parts: list[str] = []
-        self.linked, self.in_link, self.sections, self.section = 0, 0, 0, 0
+        self.linked, self.in_link = 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -86,22 +97,26 @@ class _Blocks(HTMLParser):
             self.in_link = 1
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inside = any(kind == "section" for _, kind in self.open)
+        names = {k: v for k, v in attrs if v and k in ("class", "id", "role")}
+        marked = any(map(MARKS.search, names.values()))
+        if marked and tag in SECTIONS:  # later names tell its state, as in "post comments-open"
+            first = (names.get("class") or names.get("id") or names["role"]).split()[:1]
+            marked = any(map(MARKS.search, first))
+        section, mark, _ = self.place()
         if tag == "body":
             self.open = [x for x in self.open if x[0] != "head"]
         elif tag in UNSEEN:
-            self.open.append((tag, "unseen"))
-        elif tag in SECTIONS and not MARKS.search(names):
-            if not inside:
-                self.sections += 1
-                self.section = self.sections
-            self.open.append((tag, "section"))
-        elif tag in APART or tag == "header" and not inside or names and MARKS.search(names):
+            self.open.append((tag, "unseen", 0))
+        elif tag in SECTIONS and not marked:
+            self.open.append((tag, "section", 0))
+        elif tag in APART or tag == "header" and not section:
+            self.open.append((tag, "apart", 0))
+        elif tag == "form" or marked:
             self.end_block()
-            self.open.append((tag, "apart"))
-        elif any(name == tag for name, _ in self.open):
-            self.open.append((tag, ""))  # so that its end closes itself, not the one outside
+            self.open.append((tag, "marked", len(self.marks)))
+            self.marks.append((mark, bool(section)))
+        elif any(name == tag for name, *_ in self.open):
+            self.open.append((tag, "", 0))  # so that its end closes itself, not the one outside
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -111,20 +126,28 @@ class _Blocks(HTMLParser):
             self.end_block()
         if at is not None:
             del self.open[at:]
-            if not any(kind == "section" for _, kind in self.open):
-                self.section = 0
 
     def handle_data(self, data):
-        if not any(kind == "unseen" for _, kind in self.open):
+        if not any(kind == "unseen" for _, kind, _ in self.open):
             self.parts.append(data)
             if self.in_link:
                 self.linked += len(data.strip())
 
+    def place(self) -> tuple[str, int, int]:
+        """``section``, ``mark`` and ``around`` of text that stands here."""
+        section, mark, around = "", 0, 0
+        for tag, kind, number in self.open:
+            if kind == "marked":
+                mark = number
+            elif kind == "section" and (not section or (section, tag) == ("main", "article")):
+                section, around = tag, mark
+        return section, mark, around
+
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            apart = any(kind == "apart" for _, kind in self.open)
-            self.blocks.append(Block(text, self.linked, apart, self.section))
+            apart = any(kind == "apart" for _, kind, _ in self.open)
+            self.blocks.append(Block(text, self.linked, apart, *self.place()))
         self.parts, self.linked = [], 0
 
 
@@ -134,9 +157,49 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    _set_apart(parser.blocks, parser.marks)
     return parser.blocks
 
 
+def _set_apart(blocks: list[Block], marks: list[tuple[int, bool]]) -> None:
+    """Set apart the blocks in marked elements, but not for those around the page's own text.
+
+    Of several articles, those inside the fewest marked elements start afresh, unless there is
+    more text outside all of them; the others are comments or links to further pages. An element with most of the page's text still
+    is apart when the article stands outside it, as long comments do, or when it holds
+    less than a long block beside other text.
+    """
+    if len(marks) == 1:
+        return
+    depth, apart = [0] * len(marks), [0] * len(marks)
+    for mark, (above, _) in enumerate(marks[1:], 1):
+        depth[mark] = depth[above] + 1
+
+    def inside(counted, size):
+        sums = [0] * len(marks)
+        for block in counted:
+            sums[block.mark] += size(block)
+        for mark in range(len(marks) - 1, 0, -1):
+            sums[marks[mark][0]] += sums[mark]
+        return sums
+
+    rest = [b for b in blocks if not b.apart]
+    own = [b for b in rest if b.section and b.mark == b.around]
+    fewest = min((depth[b.around] for b in list(filter(_is_long, own)) or own), default=0)
+    own = [b for b in own if depth[b.around] == fewest]
+    text = inside(rest, _unlinked)
+    short, long = (inside(own, lambda b, n=n: _is_long(b) == n) for n in (False, True))
+    for mark, (above, in_article) in enumerate(marks[1:], 1):
+        outside = long[0] - long[mark] + (0 if in_article else short[0] - short[mark])
+        is_most = 2 * text[mark] > text[0] and (text[mark] >= LONG or text[mark] == text[0])
+        apart[mark] = apart[above] + (outside > 0 or not is_most)
+    beside = sum(_unlinked(b) for b in rest if not b.section and not apart[b.mark])
+    is_main = sum(map(_unlinked, own)) >= beside
+    for block in rest:
+        afresh = is_main and block.section and depth[block.around] == fewest
+        block.apart = apart[block.mark] > (apart[block.around] if afresh else 0)
+
+
 def label_blocks(blocks: list[Block]) -> None:
     """Set ``is_text`` of every block, by the two passes."""
     for block in blocks:
@@ -148,7 +211,7 @@ def label_blocks(blocks: list[Block]) -> None:
     decided = [(i, b) for i, b in enumerate(blocks) if b.is_text is not None]
     labels = {}
     for step in (1, -1):  # the nearest decided block before and after, in one walk each
-        near: dict[int, int] = {}
+        near: dict[str, int] = {}
         order = range(len(blocks)) if step == 1 else range(len(blocks) - 1, -1, -1)
         for i in order:
             block = blocks[i]
@@ -171,12 +234,16 @@ def label_blocks(blocks: list[Block]) -> None:
         else:
             # Nothing in its section is decided: an article's blocks are text, and so is all
             # that a page without one has to say; others take the nearest label of the page.
-            found[i] = block.section > 0 or only_short or min(
+            found[i] = bool(block.section) or only_short or min(
                 decided, key=lambda x: abs(x[0] - i))[1].is_text
     for i, is_text in found.items():
         blocks[i].is_text = is_text
 
 
+def _unlinked(block: Block) -> int:
+    return max(0, len(block.text) - block.linked)
+
+
 def _is_long(block: Block) -> bool:
     text = block.text
     return len(text) >= LONG or (

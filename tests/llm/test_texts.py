@@ -123,6 +123,29 @@ def test_short_text_alone_on_a_page_stays():
     assert main_text.main_text(page) == "Closed\n\nBack on Monday."
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form>", "</form>"), ("<div class='page has-sidebar'>", "</div>"),
+    ("<form><div id=search-page>", "</div></form>")])
+@pytest.mark.parametrize("tag", ["article", "article class='post comments-open'", "main", "div"])
+def test_marked_elements_around_the_page_keep_its_text(start, end, tag):
+    text = "This is the long text of a page that stands in a form, and it is full of words."
+    # The comment is made up for the test.
+    other = ("<div class=sidebar><article>Read this too</article></div><section class=comments>"
+             "<article>It was a joy to read, and I will be back for the next one.</article></section>")
+    page = (f"<body>{start}<nav>Home</nav><{tag}><h1>Title</h1><p>{text}</p><p>{text}</p>"
+            f"</{tag.split()[0]}>{other}{end}</body>")
+    assert main_text.main_text(page) == f"Title\n\n{text}\n\n{text}"
+
+
+def test_long_comments_stay_apart():
+    text = "This is the text of an article that is shorter than what its readers wrote about it."
+    # The comments are made up for the test.
+    comments = "<div class=comments>" + "<p>It was a joy to read, and I will be back.</p>" * 9 + "</div>"
+    for page in (f"<article><p>{text}</p>{comments}</article>",
+                 f"<article><p>{text}</p></article>{comments}"):
+        assert main_text.main_text(page) == text
+
+
 def test_archive_round_trip(spark, fresh_output):
     page = "<p>" + "é" * 60 + "\r\n\r\nWARC/1.1\r\nWARC-Type: fake\r\n</p>"
     rows = [(3, "u3", page), (1, "u1", page), (2, "u\r\n2", page), (4, "u4", "small"),
