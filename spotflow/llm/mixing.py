@@ -8,7 +8,7 @@ the mix holds its total budget, so at any moment each source has had its share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotflow.llm.common import join_groups, keep, running_total
@@ -66,40 +66,64 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     words its source should give, ``taken`` the words the mix takes from the
     document, which is its size times 0 to ``most_repeats``. A null source is a
     source of its own and comes last. The shuffle is a hash of the id, so
-    reruns agree. Repeated rows are one document; an empty table gives no rows.
+    reruns agree. Repeated rows are one document; an empty table gives no rows. Rows
+    without an id are one document if they share source and text, with the words of all.
     """
+    return _mix(docs, weights, budget, most_repeats).drop("digest")
+
+
+def _source_key() -> Column:
     # "0" before a named source and "1" for none keep the order and need no null keys.
-    key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
+    return F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
+
+
+def _digest() -> Column:
+    """Names a document without an id by its source and text; null for the others."""
+    content = F.to_json(F.struct(_source_key(), F.coalesce("text", F.lit(""))))
+    return F.when(F.col("doc_id").isNull(), F.sha2(content, 256))
+
+
+def _mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET,
+         most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """:func:`mix_sources` with the ``digest`` of documents without an id."""
     words_of = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = keep(docs.select("doc_id", key.alias("source_key"), words_of.alias("size"))
-                 .groupBy("doc_id").agg(F.max(F.struct("source_key", "size")).alias("document"))
-                 .select("doc_id", "document.*"))
+    rows_of = F.when(F.col("doc_id").isNull(), F.col("rows")).otherwise(1)
+    sizes = keep(docs.select("doc_id", _digest().alias("digest"), _source_key().alias("source_key"),
+                             words_of.alias("size"))
+                 .groupBy("doc_id", "digest").agg(
+                     F.max(F.struct("source_key", "size")).alias("document"),
+                     F.count(F.lit(1)).alias("rows"))
+                 .select("doc_id", "digest", "document.source_key",
+                         (F.col("document.size") * rows_of).alias("size")))
     sources = keep(source_targets(sizes, weights, budget, most_repeats))
     total, rows = sources.agg(F.sum("source_size"), F.sum("documents")).first()
     words = float(budget) * (total or 0)
 
     sent = join_groups(sizes, sources, ["source_key"], "documents").withColumn(
         "round", F.explode(F.array(*map(F.lit, range(most_repeats)))))
-    shuffled = sent.withColumn("shuffle", F.xxhash64("doc_id", "round")).withColumn(
+    shuffled = sent.withColumn("shuffle", F.xxhash64("doc_id", "digest", "round")).withColumn(
         "slot", F.pmod("shuffle", F.ceil(F.col("documents") / SLOT_ROWS)))
-    queued = running_total(shuffled, ["source_key", "round"], "slot", ["shuffle", "doc_id"],
-                           "size", "sent")
+    queued = running_total(shuffled, ["source_key", "round"], "slot",
+                           ["shuffle", "doc_id", "digest"], "size", "sent")
     finish = (F.col("sent") + F.col("round") * F.col("source_size")) / F.col("target")
     slots = max(1, (rows or 0) * most_repeats // SLOT_ROWS)
     timed = (queued.withColumn("finish", F.when(F.col("target") > 0, finish).otherwise(0.0))
              .withColumn("range", F.floor(F.col("finish") * slots)))
-    ordered = running_total(timed, [], "range", ["finish", "source_key", "round", "doc_id"],
+    ordered = running_total(timed, [], "range", ["finish", "source_key", "round", "doc_id", "digest"],
                             "size", "mixed")
     taken = F.sum(F.when(F.col("mixed") <= words, F.col("size")).otherwise(0))
-    return ordered.groupBy("doc_id").agg(
+    return ordered.groupBy("doc_id", "digest").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), taken.alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`mix_sources` takes, each as often as it takes them."""
-    taken = mix_sources(docs).where("taken > 0").select(
-        "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(taken, "doc_id")
+    taken = _mix(docs).where("taken > 0").select(
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_taken_digest"),
+        (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    return (docs.withColumn("_digest", _digest())
+            .join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
+                  & F.col("_digest").eqNullSafe(F.col("_taken_digest")))
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*docs.columns))

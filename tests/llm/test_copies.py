@@ -43,6 +43,26 @@ def test_without_copies_keeps_each_text_once(odd_documents):
     assert sorted(r.doc_id for r in left.collect()) == sorted(largest.values())
 
 
+def test_rows_without_an_id(documents):
+    docs = documents([(None, "one"), (1, "one"), (None, "two"), (None, "two"), (None, "three"),
+                      (2, "four"), (None, "one"), (3, "four")])
+    got = Counter((r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256)
+                  for r in copies_with_digests(docs).collect())
+    want = [(None, 1, 3, False, "one"), (None, 1, 3, False, "one"), (1, 1, 3, True, "one"),
+            (None, None, 2, True, "two"), (None, None, 2, True, "two"),
+            (None, None, 1, True, "three"), (2, 3, 2, False, "four"), (3, 3, 2, True, "four")]
+    assert got == Counter((*row, hashlib.sha256(text.encode()).hexdigest()) for *row, text in want)
+    left = Counter((r.doc_id, r.text) for r in without_copies(docs).collect())
+    assert left == Counter([(1, "one"), (None, "two"), (None, "three"), (3, "four")])
+
+
+def test_near_copies_of_rows_without_an_id(documents):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (None, " ".join([*words, "x"])), (None, "other words"),
+            (5, " ".join([*words, "y"])), (None, " ".join([*words, "z"]))]
+    assert near_copies.near_copies(documents(rows)).count() == len(rows)
+
+
 def test_without_ids_keeps_columns_and_other_rows(odd_documents):
     left = without_ids(odd_documents, odd_documents.where("doc_id > 5").select("doc_id"))
     assert left.columns == odd_documents.columns

@@ -205,6 +205,17 @@ def test_mix_meets_its_targets(documents):
     assert sorted(mixing.mix_sources(docs).collect()) == sorted(got)
 
 
+def test_documents_without_an_id_are_mixed(documents):
+    docs = documents([(None, "a b c", "a"), (None, "d e", "a"), (None, "d e", "a"), (1, "f", "a"),
+                      (None, "d e", None), (2, "g h i j", None)])
+    got = mixing.mix_sources(docs).collect()
+    assert sorted((r.doc_id or 0, r.size, r.source_size) for r in got) == [
+        (0, 2, 6), (0, 3, 8), (0, 4, 8), (1, 1, 8), (2, 4, 6)]
+    mixed = mixing.mixed_documents(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in got) > 0
+    assert any(r.doc_id is None for r in mixed)
+
+
 def test_empty_tables_and_odd_texts_mix(documents, odd_documents, spark):
     assert mixing.mix_sources(odd_documents).count() == odd_documents.select(
         "doc_id").distinct().count()
