@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotflow.llm import (byte_pairs, exact_copies, language_id, main_text, mixing,
+from spotflow.llm import (byte_pairs, collocations, exact_copies, language_id, main_text, mixing,
                           near_copies, phrase_fingerprints, repeated_passages, toxicity,
-                          web_archive)
+                          web_archive, word_pieces)
 from spotflow.llm.common import read_table
 
 
@@ -70,3 +70,18 @@ def default_ranks() -> str:
 def edited_text_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprints of every document, of an edited text of it, and their likeness."""
     return phrase_fingerprints.edited_fingerprints(read_table(spark, location, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, location, "documents"))
+
+
+def word_token_digests(spark: SparkSession, location: str,
+                       definition_path: str | None = None) -> DataFrame:
+    """Encode and decode every document with a vocabulary of words and word parts.
+
+    ``definition_path`` defaults to the file of that vocabulary in ``$TOKENIZER_DIR``.
+    """
+    path = definition_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_pieces.word_digests(read_table(spark, location, "documents"), path)
