@@ -68,7 +68,7 @@ def slot_move_totals(moves: DataFrame) -> DataFrame:
             .withColumn("net", F.col("moved_to") - F.col("moved_from")))
 
 
-def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
+def ledger_entries(moves: DataFrame, weeks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Signed ledger of pending moves, with the move id and side (debit or credit) of each entry.
 
     Per pending move: a debit on the source slot dated at the source week's
@@ -78,6 +78,7 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     join; entries that need no week go past it.
 
     ``moves`` must hold one row per move id; ``weeks`` is ``order_detail_week``.
+    Both entries of a move also carry its columns ``keep``.
     """
     pending = pending_moves(moves)
     sides = F.explode(F.array(F.lit("debit"), F.lit("credit"))).alias("side")
@@ -98,7 +99,7 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
         F.when(is_debit, F.lit(None).cast("date"))
          .otherwise(F.col("target_week")).alias("_target_week"),
         F.when(is_debit, signed_spots(F.col("spots"), "source"))
-         .otherwise(signed_spots(F.col("spots"), "target")).alias("spots"))
+         .otherwise(signed_spots(F.col("spots"), "target")).alias("spots"), *keep)
     week_starts = weeks.select(F.col("id").alias("_week_id"),
                                F.col("start_date").alias("_week_start"))
     looked_up = entries.where(F.col("_lookup_week_id").isNotNull()).join(
@@ -109,7 +110,7 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame) -> DataFrame:
             .select("move_id", "side",
                     *SLOT,
                     F.coalesce(F.col("_target_week"), F.col("_week_start")).alias("week_start"),
-                    "spots"))
+                    "spots", *keep))
 
 
 def move_ledger(moves: DataFrame, weeks: DataFrame) -> DataFrame:

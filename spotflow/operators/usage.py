@@ -178,11 +178,12 @@ def moved_week_usage(tables: InventoryTables, run_date: dt.date, days: int) -> D
     """
     moves = mv.distinct_moves(tables.package_vehicle_move.where(
         F.col("target_week").isNotNull() & in_horizon(F.col("target_week"), run_date, days)))
-    return _moved_week_rows(tables, moves).distinct()
+    return moved_week_rows(tables, moves).distinct()
 
 
-def _moved_week_rows(tables: InventoryTables, moves: DataFrame) -> DataFrame:
-    """Moved-week usage rows of the given moves (duplicates kept)."""
+def moved_week_rows(tables: InventoryTables, moves: DataFrame, keep: tuple[str, ...] = ()
+                    ) -> DataFrame:
+    """Moved-week usage rows of the given moves (duplicates kept), with their columns ``keep``."""
     spots = tables.order_spot.select(F.col("id").alias("source_order_spot_id"),
                                      F.col("order_detail_week_id").alias("source_order_detail_week_id"))
     # An inner join lets Spark broadcast the few moves; callers drop the copies it may make.
@@ -203,7 +204,7 @@ def _moved_week_rows(tables: InventoryTables, moves: DataFrame) -> DataFrame:
         "vehicle_id", "spot_type_id", "spot_length",
         F.col("target_week").alias("week_start_date"),
         "company_type_id", "scheduler_type_id", "order_status_id", "non_spot", "order_header_id",
-        F.lit(None).cast("bigint").alias("order_detail_week_id"))
+        F.lit(None).cast("bigint").alias("order_detail_week_id"), *keep)
 
 
 def usage_rows(tables: InventoryTables, run_date: dt.date, days: int) -> DataFrame:
@@ -320,7 +321,7 @@ def inventory_usage_runs(tables: InventoryTables, first_run: dt.date, runs: int,
         "run_date", F.explode(covering_runs(F.col("run_date"), first_run, runs, step_days, days)))
     moves = mv.distinct_moves(tables.package_vehicle_move.where(
         F.col("target_week").isNotNull() & in_horizon(F.col("target_week"), first_run, span)))
-    moved = _moved_week_rows(tables, moves).withColumn(
+    moved = moved_week_rows(tables, moves).withColumn(
         "run_date", F.explode(covering_runs(F.col("week_start_date"), first_run, runs,
                                             step_days, days))).distinct()
     ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
+from spotflow.operators.restatements import restatements, usage_as_known
 from spotflow.plans.inventory import STANDARD_DAYS, STANDARD_RUN_DATE, inventory_usage_sql
 from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources.sinks import current_version, read_current, write_version
@@ -74,6 +75,14 @@ def weekly_usage_backfill(spark: SparkSession, location: str,
         "run_date", "vehicle_id", "spots", "spot_seconds", "usage_rows")
 
 
+def usage_restatements(spark: SparkSession, location: str,
+                       first_run: dt.date = BACKFILL_FIRST_RUN,
+                       runs: int = BACKFILL_RUNS) -> DataFrame:
+    """What each weekly run reported per vehicle with the moves landed by then, and the change
+    since: the same week's spots with every move known, less those."""
+    return restatements(usage_as_known(load_tables(spark, location), first_run, runs, 7, 6))
+
+
 def incremental_usage_by_vehicle(spark: SparkSession, location: str,
                                  run_date: dt.date = STANDARD_RUN_DATE,
                                  days: int = STANDARD_DAYS) -> DataFrame:
@@ -135,6 +144,25 @@ def _weekly_usage_backfill_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _usage_restatements_sql() -> str:
+    """Every run done by itself, over the moves landed before it and over all moves."""
+    parts = []
+    for k in range(BACKFILL_RUNS):
+        day = BACKFILL_FIRST_RUN + dt.timedelta(days=7 * k)
+        spots = f"vehicle_id, sum(spot_multiplier) AS n FROM ({inventory_usage_sql(day, 6)})"
+        parts.append(
+            f"SELECT DATE '{day}' AS run_date, vehicle_id, then_known.n AS reported,"
+            " all_known.n AS restated FROM (WITH package_vehicle_move AS (SELECT * FROM"
+            f" main.package_vehicle_move WHERE loaded_at < TIMESTAMP '{day} 00:00:00')"
+            f" SELECT {spots} GROUP BY 1) then_known FULL JOIN"
+            f" (SELECT {spots} GROUP BY 1) all_known USING (vehicle_id)")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""SELECT run_date, vehicle_id, CAST(coalesce(reported, 0) AS BIGINT) AS reported_spots,
+        CAST(coalesce(restated, 0) AS BIGINT) AS restated_spots,
+        CAST(coalesce(restated, 0) - coalesce(reported, 0) AS BIGINT) AS change FROM ({union})"""
+
+
+USAGE_RESTATEMENTS_SQL = _usage_restatements_sql()
 USAGE_DAY_BY_DAY_SQL = _usage_day_by_day_sql()
 WEEKLY_USAGE_BACKFILL_SQL = _weekly_usage_backfill_sql()
 INCREMENTAL_USAGE_BY_VEHICLE_SQL = f"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows, duck_connection
 from spotflow.operators import usage as U
+from spotflow.operators.restatements import first_run_to_know
 from spotflow.plans import runs as RU
 from spotflow.plans.inventory import inventory_usage_sql
 from spotflow.sources.tables import load_tables
@@ -43,6 +45,27 @@ def test_incremental_rerun_and_change(spark, sf001, sf0001, fresh_output):
     assert first == again
 
 
+def test_restatements_equal_runs_over_filtered_moves(spark, odd):
+    got = RU.usage_restatements(spark, odd)
+    assert_same_rows(got, duck_connection(odd), RU.USAGE_RESTATEMENTS_SQL)
+    assert got.where("change != 0").count() > 0
+
+
+def test_restated_spots_are_those_of_the_backfill(spark, sf001, fresh_output):
+    restated = RU.usage_restatements(spark, sf001).select("run_date", "vehicle_id",
+                                                          "restated_spots")
+    stored = RU.weekly_usage_backfill(spark, sf001).select("run_date", "vehicle_id", "spots")
+    assert sorted(map(tuple, restated.collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_moves_count_from_the_first_run_after_they_landed(spark):
+    times = ["2026-01-01 10:00:00", "2026-01-04 23:59:59", "2026-01-05 00:00:00",
+             "2026-01-12 12:00:00"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+        first_run_to_know(F.to_timestamp("t"), dt.date(2026, 1, 5), 7)).collect()
+    assert [row[0].day for row in rows] == [5, 5, 12, 19]
+
+
 def test_one_day_can_be_rerun_alone(spark, sf001, fresh_output):
     week = RU.usage_day_by_day(spark, sf001).count()
     one = RU.usage_day_by_day(spark, sf001, first_run=dt.date(2026, 11, 18), runs=1).count()
