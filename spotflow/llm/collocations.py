@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ BLOCK_WORDS = 1_000_000
 BITS_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 28
 
 BLOCKS = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary())])
+#: Odd factors that spread hashes over 64 bits.
+STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
 COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
 
 
@@ -125,70 +128,102 @@ def tally(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
             np.concatenate([dense[cells], sparse]), place)
 
 
-def ranked(phrases: list[bytes], counts: np.ndarray, marks: np.ndarray | None) -> tuple:
-    """The order of the marked phrases, most frequent first, and each phrase's rank or -1."""
-    if marks is None:
-        marks = np.full(1, -1)
-    bits = np.fromiter(map(zlib.crc32, phrases), np.int64, len(phrases)) % (len(marks) * 64)
-    marked = np.flatnonzero(marks[bits >> 6].astype(np.uint64) >> (bits & 63).astype(np.uint64)
-                            & np.uint64(1))
-    order = marked[np.argsort(-counts[marked], kind="stable")]
-    ranks = np.full(len(phrases), -1, np.int64)
-    ranks[order] = np.arange(len(order))
-    return order, ranks
+def marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the table of marks has each hash; few others than those put in share a mark."""
+    at = hashes >> np.uint64(64 - int(len(marks) * 64).bit_length() + 1)
+    return marks[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) != 0
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) * SPREAD
 
 
 def block_phrases(words: list[bytes], numbers: np.ndarray, marks: list[np.ndarray],
-                  most_words: int) -> Iterator[tuple[bytes, int]]:
-    """Counts of a block's phrases with more words than marks are known for.
+                  most_words: int, named: bool) -> Iterator[tuple]:
+    """Hashes, counts and (if ``named``) texts of a block's phrases, by length from two words on.
 
     Each round pairs neighbouring units: words first, then phrases that overlap in all
-    words but one. Units whose marks are known and missing are passed over.
+    words but one. Where marks are known for a length, the others are passed over.
     """
-    phrases = ends = words
+    hashes = ends = word_hashes(words)
     counts = np.bincount(numbers, minlength=len(words))
     places = np.flatnonzero(numbers)
-    at = numbers[places]
-    for size in range(1, most_words):
-        order, ranks = ranked(phrases, counts, marks[size - 1] if size <= len(marks) else None)
+    at, phrases, tails = numbers[places], words, words
+    for size in range(1, most_words + 1):
+        keep_all = size > len(marks)
+        found = np.arange(len(hashes)) if keep_all else np.flatnonzero(
+            marked(hashes, marks[size - 1]))
+        order = found[np.argsort(-counts[found], kind="stable")]
+        if size > 1:
+            if named:
+                phrases = [phrases[i] + b" " + tails[j]
+                           for i, j in zip(left[order].tolist(), right[order].tolist())]
+                tails = [tails[j] for j in right[order].tolist()]
+            yield hashes[order], counts[order], phrases
+        elif named:
+            phrases = tails = [words[i] for i in order.tolist()]
+        if size == most_words:
+            return
+        ranks = np.full(len(hashes), -1, np.int64)
+        ranks[order] = np.arange(len(order))
         units = np.full(len(numbers) + 1, -1, np.int64)
         units[places] = ranks[at]
-        phrases, ends = [phrases[i] for i in order], [ends[i] for i in order]
         places = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
         left, right, counts, at = tally(units[places], units[places + 1])
-        phrases = [phrases[i] + b" " + ends[j] for i, j in zip(left.tolist(), right.tolist())]
-        ends = [ends[j] for j in right.tolist()]
-        if size >= len(marks):
-            yield from zip(phrases, counts.tolist())
+        hashes, ends = hashes[order], ends[order]
+        hashes, ends = (hashes[left] * STEP + ends[right]) * SPREAD, ends[right]
+
+
+def _hash_phrases(known, most_words: int,
+                  batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases by the first bits of their hash, for lengths without marks."""
+    marks, bits = known.value
+    for _, words, numbers in _blocks(batches):
+        for size, (hashes, counts, _) in enumerate(
+                block_phrases(words, numbers, marks, most_words, named=False), 2):
+            if size > len(marks):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((hashes >> np.uint64(64 - bits)).astype(np.int64)),
+                     pa.array(counts.astype(np.int64))], names=["place", "f"])
+
+
+def _hash_words(bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = word_hashes([word.encode() for word in batch.column(0).to_pylist()])
+        yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - bits))
+                                                   .astype(np.int64))], names=["place"])
 
 
-def _count_phrases(marks, most_words: int,
-                   batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(known, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks, _ = known.value
     return to_batches(((lang, phrase.decode(), n) for lang, words, numbers in _blocks(batches)
-                       for phrase, n in block_phrases(words, numbers, marks.value, most_words)),
-                      COUNTS, 5000)
+                       for _, counts, phrases in block_phrases(words, numbers, marks, MOST_WORDS,
+                                                               named=True)
+                       for phrase, n in zip(phrases, counts.tolist())), COUNTS, 5000)
 
 
-def _marks(phrases: DataFrame) -> np.ndarray:
-    """A table of bits in which each phrase's checksum is marked, as 64-bit words."""
-    bits = LEAST_BITS
-    while bits < min(MOST_BITS, phrases.count() * BITS_EACH):
-        bits *= 2
-    placed = phrases.select((F.crc32(F.col("phrase").cast("binary")) % bits).alias("bit"))
+def _marks(places: DataFrame, bits: int) -> np.ndarray:
+    """A table of bits, as 64-bit words, that marks the first bits of the hashes given."""
+    size = LEAST_BITS
+    while size < min(MOST_BITS, 1 << bits, places.count() * BITS_EACH):
+        size *= 2
+    placed = places.select(F.shiftright("place", bits + 1 - size.bit_length()).alias("bit"))
     rows = (placed.groupBy(F.shiftright("bit", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")).alias("word"))).toArrow()
-    marks = np.zeros(bits // 64, np.int64)
-    marks[rows["at"].to_numpy()] = rows["word"].to_numpy()
+    marks = np.zeros(size // 64, np.uint64)
+    marks[rows["at"].to_numpy()] = rows["word"].to_numpy().astype(np.uint64)
     return marks
 
 
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``lang, n``: all words of a language; and ``lang, phrase, f`` of its frequent phrases.
 
-    Texts are turned into numbers once and stored. Pairs are counted when the frequent words
-    are known, and all longer phrases when the frequent pairs are.
+    Texts are turned into numbers once and stored. Most phrases are rare, so phrases are first
+    counted by a short hash, pairs among frequent words and longer ones among frequent pairs.
+    Only those whose hash is frequent are then counted by their text.
     """
     limit_batches(docs.sparkSession)
+    broadcast = docs.sparkSession.sparkContext.broadcast
     blocks = keep(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
                   .mapInArrow(_encode, "lang string, words binary, numbers binary"))
 
@@ -198,13 +233,19 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                     .where((F.col("f") >= LEAST_COUNT) | F.col("phrase").isNull()))
 
     words = summed(_count_words)
-    levels, marks = [words.where("phrase IS NOT NULL")], []
+    totals = words.where("phrase IS NULL").select("lang", F.col("f").alias("n"))
+    words = words.where("phrase IS NOT NULL")
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    bits = min(max(LEAST_BITS, size * BITS_EACH).bit_length(), 62)
+    marks = [_marks(words.select("phrase").mapInArrow(partial(_hash_words, bits), "place long"),
+                    bits)]
     for most_words in (2, MOST_WORDS):
-        marks.append(_marks(levels[-1]))
-        known = docs.sparkSession.sparkContext.broadcast(marks)
-        levels.append(summed(partial(_count_phrases, known, most_words)))
-    return (words.where("phrase IS NULL").select("lang", F.col("f").alias("n")),
-            reduce(DataFrame.unionByName, levels))
+        hashed = blocks.mapInArrow(partial(_hash_phrases, broadcast((marks, bits)), most_words),
+                                   "place long, f long")
+        frequent = keep(hashed.groupBy("place").agg(F.sum("f").alias("f"))
+                        .where(F.col("f") >= LEAST_COUNT).select("place"))
+        marks = marks + [_marks(frequent, bits)] * (most_words - len(marks))
+    return totals, words.unionByName(summed(partial(_count_phrases, broadcast((marks, bits)))))
 
 
 def collocations(docs: DataFrame) -> DataFrame:
