@@ -65,7 +65,9 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def blocks():
         for lang, (numbers, texts) in held.items():
-            yield lang, b" ".join(numbers.words), np.concatenate(texts).tobytes()
+            planes = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T  # the last are zeros
+            yield (lang, zlib.compress(b" ".join(numbers.words), 1),
+                   zlib.compress(planes.tobytes(), 1))
 
     for lang, text in python_rows(batches):
         if lang not in held:
@@ -85,7 +87,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     for batch in batches:
         for row in range(batch.num_rows):
             lang, words, numbers = (column[row].as_py() for column in batch.columns)
-            yield lang, words.split(b" "), np.frombuffer(numbers, np.int32)
+            planes = np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(4, -1)
+            yield (lang, zlib.decompress(words).split(b" "),
+                   np.ascontiguousarray(planes.T).view(np.int32)[:, 0])
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
