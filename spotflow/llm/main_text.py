@@ -16,7 +16,9 @@ the page's text sets nothing apart.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import Counter
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -56,6 +58,7 @@ LONG = 70
 #: The share of stop words of running text.
 STOP_SHARE = 0.2
 WORDS = re.compile(r"[^\W\d_]+")
+MARKUP = re.compile(r"<[a-zA-Z/!?]")
 #: Signs of Chinese, Japanese and Korean, each of which says about as much as three letters.
 DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
@@ -77,17 +80,36 @@ class Block:
     is_text: bool | None = None
 
 
+@dataclass
+class Element:
+    """An open element that changes what text means, with what holds inside it."""
+
+    tag: str
+    kind: str = ""
+    unseen: bool = False
+    apart: bool = False
+    place: tuple[str, int, int] = ("", 0, 0)  # section, mark and around of its blocks
+
+
 class _Blocks(HTMLParser):
-    """Splits a page into blocks and notes what each stands in."""
+    """Splits a page into blocks and notes what each stands in.
+
+    Each tag takes the same time however deep it stands, and the end of a page inside a tag
+    or comment drops that, as browsers do.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str, int]] = []  # elements that change what text means, and how
+        self.open = [Element("")]
+        self.names: Counter[str] = Counter()  # tags among the open elements
         self.marks = [(0, False)]  # the marked element around each, and if it is in an article
         self.parts: list[str] = []
         self.linked, self.in_link = 0, 0
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # "<![" opens a comment that ends at the next ">"
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_block()
@@ -102,52 +124,54 @@ class _Blocks(HTMLParser):
         if marked and tag in SECTIONS:  # later names tell its state, as in "post comments-open"
             first = (names.get("class") or names.get("id") or names["role"]).split()[:1]
             marked = any(map(MARKS.search, first))
-        section, mark, _ = self.place()
+        section, mark, around = self.open[-1].place
         if tag == "body":
-            self.open = [x for x in self.open if x[0] != "head"]
+            self.shut("head")
         elif tag in UNSEEN:
-            self.open.append((tag, "unseen", 0))
+            self.enter(tag, "unseen", unseen=True)
         elif tag in SECTIONS and not marked:
-            self.open.append((tag, "section", 0))
+            is_inner = section and (section, tag) != ("main", "article")
+            self.enter(tag, "section", place=(section, mark, around) if is_inner
+                       else (tag, mark, mark))
         elif tag in APART or tag == "header" and not section:
-            self.open.append((tag, "apart", 0))
+            self.enter(tag, "apart", apart=True)
         elif tag == "form" or marked:
             self.end_block()
-            self.open.append((tag, "marked", len(self.marks)))
+            self.enter(tag, "marked", place=(section, len(self.marks), around))
             self.marks.append((mark, bool(section)))
-        elif any(name == tag for name, *_ in self.open):
-            self.open.append((tag, "", 0))  # so that its end closes itself, not the one outside
+        elif self.names[tag]:
+            self.enter(tag, "")  # so that its end closes itself, not the one outside
+
+    def enter(self, tag: str, kind: str, **changes) -> None:
+        self.names[tag] += 1
+        self.open.append(replace(self.open[-1], tag=tag, kind=kind, **changes))
+
+    def shut(self, tag: str) -> None:
+        """Close the innermost element of this tag, if there is one, and all inside it."""
+        while self.names[tag]:
+            closed = self.open.pop()
+            self.names[closed.tag] -= 1
+            if closed.tag == tag:
+                break
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = 0
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in INLINE or at is not None and self.open[at][1]:
+        if tag not in INLINE or self.names[tag]:
             self.end_block()
-        if at is not None:
-            del self.open[at:]
+        self.shut(tag)
 
     def handle_data(self, data):
-        if not any(kind == "unseen" for _, kind, _ in self.open):
+        if not self.open[-1].unseen:
             self.parts.append(data)
             if self.in_link:
                 self.linked += len(data.strip())
 
-    def place(self) -> tuple[str, int, int]:
-        """``section``, ``mark`` and ``around`` of text that stands here."""
-        section, mark, around = "", 0, 0
-        for tag, kind, number in self.open:
-            if kind == "marked":
-                mark = number
-            elif kind == "section" and (not section or (section, tag) == ("main", "article")):
-                section, around = tag, mark
-        return section, mark, around
-
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            apart = any(kind == "apart" for _, kind, _ in self.open)
-            self.blocks.append(Block(text, self.linked, apart, *self.place()))
+            around = self.open[-1]
+            self.blocks.append(Block(text, self.linked, around.apart, *around.place))
         self.parts, self.linked = [], 0
 
 
@@ -155,6 +179,9 @@ def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, not yet labelled."""
     parser = _Blocks()
     parser.feed(html)
+    unfinished = MARKUP.search(parser.rawdata)
+    if unfinished:
+        parser.rawdata = parser.rawdata[:unfinished.start()]
     parser.close()
     parser.end_block()
     _set_apart(parser.blocks, parser.marks)
@@ -208,7 +235,7 @@ def label_blocks(blocks: list[Block]) -> None:
     if sum(len(b.text) for b in unclear) > sum(len(b.text) for b in blocks if b.is_text):
         for block in unclear:
             block.is_text = True
-    decided = [(i, b) for i, b in enumerate(blocks) if b.is_text is not None]
+    decided = [i for i, block in enumerate(blocks) if block.is_text is not None]
     labels = {}
     for step in (1, -1):  # the nearest decided block before and after, in one walk each
         near: dict[str, int] = {}
@@ -234,8 +261,9 @@ def label_blocks(blocks: list[Block]) -> None:
         else:
             # Nothing in its section is decided: an article's blocks are text, and so is all
             # that a page without one has to say; others take the nearest label of the page.
-            found[i] = bool(block.section) or only_short or min(
-                decided, key=lambda x: abs(x[0] - i))[1].is_text
+            at = bisect_left(decided, i)
+            found[i] = bool(block.section) or only_short or blocks[min(
+                decided[max(0, at - 1):at + 1], key=lambda x: abs(x - i))].is_text
     for i, is_text in found.items():
         blocks[i].is_text = is_text
 
