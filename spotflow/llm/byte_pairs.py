@@ -14,9 +14,11 @@ import base64
 import hashlib
 import struct
 from functools import lru_cache, partial
+from itertools import accumulate, chain
 
 import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -117,12 +119,30 @@ class Prefixes:
         return out[::-1]
 
 
+@lru_cache(maxsize=1)
+def newer_signs() -> regex.Pattern:
+    """Letters and numbers that came into Unicode after the library whose tokens these are.
+
+    It splits them off like other signs, so splitting must not take them for letters.
+    """
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    kinds = r"[\p{L}\p{N}]"
+    library = tiktoken.Encoding("bytes", pat_str=kinds, special_tokens={},
+                                mergeable_ranks={bytes([byte]): byte for byte in range(256)})
+    known = set(bytes(library.encode_ordinary(every)).decode())
+    newer = [sign for sign in regex.findall(kinds, every) if sign not in known]
+    if not newer:
+        return regex.compile(r"(?!)")
+    return regex.compile(f"(?=[{newer[0]}-\U0010ffff])[{''.join(newer)}]")
+
+
 class Encoder(dict):
     """Ids of a piece of text as little-endian 32-bit integers, remembered by piece."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.vocabulary, self.pieces = vocabulary, regex.compile(pattern).findall
+        self.newer = newer_signs()
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -133,9 +153,16 @@ class Encoder(dict):
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, as the library would cut it."""
+        if text.isascii() or not self.newer.search(text):
+            return self.pieces(text)
+        ends = list(accumulate(map(len, self.pieces(self.newer.sub("\ue000", text)))))
+        return [text[start:end] for start, end in zip([0, *ends], ends)]
+
     def encode(self, text: str) -> bytes:
         """Each piece encoded by itself, without special tokens."""
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

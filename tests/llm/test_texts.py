@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 
 import pytest
 import tiktoken
@@ -220,3 +221,22 @@ def test_empty_tables_and_odd_texts_mix(documents, odd_documents, spark):
     assert mixing.mix_sources(odd_documents).count() == odd_documents.select(
         "doc_id").distinct().count()
     assert os.path.exists(default_ranks())
+
+
+@pytest.mark.parametrize("odd", ["<a ", '<a "', "<article><div>", "<div class=sidebar>",
+                                 "<head><body>", "<!--", "<![", "<![x>", "</b ", "<p>x"])
+def test_odd_markup_takes_no_longer_than_text(odd):
+    page = "<p>Made up.</p>" + odd * (300_000 // len(odd))
+    start = time.process_time()
+    assert main_text.main_text(page).startswith("Made up.")
+    assert time.process_time() - start < 8  # a second or less; minutes if it grew with the square
+
+
+def test_letters_are_those_of_the_library(library):
+    signs = [*map(chr, range(0x20, 0xD800, 7)), *map(chr, range(0xE000, 0x40000, 7)), "\u0558"]
+    encoder = byte_pairs.Encoder(byte_pairs.Vocabulary(library._mergeable_ranks))
+    for start in range(0, len(signs), 50):
+        text = "".join(f"{sign}'s a{sign}1" for sign in signs[start:start + 50])
+        ids = library.encode_ordinary(text)
+        assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+    assert encoder.split("\u0558's") == ["\u0558'", "s"]
