@@ -16,7 +16,8 @@ from spotflow.operators import records as R
 from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources import record_files as RF
 from spotflow.sources import record_parsers as RP
-from spotflow.sources.sinks import merge_latest_by_key, write_database, write_snapshot
+from spotflow.sources.keyed_store import merge_new_files
+from spotflow.sources.sinks import write_database, write_snapshot
 from spotflow.sources.tables import read_record_files
 
 #: Session setting with a JDBC URL for the record table; when unset the
@@ -128,30 +129,34 @@ def load_emr_files(spark: SparkSession, location: str) -> DataFrame:
 def upsert_emr_records(spark: SparkSession, location: str) -> DataFrame:
     """Merge the newest record per patient into the stored patient table.
 
-    The stored table and the new rows compete per patient: the latest file
-    modification time wins, then the larger path, then the larger record
-    number, so an older record never replaces a newer one and a rerun with the
-    same files changes nothing.
+    Only files that no earlier run has loaded are parsed, and only the buckets of their
+    patients are rewritten. Stored and new rows compete per patient: the latest file
+    modification time wins, then the larger path, then the larger record number, so an
+    older record never replaces a newer one.
     """
-    rows = R.derive_emr_columns(_records(spark, location), carried=("modification_time",)).select(
-        "patient_id", "path", "record_no", "modification_time",
-        *R.DERIVED_COLUMNS).where(F.col("patient_id").isNotNull())
-    merged = merge_latest_by_key(rows, table_path(spark, "emr_patient", source_key(location)),
-                                 R.latest_record_per_patient)
-    return merged.select("patient_id", "path", "record_no", "modification_time",
+    def read(files: DataFrame) -> DataFrame:
+        records = RP.typed_records(RP.parse_files(files))
+        return R.derive_emr_columns(records, carried=("modification_time",)).select(
+            "patient_id", "path", "record_no", "modification_time", *R.DERIVED_COLUMNS)
+
+    stored = merge_new_files(_discovered(spark, location, with_content=True),
+                             table_path(spark, "emr_patient", source_key(location)),
+                             "patient_id", read, R.latest_record_per_patient)
+    return stored.select("patient_id", "path", "record_no", "modification_time",
                          *R.DERIVED_COLUMNS)
 
 
 def patient_record_history(spark: SparkSession, location: str) -> DataFrame:
     """Every version of each patient's record with the time it held.
 
-    The records of all files seen so far are stored, one per patient and file time, and
-    new files merge into them, so a late file takes its place in time and a rerun
-    with the same files changes nothing.
+    The records of all files seen so far are stored, one per patient and file time. Only
+    new files are parsed and merged into them, so a late file takes its place in time and
+    a rerun with the same files reads none of them again.
     """
-    states = R.record_states(_records(spark, location))
-    stored = merge_latest_by_key(states, table_path(
-        spark, "patient_record_states", source_key(location)), R.record_states)
+    stored = merge_new_files(_discovered(spark, location, with_content=True),
+                             table_path(spark, "patient_record_states", source_key(location)),
+                             "patient_id", lambda files: RP.typed_records(RP.parse_files(files)),
+                             R.record_states)
     return R.record_versions(stored)
 
 

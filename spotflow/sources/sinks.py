@@ -1,16 +1,14 @@
-"""Writing job results: full snapshots, partition-at-a-time stores and keyed merges.
+"""Writing job results: full snapshots, partition-at-a-time stores and versioned tables.
 
 Without a transactional table format, every store here is a Parquet folder
 written with ``overwrite``. A snapshot is one folder per run (a rerun replaces
 it, never duplicates it); a partitioned store keeps one folder per key so a
-failed run can be redone alone; a keyed merge writes a new version of the
-table and then marks it as finished.
+failed run can be redone alone; a versioned table is written anew and then
+marked as finished. Merges by key are in :mod:`spotflow.sources.keyed_store`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,17 +76,3 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     if version is None:
         return None
     return spark.read.schema(schema).parquet(f"{path}/version={version}")
-
-
-def merge_latest_by_key(rows: DataFrame, path: str,
-                        pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``rows`` into the versioned table at ``path``, keeping ``pick``'s winner per key.
-
-    The stored rows and the new rows compete on equal terms, so merging the
-    same rows twice leaves the table as it was.
-    """
-    spark = rows.sparkSession
-    current = read_current(spark, path, pick(rows).schema)
-    version = current_version(spark, path) or 0
-    candidates = rows if current is None else current.unionByName(rows.select(*current.columns))
-    return write_version(pick(candidates), path, version + 1)
