@@ -38,7 +38,8 @@ BLOCK_WORDS = 1_000_000
 #: phrases than the table can tell apart, tasks hand on more rare ones; the result is the same.
 BITS_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 28
 
-BLOCKS = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary())])
+BLOCKS = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("words", pa.binary()),
+                    ("numbers", pa.binary())])
 #: Odd factors that spread hashes over 64 bits.
 STEP, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -65,8 +66,9 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def blocks():
         for lang, (numbers, texts) in held.items():
-            planes = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T  # the last are zeros
-            yield (lang, zlib.compress(b" ".join(numbers.words), 1),
+            found = np.concatenate(texts)
+            planes = found.view(np.uint8).reshape(-1, 4).T  # the last are mostly zeros
+            yield (lang, int(np.count_nonzero(found)), zlib.compress(b" ".join(numbers.words), 1),
                    zlib.compress(planes.tobytes(), 1))
 
     for lang, text in python_rows(batches):
@@ -86,24 +88,12 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     for batch in batches:
         for row in range(batch.num_rows):
-            lang, words, numbers = (column[row].as_py() for column in batch.columns)
+            lang, _, words, numbers = (column[row].as_py() for column in batch.columns)
             planes = np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(4, -1)
             yield (lang, zlib.decompress(words).split(b" "),
                    np.ascontiguousarray(planes.T).view(np.int32)[:, 0])
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words, and beside a null phrase the number of all words of the language."""
-    def counts():
-        for lang, words, numbers in _blocks(batches):
-            found = np.bincount(numbers, minlength=len(words))[1:]
-            yield lang, None, int(found.sum())
-            for word, n in zip(words[1:], found.tolist()):
-                yield lang, word.decode(), n
-
-    return to_batches(counts(), COUNTS, 5000)
-
-
 def tally(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """Count pairs of ranks: ``left, right, n`` of each different pair, and each pair's place there.
     """
@@ -144,28 +134,27 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 def block_phrases(words: list[bytes], numbers: np.ndarray, marks: list[np.ndarray],
                   most_words: int, named: bool) -> Iterator[tuple]:
-    """Hashes, counts and (if ``named``) texts of a block's phrases, by length from two words on.
+    """Hashes, counts and (if ``named``) texts of a block's phrases, by their length.
 
     Each round pairs neighbouring units: words first, then phrases that overlap in all
     words but one. Where marks are known for a length, the others are passed over.
     """
     hashes = ends = word_hashes(words)
     counts = np.bincount(numbers, minlength=len(words))
+    counts[0] = 0  # signs
     places = np.flatnonzero(numbers)
     at, phrases, tails = numbers[places], words, words
     for size in range(1, most_words + 1):
         keep_all = size > len(marks)
-        found = np.arange(len(hashes)) if keep_all else np.flatnonzero(
-            marked(hashes, marks[size - 1]))
+        found = np.flatnonzero(counts if keep_all else counts * marked(hashes, marks[size - 1]))
         order = found[np.argsort(-counts[found], kind="stable")]
-        if size > 1:
-            if named:
-                phrases = [phrases[i] + b" " + tails[j]
-                           for i, j in zip(left[order].tolist(), right[order].tolist())]
-                tails = [tails[j] for j in right[order].tolist()]
-            yield hashes[order], counts[order], phrases
-        elif named:
+        if named and size == 1:
             phrases = tails = [words[i] for i in order.tolist()]
+        elif named:
+            phrases = [phrases[i] + b" " + tails[j]
+                       for i, j in zip(left[order].tolist(), right[order].tolist())]
+            tails = [tails[j] for j in right[order].tolist()]
+        yield hashes[order], counts[order], phrases
         if size == most_words:
             return
         ranks = np.full(len(hashes), -1, np.int64)
@@ -178,31 +167,21 @@ def block_phrases(words: list[bytes], numbers: np.ndarray, marks: list[np.ndarra
         hashes, ends = (hashes[left] * STEP + ends[right]) * SPREAD, ends[right]
 
 
-def _hash_phrases(known, most_words: int,
+def _hash_phrases(known, bits: int,
                   batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases by the first bits of their hash, for lengths without marks."""
-    marks, bits = known.value
+    """Counts of phrases by the first bits of their hash, for the first length without marks."""
+    marks = known.value
     for _, words, numbers in _blocks(batches):
-        for size, (hashes, counts, _) in enumerate(
-                block_phrases(words, numbers, marks, most_words, named=False), 2):
-            if size > len(marks):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((hashes >> np.uint64(64 - bits)).astype(np.int64)),
-                     pa.array(counts.astype(np.int64))], names=["place", "f"])
-
-
-def _hash_words(bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = word_hashes([word.encode() for word in batch.column(0).to_pylist()])
-        yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - bits))
-                                                   .astype(np.int64))], names=["place"])
+        *_, (hashes, counts, _) = block_phrases(words, numbers, marks, len(marks) + 1, named=False)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array((hashes >> np.uint64(64 - bits)).astype(np.int64)),
+             pa.array(counts.astype(np.int64))], names=["place", "f"])
 
 
 def _count_phrases(known, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marks, _ = known.value
     return to_batches(((lang, phrase.decode(), n) for lang, words, numbers in _blocks(batches)
-                       for _, counts, phrases in block_phrases(words, numbers, marks, MOST_WORDS,
-                                                               named=True)
+                       for _, counts, phrases in block_phrases(words, numbers, known.value,
+                                                               MOST_WORDS, named=True)
                        for phrase, n in zip(phrases, counts.tolist())), COUNTS, 5000)
 
 
@@ -222,34 +201,27 @@ def _marks(places: DataFrame, bits: int) -> np.ndarray:
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``lang, n``: all words of a language; and ``lang, phrase, f`` of its frequent phrases.
 
-    Texts are turned into numbers once and stored. Most phrases are rare, so phrases are first
-    counted by a short hash, pairs among frequent words and longer ones among frequent pairs.
-    Only those whose hash is frequent are then counted by their text.
+    Texts are turned into numbers once and stored. Most phrases are rare, so the phrases of
+    each length are first counted by a short hash, among those that the frequent ones of one
+    word less make up. Only phrases whose hash is frequent are then counted by their text.
     """
     limit_batches(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast
     blocks = keep(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-                  .mapInArrow(_encode, "lang string, words binary, numbers binary"))
-
-    def summed(function) -> DataFrame:
-        counts = blocks.mapInArrow(function, "lang string, phrase string, f long")
-        return keep(counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-                    .where((F.col("f") >= LEAST_COUNT) | F.col("phrase").isNull()))
-
-    words = summed(_count_words)
-    totals = words.where("phrase IS NULL").select("lang", F.col("f").alias("n"))
-    words = words.where("phrase IS NOT NULL")
+                  .mapInArrow(_encode, "lang string, n long, words binary, numbers binary"))
+    totals = keep(blocks.groupBy("lang").agg(F.sum("n").alias("n")))
     size = totals.agg(F.sum("n")).first()[0] or 0
     bits = min(max(LEAST_BITS, size * BITS_EACH).bit_length(), 62)
-    marks = [_marks(words.select("phrase").mapInArrow(partial(_hash_words, bits), "place long"),
-                    bits)]
-    for most_words in (2, MOST_WORDS):
-        hashed = blocks.mapInArrow(partial(_hash_phrases, broadcast((marks, bits)), most_words),
+    marks: list[np.ndarray] = []
+    for _ in range(MOST_WORDS):
+        hashed = blocks.mapInArrow(partial(_hash_phrases, broadcast(marks), bits),
                                    "place long, f long")
-        frequent = keep(hashed.groupBy("place").agg(F.sum("f").alias("f"))
-                        .where(F.col("f") >= LEAST_COUNT).select("place"))
-        marks = marks + [_marks(frequent, bits)] * (most_words - len(marks))
-    return totals, words.unionByName(summed(partial(_count_phrases, broadcast((marks, bits)))))
+        marks = [*marks, _marks(keep(hashed.groupBy("place").agg(F.sum("f").alias("f"))
+                                     .where(F.col("f") >= LEAST_COUNT).select("place")), bits)]
+    phrases = blocks.mapInArrow(partial(_count_phrases, broadcast(marks)),
+                                "lang string, phrase string, f long")
+    return totals, keep(phrases.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+                        .where(F.col("f") >= LEAST_COUNT))
 
 
 def collocations(docs: DataFrame) -> DataFrame:
