@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from functools import lru_cache, partial
 from itertools import accumulate, chain
@@ -120,7 +121,7 @@ class Prefixes:
 
 
 @lru_cache(maxsize=1)
-def newer_signs() -> regex.Pattern:
+def newer_signs() -> frozenset[str]:
     """Letters and numbers that came into Unicode after the library whose tokens these are.
 
     It splits them off like other signs, so splitting must not take them for letters.
@@ -130,10 +131,7 @@ def newer_signs() -> regex.Pattern:
     library = tiktoken.Encoding("bytes", pat_str=kinds, special_tokens={},
                                 mergeable_ranks={bytes([byte]): byte for byte in range(256)})
     known = set(bytes(library.encode_ordinary(every)).decode())
-    newer = [sign for sign in regex.findall(kinds, every) if sign not in known]
-    if not newer:
-        return regex.compile(r"(?!)")
-    return regex.compile(f"(?=[{newer[0]}-\U0010ffff])[{''.join(newer)}]")
+    return frozenset(regex.findall(kinds, every)) - known
 
 
 class Encoder(dict):
@@ -143,6 +141,9 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary, self.pieces = vocabulary, regex.compile(pattern).findall
         self.newer = newer_signs()
+        #: Finds text that may hold one; most texts in Latin letters end here.
+        first = min(self.newer, default="\U0010ffff")
+        self.may_be_newer = re.compile(f"[{first}-\U0010ffff]").search
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -155,9 +156,10 @@ class Encoder(dict):
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, as the library would cut it."""
-        if text.isascii() or not self.newer.search(text):
+        if text.isascii() or not self.may_be_newer(text) or self.newer.isdisjoint(text):
             return self.pieces(text)
-        ends = list(accumulate(map(len, self.pieces(self.newer.sub("\ue000", text)))))
+        others = dict.fromkeys(map(ord, self.newer.intersection(text)), "\ue000")
+        ends = list(accumulate(map(len, self.pieces(text.translate(others)))))
         return [text[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode(self, text: str) -> bytes:
