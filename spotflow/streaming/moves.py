@@ -42,7 +42,8 @@ def read_move_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream; with ``available_now`` it ends once it has read all that is there."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -65,7 +66,7 @@ def start_move_ledger(moves: DataFrame, weeks: DataFrame, sink: str, checkpoint:
                                 weeks).drop("side")
     writer = (entries.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def increment_log_writer(log: str, increments: Callable[[DataFrame], DataFrame]
@@ -83,7 +84,7 @@ def start_increment_log(moves: DataFrame, log: str, checkpoint: str,
     writer = (moves.dropDuplicates(["id"]).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(increment_log_writer(log, increments)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def slot_increments(batch: DataFrame) -> DataFrame:
@@ -183,4 +184,4 @@ def start_hourly_counts(moves: DataFrame, sink: str, checkpoint: str,
                        F.col("hour.end").alias("hour_end"), "moves", "spots"))
     writer = (counted.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)

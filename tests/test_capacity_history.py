@@ -9,7 +9,9 @@ from spotflow.plans import records as P
 
 @pytest.mark.parametrize("query,sql", [
     (C.sell_through_by_vehicle_week, C.SELL_THROUGH_BY_VEHICLE_WEEK_SQL),
-    (C.package_avails_by_week, C.PACKAGE_AVAILS_BY_WEEK_SQL)], ids=["sell_through", "avails"])
+    (C.package_avails_by_week, C.PACKAGE_AVAILS_BY_WEEK_SQL),
+    (C.capacity_calendar_faults, C.CAPACITY_CALENDAR_FAULTS_SQL)],
+    ids=["sell_through", "avails", "faults"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_capacity_matches_reference_sql(spark, request, folder, query, sql):
     location = request.getfixturevalue(folder)
