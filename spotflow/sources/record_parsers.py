@@ -17,7 +17,8 @@ import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,20 +56,40 @@ def _text(element) -> str | None:
 _XML_DECLARATION = re.compile(rb"""^\s*<\?xml[^>]*?encoding=["']([A-Za-z0-9._-]+)["'][^>]*\?>""")
 
 
-def _xml_root(content: bytes) -> ET.Element:
-    """The root element, in any encoding that the file declares and Python knows."""
+def _xml_stream(content: bytes) -> io.BytesIO:
+    """The file as a stream for the parser, from any encoding that it declares and Python knows."""
     declared = _XML_DECLARATION.match(content)
     if declared and declared[1].lower() not in (b"utf-8", b"utf-16"):
-        return ET.fromstring(content[declared.end():].decode(declared[1].decode("ascii")))
-    return ET.fromstring(content)
+        content = content[declared.end():].decode(declared[1].decode("ascii")).encode("utf-8")
+    return io.BytesIO(content)
 
 
-def parse_xml(content: bytes) -> tuple[str, list[dict]]:
-    """Records of an XML file: one per ``patient`` element, in document order."""
-    root = _xml_root(content)
-    records = []
-    for number, patient in enumerate(root.iter("patient"), start=1):
-        records.append({
+def _closed_elements(stream, tag: str) -> Iterator[tuple[int, ET.Element]]:
+    """Each ``tag`` element once it closes, with its number in document order.
+
+    Elements leave the tree as they close, so it never holds more than one of them.
+    """
+    above: list[ET.Element] = []
+    numbers: list[int] = []
+    found = 0
+    for event, element in ET.iterparse(stream, ("start", "end")):
+        if event == "start":
+            above.append(element)
+            if element.tag == tag:
+                found += 1
+                numbers.append(found)
+            continue
+        above.pop()
+        if element.tag == tag:
+            yield numbers.pop(), element
+        if above and not numbers:
+            above[-1].remove(element)
+
+
+def parse_xml(content: bytes) -> Iterator[dict]:
+    """Records of an XML file: one per ``patient`` element, numbered in document order."""
+    for number, patient in _closed_elements(_xml_stream(content), "patient"):
+        yield {
             "record_no": number,
             "patient_id": _text(patient.find("patient_id")),
             "site": patient.get("site"),
@@ -78,8 +99,7 @@ def parse_xml(content: bytes) -> tuple[str, list[dict]]:
                          for lab in patient.findall("labs")],
             "claims_xml": [{"claim_id": _text(c.find("claim_id")), "cents": _text(c.find("cents"))}
                            for c in patient.findall("claims")],
-        })
-    return (LOADED if records else NO_RECORDS), records
+        }
 
 
 def _fields_record(number: int, fields: list[str | None]) -> dict:
@@ -115,26 +135,23 @@ def _split_fields(line: str) -> list[str]:
         at = end + 1
 
 
-def parse_text(content: bytes) -> tuple[str, list[dict]]:
-    """Records of a tab-separated file with a header line; short lines give no record.
+def line_record(number: int, line: bytes) -> dict | None:
+    """The record of line ``number`` of a tab-separated file; None for a short line.
 
-    A leading byte-order mark is dropped, CR before LF is not data, and a field
-    that starts with a double quote runs to its closing quote (tabs allowed,
-    doubled quotes meaning one).
+    CR before LF is not data, and a field that starts with a double quote runs to its
+    closing quote (tabs allowed, doubled quotes meaning one).
     """
-    text = content.decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
-        text = text[1:]
-    lines = text.split("\n")
-    records = []
-    for number, line in enumerate(lines[1:], start=1):
-        if line.endswith("\r"):
-            line = line[:-1]
-        fields = _split_fields(line)
-        if len(fields) < len(RECORD_FIELDS):
-            continue
-        records.append(_fields_record(number, fields))
-    return (LOADED if records else NO_RECORDS), records
+    text = line.decode("utf-8", errors="replace").removesuffix("\n").removesuffix("\r")
+    fields = _split_fields(text)
+    return _fields_record(number, fields) if len(fields) >= len(RECORD_FIELDS) else None
+
+
+def parse_text(content: bytes) -> Iterator[dict]:
+    """Records of a tab-separated file, line by line; the first line is the header."""
+    for number, line in enumerate(io.BytesIO(content)):
+        record = line_record(number, line) if number else None
+        if record:
+            yield record
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -179,68 +196,83 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise KeyError(rel_id)
 
 
-def parse_xlsx(content: bytes) -> tuple[str, list[dict]]:
-    """Records of the first sheet of a workbook; row 1 is the header.
+def _row_cells(row: ET.Element, shared: list[str]) -> dict[int, str | None]:
+    """The values of a sheet row by column; shared strings, inline strings and numbers are read."""
+    cells: dict[int, str | None] = {}
+    for position, cell in enumerate(row.findall("m:c", _NS)):
+        ref = cell.get("r")
+        col = _column_index(ref) if ref else position
+        kind = cell.get("t")
+        value = cell.find("m:v", _NS)
+        if kind == "inlineStr":
+            inline = cell.find("m:is", _NS)
+            cells[col] = _all_text(inline) if inline is not None else None
+        elif kind == "s":
+            cells[col] = shared[int(value.text)] if value is not None else None
+        elif value is not None and value.text is not None:
+            cells[col] = value.text if kind in ("str", "b", "e") else _numeric_text(value.text)
+        else:
+            cells[col] = None
+    return cells
+
+
+def parse_xlsx(content: bytes) -> Iterator[dict]:
+    """Records of the first sheet of a workbook, row by row; row 1 is the header.
 
-    Shared strings, inline strings and numbers are read; a missing cell is NULL.
+    A missing cell is NULL. Only the workbook's shared strings are held as a whole. A sheet
+    whose row numbers don't rise is damaged.
     """
     book = zipfile.ZipFile(io.BytesIO(content))
-    sheet = ET.fromstring(book.read(_first_sheet_path(book)))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in book.namelist():
-        strings = ET.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_all_text(si) for si in strings.findall("m:si", _NS)]
-    rows: dict[int, dict[int, str | None]] = {}
+        with book.open("xl/sharedStrings.xml") as strings:
+            shared = [_all_text(item) for _, item in _closed_elements(strings, f"{{{_NS['m']}}}si")]
+    positions = {name: i for i, name in enumerate(RECORD_FIELDS)}
     row_no = 0
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        row_no = int(row.get("r") or row_no + 1)  # a row without a number follows the one before
-        cells: dict[int, str | None] = {}
-        for position, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            col = _column_index(ref) if ref else position
-            kind = cell.get("t")
-            value = cell.find("m:v", _NS)
-            if kind == "inlineStr":
-                inline = cell.find("m:is", _NS)
-                cells[col] = _all_text(inline) if inline is not None else None
-            elif kind == "s":
-                cells[col] = shared[int(value.text)] if value is not None else None
-            elif value is not None and value.text is not None:
-                cells[col] = value.text if kind in ("str", "b", "e") else _numeric_text(value.text)
-            else:
-                cells[col] = None
-        rows[row_no] = cells
-    header = rows.get(1, {})
-    positions = {name: col for col, name in header.items() if name in RECORD_FIELDS}
-    if len(positions) < len(RECORD_FIELDS):
-        positions = {name: i for i, name in enumerate(RECORD_FIELDS)}
-    records = []
-    for row_no in sorted(r for r in rows if r > 1):
-        cells = rows[row_no]
-        values = {name: cells.get(col) for name, col in positions.items()}
-        records.append({"record_no": row_no - 1, "patient_id": values["patient_id"],
-                        "name": values["name"], "plan": values["plan"],
-                        "labs_json": values["labs"], "claims_json": values["claims"]})
-    return (LOADED if records else NO_RECORDS), records
+    with book.open(_first_sheet_path(book)) as sheet:
+        for _, row in _closed_elements(sheet, f"{{{_NS['m']}}}row"):
+            before = row_no
+            row_no = int(row.get("r") or before + 1)  # a row without a number follows the last
+            if row_no <= before:
+                raise ValueError(f"row {row_no} follows row {before}")
+            cells = _row_cells(row, shared)
+            if row_no == 1:
+                named = {name: col for col, name in cells.items() if name in RECORD_FIELDS}
+                positions = named if len(named) == len(RECORD_FIELDS) else positions
+                continue
+            values = {name: cells.get(col) for name, col in positions.items()}
+            yield {"record_no": row_no - 1, "patient_id": values["patient_id"],
+                   "name": values["name"], "plan": values["plan"],
+                   "labs_json": values["labs"], "claims_json": values["claims"]}
 
 
 PARSERS = {"xml": parse_xml, "txt": parse_text, "xlsx": parse_xlsx}
 
 
-def parse_file(kind: str, length: int | None, content: bytes | None) -> tuple[str, list[dict]]:
-    """Outcome and records of one file; whatever is wrong inside it makes only it malformed."""
+#: Output rows that a task gathers before it hands them back.
+OUTPUT_BATCH_ROWS = 8192
+
+
+def parse_file(kind: str, length: int | None, content: bytes | None
+               ) -> tuple[str, Iterable[dict]]:
+    """Outcome and records of one file; whatever is wrong inside it makes only it malformed.
+
+    A damaged file gives no record at all, so a file of more records than one output batch is
+    read to its end first and then once more for its records. Memory stays flat either way.
+    """
     if not length or not content:
         return EMPTY, []
     try:
-        return PARSERS[kind](content)
+        records = PARSERS[kind](content)
+        first = list(islice(records, OUTPUT_BATCH_ROWS))
+        is_long = sum(1 for _ in records) > 0
     except Exception:  # damaged archives and markup fail in many ways, none of which ends the load
         return MALFORMED, []
+    if is_long:
+        return LOADED, PARSERS[kind](content)
+    return (LOADED if first else NO_RECORDS), first
 
 
-#: Output rows gathered before a batch is handed back; a batch is closed after
-#: the file that reaches this count, so memory holds about one file's records.
-OUTPUT_BATCH_ROWS = 8192
-
 _CARRIED = ("path", "kind", "modification_time", "length")
 
 
@@ -262,14 +294,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         columns: dict[str, list] = {f.name: [] for f in out_fields}
         for i, kind in enumerate(kinds):
             outcome, records = parse_file(kind, lengths[i], contents[i].as_py())
-            for rec in [None, *records]:
+            for rec in chain([{}], records):
                 take.append(i)
                 columns["outcome"].append(outcome)
                 for name, _ in _RECORD_ARROW:
-                    columns[name].append(None if rec is None else rec.get(name))
-            if len(take) >= OUTPUT_BATCH_ROWS:
-                yield emit(batch, take, columns)
-                take, columns = [], {f.name: [] for f in out_fields}
+                    columns[name].append(rec.get(name))
+                if len(take) >= OUTPUT_BATCH_ROWS:
+                    yield emit(batch, take, columns)
+                    take, columns = [], {f.name: [] for f in out_fields}
         if take:
             yield emit(batch, take, columns)
 
