@@ -5,7 +5,7 @@ strings inside it, so equal strings always meet. Neighbouring strings with one n
 travel as one run of text. Runs that are copies of each other are settled by their
 digests; only runs that share a name but differ are searched, by the suffix array and
 common prefixes of their shard. A name that very many different runs share would
-make a shard too large; its strings travel as hashes, dealt out by their value.
+make a shard too large; its strings travel as pairs of 64-bit hashes, dealt out by their value.
 """
 
 from __future__ import annotations
@@ -49,24 +49,29 @@ KEPT = StructType([StructField("doc_id", LongType()), StructField("n_bytes", Lon
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
-
-
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo two to the 64th."""
-    if len(_powers[0]) < n:
-        size = max(n, 2 * len(_powers[0]), 1 << 16)
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
-
-
-def rolling_hashes(data: bytes, length: int) -> np.ndarray:
-    """A hash of every string of ``length`` bytes in ``data``."""
-    values = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    up, down = _powers_to(len(values))
+#: A second hash has a base of its own and hashes other values in place of the bytes.
+_SECOND_BASE = 0xC2B2AE3D27D4EB4F
+_FIRST_VALUES = np.arange(1, 257, dtype=np.uint64)
+_SECOND_VALUES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64)
+_powers: dict[int, np.ndarray] = {}
+
+
+def _powers_to(n: int, base: int) -> np.ndarray:
+    """Powers of ``base`` modulo two to the 64th."""
+    held = _powers.get(base)
+    if held is None or len(held) < n:
+        steps = np.full(max(n, 2 * (0 if held is None else len(held)), 1 << 16), base,
+                        dtype=np.uint64)
+        steps[0] = 1
+        held = _powers[base] = np.multiply.accumulate(steps)
+    return held[:n]
+
+
+def rolling_hashes(data: bytes, length: int, second: bool = False) -> np.ndarray:
+    """A hash of every string of ``length`` bytes in ``data``; ``second`` gives another one."""
+    base = _SECOND_BASE if second else _BASE
+    values = (_SECOND_VALUES if second else _FIRST_VALUES)[np.frombuffer(data, np.uint8)]
+    up, down = _powers_to(len(values), base), _powers_to(len(values), pow(base, -1, 1 << 64))
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * up)])
     found = (sums[length:] - sums[:-length]) * down[:len(values) - length + 1]
     found = (found ^ (found >> np.uint64(32))) * _MIX
@@ -210,11 +215,12 @@ def _pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
             if parts == 1:
                 yield name, -1, doc_id, start, piece
                 continue
-            hashes = rolling_hashes(piece, LENGTH)
+            hashes, others = (rolling_hashes(piece, LENGTH, second) for second in (False, True))
             part = (hashes >> np.uint64(20)) % np.uint64(parts)
             for one in np.unique(part):
                 places = np.flatnonzero(part == one)
-                packed = np.concatenate([hashes[places], places.astype(np.uint64)])
+                packed = np.concatenate([hashes[places], others[places],
+                                         places.astype(np.uint64)])
                 yield name, int(one), doc_id, start, packed.tobytes()
 
 
@@ -247,11 +253,16 @@ def _repeated_strings(pieces: list[tuple]) -> Iterator[tuple]:
 
 
 def _repeated_hashes(pieces: list[tuple]) -> Iterator[tuple]:
-    packed = [np.frombuffer(data, np.uint64).reshape(2, -1) for *_, data in pieces]
-    _, numbers, counts = np.unique(np.concatenate([hashes for hashes, _ in packed]),
-                                   return_inverse=True, return_counts=True)
-    repeated = np.split(counts[numbers] > 1, np.cumsum([hashes.size for hashes, _ in packed])[:-1])
-    for (doc_id, start, _), (_, places), again in zip(pieces, packed, repeated, strict=True):
+    """Spans of the strings whose two hashes both occur twice in a part."""
+    packed = [np.frombuffer(data, np.uint64).reshape(3, -1) for *_, data in pieces]
+    hashes = np.concatenate([pair[:2] for pair in packed], axis=1)
+    order = np.lexsort(hashes)
+    same = (hashes[:, order[1:]] == hashes[:, order[:-1]]).all(axis=0)
+    twice = np.zeros(len(order), dtype=bool)
+    twice[order[1:]] |= same
+    twice[order[:-1]] |= same
+    repeated = np.split(twice, np.cumsum([pair.shape[1] for pair in packed])[:-1])
+    for (doc_id, start, _), (*_, places), again in zip(pieces, packed, repeated, strict=True):
         if again.any():
             yield doc_id, _spans(start + places[again].astype(np.int64))
 
