@@ -20,6 +20,8 @@ from spotflow.session import table_path
 #: Smaller payloads are always stored as responses: a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
 END = "\r\n"
+#: The profile of revisit records whose payload equals that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def write_archive(pages: DataFrame, folder: str, crawled_at: str = "1970-01-01T00:00:00Z") -> None:
@@ -49,8 +51,9 @@ def write_archive(pages: DataFrame, folder: str, crawled_at: str = "1970-01-01T0
         _field("WARC-Date", F.lit(crawled_at)),
         _field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-        F.when(F.col("is_revisit"), _field("WARC-Refers-To", _record_id("first_page")))
-        .otherwise(""),
+        F.when(F.col("is_revisit"), F.concat(
+            _field("WARC-Refers-To", _record_id("first_page")),
+            _field("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         _field("Content-Length", F.col("length").cast("string")),
         F.lit(END))
     typed.select(header.alias("header"), "digest").write.parquet(f"{folder}/headers")
@@ -64,20 +67,40 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     ``payload``, and ``record``, the record's exact bytes. A payload that
     does not match its digest stops the read.
     """
-    stored = spark.read.parquet(f"{folder}/payloads")
+    headers = spark.read.parquet(f"{folder}/headers")
+    end = F.encode(F.lit(END * 2), "UTF-8")
+    return headers.join(_payloads(spark, folder), "digest").select(
+        *_header_columns(), "payload_digest", "payload_bytes", "payload",
+        F.concat(F.encode("header", "UTF-8"), "payload", end).alias("record"))
+
+
+def read_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_records` without the payloads and records themselves.
+
+    Every payload is read and checked once where it lies; only its digest and length go to
+    the headers, and those of popular payloads without a shuffle.
+    """
+    headers = spark.read.parquet(f"{folder}/headers")
+    records = headers.groupBy("digest").agg(F.count(F.lit(1)).alias("records"))
+    facts = keep(_payloads(spark, folder).drop("payload").join(records, "digest"))
+    return join_groups(headers, facts, ["digest"], "records").select(
+        *_header_columns(), "payload_digest", "payload_bytes")
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     found = F.sha2("payload", 256)
     checked = F.when(found == F.col("digest"), found).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "digest")))
-    payloads = stored.select("digest", "payload", checked.alias("payload_digest"),
-                             F.octet_length("payload").cast("long").alias("payload_bytes"))
+    return spark.read.parquet(f"{folder}/payloads").select(
+        "digest", "payload", checked.alias("payload_digest"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"))
+
+
+def _header_columns() -> list[Column]:
     refers_to = _value("WARC-Refers-To", r"<urn:page:(-?\d+)>")
-    end = F.encode(F.lit(END * 2), "UTF-8")
-    return spark.read.parquet(f"{folder}/headers").join(payloads, "digest").select(
-        _value("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
-        _value("WARC-Target-URI").alias("url"), _value("WARC-Type").alias("record_type"),
-        F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"),
-        "payload_digest", "payload_bytes", "payload",
-        F.concat(F.encode("header", "UTF-8"), "payload", end).alias("record"))
+    return [_value("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
+            _value("WARC-Target-URI").alias("url"), _value("WARC-Type").alias("record_type"),
+            F.when(refers_to != "", refers_to.cast("long")).alias("refers_to")]
 
 
 def archive_folder(spark: SparkSession) -> str:
@@ -89,7 +112,7 @@ def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Write ``pages`` to a new archive and report each record as read back from it."""
     folder = archive_folder(spark)
     write_archive(pages, folder)
-    return read_records(spark, folder).select("page_id", "payload_bytes", "payload_digest",
+    return read_facts(spark, folder).select("page_id", "payload_bytes", "payload_digest",
                                               "record_type", "refers_to", "url")
 
 

@@ -166,6 +166,9 @@ def test_archive_round_trip(spark, fresh_output):
         revisits = page_id in (2, 3)
         assert (row.record_type, row.refers_to) == (("revisit", 1) if revisits
                                                     else ("response", None))
+        assert (b"\r\nWARC-Profile: " in bytes(row.record).split(b"\r\n\r\n")[0]) == revisits
+    facts = web_archive.read_facts(spark, folder)
+    assert sorted(facts.collect()) == sorted(row[:6] for row in got.values())
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
 
