@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,6 +82,24 @@ def with_mark(rows: DataFrame, marks: DataFrame, key: Column, name: str) -> Data
             .drop("_word", "_place", "_marks"))
 
 
+def any_columns(*used: str) -> Callable[[Callable], Callable]:
+    """For functions that return rows of their first argument: it may have columns of any name.
+
+    While the function works, columns other than those ``used`` have plain numbered names, so
+    none clashes with a column that it adds.
+    """
+    def decorate(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(function)
+        def renamed(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            plain = {name: f"column{i}" for i, name in enumerate(docs.columns) if name not in used}
+            found = function(docs.toDF(*(plain.get(name, name) for name in docs.columns)),
+                             *args, **kwargs)
+            return found.toDF(*docs.columns)
+        return renamed
+    return decorate
+
+
+@any_columns("doc_id")
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``; most rows stay where they are."""
     doc_id = F.col("doc_id")

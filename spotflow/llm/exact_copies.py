@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotflow.llm.common import join_groups, keep, key_marks, with_mark, without_ids
+from spotflow.llm.common import (any_columns, join_groups, keep, key_marks, with_mark,
+                                 without_ids)
 
 #: Characters of a text that the second level hashes.
 START_CHARS = 512
@@ -62,6 +63,7 @@ def copies_with_digests(docs: DataFrame) -> DataFrame:
     return _copies(docs, every_digest=True)
 
 
+@any_columns("doc_id", "text")
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text stays: of identical texts, the one with the largest id.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotflow.llm.common import join_groups, keep, running_total
+from spotflow.llm.common import any_columns, join_groups, keep, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating.
@@ -99,7 +99,10 @@ def _mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BU
     total, rows = sources.agg(F.sum("source_size"), F.sum("documents")).first()
     words = float(budget) * (total or 0)
 
-    sent = join_groups(sizes, sources, ["source_key"], "documents").withColumn(
+    known = join_groups(sizes, sources, ["source_key"], "documents")
+    # Documents without a word take no place in the queue, where they would all come at once.
+    silent = known.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+    sent = known.where("size > 0").withColumn(
         "round", F.explode(F.array(*map(F.lit, range(most_repeats)))))
     shuffled = sent.withColumn("shuffle", F.xxhash64("doc_id", "digest", "round")).withColumn(
         "slot", F.pmod("shuffle", F.ceil(F.col("documents") / SLOT_ROWS)))
@@ -112,11 +115,13 @@ def _mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BU
     ordered = running_total(timed, [], "range", ["finish", "source_key", "round", "doc_id", "digest"],
                             "size", "mixed")
     taken = F.sum(F.when(F.col("mixed") <= words, F.col("size")).otherwise(0))
-    return ordered.groupBy("doc_id", "digest").agg(
+    mixed = ordered.groupBy("doc_id", "digest").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), taken.alias("taken"))
+    return mixed.unionByName(silent.select(*mixed.columns))
 
 
+@any_columns("doc_id", "text", "source")
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`mix_sources` takes, each as often as it takes them."""
     taken = _mix(docs).where("taken > 0").select(

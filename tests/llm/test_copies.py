@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spotflow.llm import near_copies, repeated_passages, suffix_arrays
-from spotflow.llm.common import without_ids
+from spotflow.llm.common import read_table, without_ids
 from spotflow.llm.exact_copies import copies_with_digests, exact_copies, without_copies
+from spotflow.llm.mixing import mixed_documents
 
 
 def _texts(docs):
@@ -133,11 +135,14 @@ def test_near_copies_of_odd_texts(odd_documents):
 def _without_repeats(texts, length=400):
     """``texts``: a list, since repeated rows are copies of each other."""
     data = [text.encode() for text in texts]
-    seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
+
+    def digest(string):
+        return hashlib.blake2b(string, digest_size=16).digest()
+    seen = Counter(digest(d[i:i + length]) for d in data for i in range(len(d) - length + 1))
     for d in data:
         gone = np.zeros(len(d) + 1, dtype=int)
         for i in range(len(d) - length + 1):
-            if seen[d[i:i + length]] > 1:
+            if seen[digest(d[i:i + length])] > 1:
                 gone[i:i + length] = 1
         yield (len(d), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()),
                hashlib.sha256(bytes(b for b, g in zip(d, gone) if not g)).hexdigest())
@@ -158,6 +163,38 @@ def test_repeated_passages(documents, odd_documents, shard_bytes):
     assert set(map(tuple, got)) == set(want)
 
 
+@pytest.mark.parametrize("shard_bytes", [2_000_000, 5_000])
+def test_repeated_passages_of_all_documents(spark, sf001, shard_bytes):
+    docs = read_table(spark, sf001, "documents")
+    kept = docs.select("doc_id", "text").collect()
+    want = {(row.doc_id, *result) for row, result in
+            zip(kept, _without_repeats([row.text or "" for row in kept]))}
+    got = set(map(tuple, repeated_passages.without_repeats(docs, shard_bytes).collect()))
+    assert got == want
+    assert sum(row[2] > 0 for row in want) > 100
+
+
+def test_second_hash_tells_other_strings_apart():
+    data = bytes(random.Random(2).choices(range(256), k=3000))
+    first, second = (repeated_passages.rolling_hashes(data + data, 400, s) for s in (False, True))
+    for hashes in first, second:
+        assert (hashes[:2601] == hashes[3000:]).all() and len(np.unique(hashes)) == 3000
+    assert not set(first.tolist()) & set(second.tolist())
+
+
+def test_tables_may_have_columns_of_any_name(documents):
+    docs = documents([(1, "one two"), (2, "one two"), (3, "three"), (4, "four")])
+    names = ["_id", "_word", "_marks", "_place", "_times", "_time", "_digest", "_repeated", "_marked",
+             "_taken_digest", "a.b"]
+    odd = docs.withColumns({f"`{name}`" if "." in name else name: F.col("doc_id") for name in names})
+    for step in (without_copies, mixed_documents,
+                 lambda rows: without_ids(rows, docs.where("doc_id = 4"))):
+        found = step(odd)
+        assert found.columns == odd.columns
+        rows = found.collect()
+        assert rows and all(set(row[7:]) == {row.doc_id} for row in rows)
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(150):
