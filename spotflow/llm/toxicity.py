@@ -48,7 +48,6 @@ MOST_TOXIC, MOST_CLEAN = 4000, 8000
 #: ones, and if it is in too many toxic texts for chance: of all terms that are spread at
 #: random, about so many would pass.
 LEAST_RATIO, BY_CHANCE = 30, 0.05
-MOST_TERMS = 600
 #: How far a given label is trusted next to the voters.
 LABEL_TRUST = 0.95
 ROUNDS = 20
@@ -87,7 +86,10 @@ def _chance(log_odds):
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """Terms of ``sample`` (``text, toxic``) that set toxic texts apart, the best first."""
+    """Terms of ``sample`` (``text, toxic``) that set toxic texts apart, the best first.
+
+    All terms that pass are returned; the bounded sample bounds their number.
+    """
     counted = sample.select("text", "toxic").mapInArrow(
         _term_counts, "term string, toxic long, clean long")
     sizes = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
@@ -98,7 +100,7 @@ def telling_terms(sample: DataFrame) -> list[str]:
     share = (toxic + 1) / (toxic + clean + 2)
     least = np.log(max(1, every.count()) / BY_CHANCE) / -np.log(share)
     found = (every.where((F.col("toxic") >= float(least)) & (ratio >= LEAST_RATIO))
-             .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term").limit(MOST_TERMS))
+             .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term"))
     return [row.term for row in found.collect()]
 
 
