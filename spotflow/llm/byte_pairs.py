@@ -15,7 +15,7 @@ import hashlib
 import re
 import struct
 from functools import lru_cache, partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import regex
@@ -29,8 +29,8 @@ from spotflow.llm.common import map_rows
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pieces and token pairs that a Python worker remembers, some 120 MB together; either memory
-#: starts anew when it is full.
+#: Pieces and token pairs that a Python worker remembers, some 120 MB together. When they are
+#: full, the later half of the pieces goes, or all pairs.
 PIECES, PAIRS = 450_000, 300_000
 
 
@@ -40,13 +40,16 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        #: The length of the longest token that ends in two given bytes.
-        self.longest: dict[bytes, int] = {}
-        for token in ranks:
-            end = token[-2:]
-            self.longest[end] = max(len(token), self.longest.get(end, 1))
+        #: The lengths of tokens that end in three given bytes, longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for token in sorted(filter(lambda token: len(token) > 2, ranks), key=len, reverse=True):
+            known = self.lengths.setdefault(token[-3:], [])
+            if not known or known[-1] != len(token):
+                known.append(len(token))
+        for known in self.lengths.values():
+            known += [2, 1]
         self._apart: dict[int, bool] = {}
-        self._whole: dict[int, bool] = {}
+        self._halves: dict[int, list[int]] = {}
 
     @classmethod
     def parse(cls, lines: bytes) -> Vocabulary:
@@ -54,10 +57,10 @@ class Vocabulary:
         pairs = (line.split() for line in lines.splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merge the lowest-ranked neighbours until none are left; for short strings."""
+    def merged(self, data: bytes, least: int = 1) -> list[int]:
+        """Merge the lowest-ranked neighbours until none or ``least`` are left; for short strings."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.ranks.get(a + b, 1 << 32), i)
                            for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 32:
@@ -65,11 +68,14 @@ class Vocabulary:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
 
-    def is_whole(self, token: int) -> bool:
-        """Whether merging a token's own bytes gives the token."""
-        known = self._whole.get(token)
+    def halves(self, token: int) -> list[int]:
+        """The two tokens that merge into a token last; itself if it is one byte.
+
+        More than two if merging its bytes does not give the token.
+        """
+        known = self._halves.get(token)
         if known is None:
-            known = self._whole[token] = self.merged(self.tokens[token]) == [token]
+            known = self._halves[token] = self.merged(self.tokens[token], 2)
         return known
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -79,11 +85,33 @@ class Vocabulary:
         if known is None:
             if len(self._apart) >= PAIRS:
                 self._apart.clear()
-            joined = self.tokens[left] + self.tokens[right]
-            is_token = joined in self.ranks and self.is_whole(self.ranks[joined])
-            known = self._apart[pair] = not is_token and self.merged(joined) == [left, right]
+            known = self._apart[pair] = self._never_met(left, right)
         return known
 
+    def _never_met(self, left: int, right: int) -> bool:
+        """Undo merges beside the border of two tokens, the latest first.
+
+        Two tokens that were neighbours there have merged if that came before the merges that
+        they went into instead. Of equal ranks, the merge further left comes first.
+        """
+        ends, ranks, tokens = (left, right), self.ranks, self.tokens
+        left_into = right_into = 1 << 32
+        while True:
+            joined = ranks.get(tokens[left] + tokens[right])
+            if joined is not None and joined < left_into and joined <= right_into:
+                return False
+            left_byte, right_byte = len(tokens[left]) == 1, len(tokens[right]) == 1
+            if left_byte and right_byte:
+                return True
+            if right_byte or not left_byte and left > right:
+                left_into, left = left, self.halves(left)[-1]
+                in_order = left < left_into or len(tokens[left]) == 1
+            else:
+                right_into, right = right, self.halves(right)[0]
+                in_order = right < right_into or len(tokens[right]) == 1
+            if not in_order:  # ranks do not tell which merge came first
+                return self.merged(tokens[ends[0]] + tokens[ends[1]]) == list(ends)
+
 
 class Prefixes:
     """The last token of every prefix of a growing byte string."""
@@ -95,12 +123,15 @@ class Prefixes:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier prefixes keep their tokens."""
         words, last = self.vocabulary, self.last
-        ranks, longest = words.ranks, words.longest
+        ranks, lengths = words.ranks, words.lengths
         self.data = data = self.data + more
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - longest.get(data[max(0, end - 2):end], 1)), end):
+            for length in lengths.get(data[max(0, end - 3):end], (2, 1)):
+                start = end - length
+                if start < 0:
+                    continue
                 token = ranks.get(data[start:end])
-                if token is not None and words.is_whole(token) and (
+                if token is not None and len(words.halves(token)) <= 2 and (
                         start == 0 or words.stay_apart(last[start], token)):
                     last.append(token)
                     break
@@ -149,8 +180,9 @@ class Encoder(dict):
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else Prefixes(self.vocabulary, data).encoding()
-        if len(self) >= PIECES:
-            self.clear()
+        if len(self) >= PIECES:  # frequent pieces came early
+            for later in list(islice(self, PIECES // 2, None)):
+                del self[later]
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
