@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotflow.operators import deidentify
 from spotflow.operators import records as R
 from spotflow.session import checkpoint_root, source_key, table_path
 from spotflow.sources import record_files as RF
@@ -207,6 +208,18 @@ def patient_test_sets(spark: SparkSession, location: str) -> DataFrame:
     return R.patient_test_sets(_records(spark, location))
 
 
+def deidentified_patients(spark: SparkSession, location: str) -> DataFrame:
+    """One row per patient for research, without names or ids and with rare combinations blurred.
+
+    The secret behind the patient keys is stored under the output root on first use.
+    """
+    checkpoint_root(spark)
+    return deidentify.deidentified_patients(
+        _records(spark, location).select("patient_id", "modification_time", "path", "record_no",
+                                         "plan", "labs", "claims").checkpoint(),
+        deidentify.stored_secret(spark, table_path(spark, "patient_key_secret")))
+
+
 def record_arrivals_by_day(spark: SparkSession, location: str) -> DataFrame:
     """Files, bytes, loaded and failed files, and records per site and arrival day."""
     return R.arrivals_by_day(_raw(spark, location))
