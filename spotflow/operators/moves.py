@@ -50,19 +50,16 @@ def slot_move_totals(moves: DataFrame) -> DataFrame:
 
     ``moves`` must already hold one row per move id. Each move contributes a
     source row and, when its target slot is complete, a target row; a single
-    grouping then sums both sides, so the caller needs one join, not two.
+    grouping then sums both sides, so the caller needs one join, not two. Both come
+    from one pass over ``moves``, which a stream would otherwise de-duplicate twice.
     Partial aggregation runs before the shuffle, so a hot slot costs one row
     per task on the wire.
     """
-    source = complete_slot_moves(moves, "source").select(
-        *[F.col(s).alias(t) for s, t in zip(SOURCE_SLOT, SLOT)],
-        F.col("spots").cast("bigint").alias("moved_from"),
-        F.lit(0).cast("bigint").alias("moved_to"))
-    target = complete_slot_moves(moves, "target").select(
-        *[F.col(s).alias(t) for s, t in zip(TARGET_SLOT, SLOT)],
-        F.lit(0).cast("bigint").alias("moved_from"),
-        F.col("spots").cast("bigint").alias("moved_to"))
-    return (source.unionByName(target)
+    spots, none = F.col("spots").cast("bigint"), F.lit(0).cast("bigint")
+    sides = [F.struct(*[F.col(c).alias(name) for c, name in zip(slot, SLOT)],
+                      out.alias("moved_from"), into.alias("moved_to"))
+             for slot, out, into in ((SOURCE_SLOT, spots, none), (TARGET_SLOT, none, spots))]
+    return (moves.select(F.inline(F.array(*sides))).dropna(subset=list(SLOT))
             .groupBy(*SLOT)
             .agg(F.sum("moved_from").alias("moved_from"), F.sum("moved_to").alias("moved_to"))
             .withColumn("net", F.col("moved_to") - F.col("moved_from")))
