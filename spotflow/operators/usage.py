@@ -8,8 +8,10 @@ finally the pending moves recorded in the ledger are undone where they match.
 Join order is chosen for scale. The small dimension chain (week, detail,
 header, package) is joined and filtered first, so the largest table,
 ``order_spot``, is filtered on its run date in the Parquet scan and then
-shuffled once per join key. The one-to-many package expansion comes last,
-followed by a single join to the per-slot move totals. Hot keys (a blanket
+shuffled once per join key. Moves are gathered by spot and joined to the spots
+themselves. The one-to-many package expansion comes last, and each of its rows
+picks its own moves, so the many wide usage rows are neither shuffled nor
+sorted again. Hot keys (a blanket
 week, a popular package) are split by adaptive execution's skew-join handling;
 nothing here is broadcast by hint, so Spark's size checks decide.
 """
@@ -111,15 +113,17 @@ def order_spot_facts(tables: InventoryTables) -> DataFrame:
                         "order_status_id", "is_flex")
 
 
-def spot_vehicle_candidates(tables: InventoryTables, spots: DataFrame | None = None) -> DataFrame:
+def spot_vehicle_candidates(tables: InventoryTables, spots: DataFrame | None = None,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Every eligible pairing of a spot with a package vehicle of its detail's package.
 
     ``spots`` defaults to all distinct spots; pass a filtered spot table to
-    restrict it (the filter is then pushed into the scan).
+    restrict it (the filter is then pushed into the scan). Its columns ``keep`` stay.
     """
     if spots is None:
         spots = distinct_spots(tables.order_spot)
-    spots = spots.select(F.col("id").alias("order_spot_id"), "order_detail_week_id", "run_date")
+    spots = spots.select(F.col("id").alias("order_spot_id"), "order_detail_week_id", "run_date",
+                         *keep)
     weeks = order_weeks(tables, eligible_only=True)
     return (spots.join(weeks, "order_detail_week_id")
             .join(package_vehicle_lines(tables), "package_id"))
@@ -140,22 +144,38 @@ def booked_usage(tables: InventoryTables, run_date: dt.date, days: int,
     return rows if keep_run_date else rows.drop("run_date")
 
 
-def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = False
-                 ) -> DataFrame:
+def slots_by_spot(moves: DataFrame) -> DataFrame:
+    """``moved_slots`` per spot: each of its slots with the spots moved out of and into it."""
+    slot = F.struct("package_vehicle_id", "order_detail_week_id", "moved_from", "moved_to")
+    return (mv.slot_totals_from_table(moves).groupBy("order_spot_id")
+            .agg(F.collect_list(slot).alias("moved_slots")))
+
+
+def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = False,
+                 ledger: DataFrame | None = None) -> DataFrame:
     """Booked usage rows of the given spots, with the spot's run date kept.
 
     With ``components`` the parts of the multiplier are kept as well: the
     package vehicle's ``base_spots`` and the slot's ``moved_out_spots`` and
-    ``moved_in_spots`` (0 when the slot has no move).
+    ``moved_in_spots`` (0 when the slot has no move). With a ``ledger`` by spot
+    (:func:`ledger_by_spot`) each row carries its spot's entries.
     """
-    candidates = spot_vehicle_candidates(tables, spots)
-    totals = mv.slot_totals_from_table(tables.package_vehicle_move)
-    joined = candidates.join(totals.drop("net"), list(mv.SLOT), "left")
-    parts = ()
+    by_spot = {"moved_slots": slots_by_spot(tables.package_vehicle_move)}
+    if ledger is not None:
+        by_spot["ledger"] = ledger
+    for entries in by_spot.values():
+        spots = spots.join(entries.withColumnRenamed("order_spot_id", "id"), "id", "left")
+    candidates = spot_vehicle_candidates(tables, spots, keep=tuple(by_spot))
+    slot = F.get(F.filter("moved_slots", lambda slot: (
+        slot.package_vehicle_id == F.col("package_vehicle_id"))
+        & (slot.order_detail_week_id == F.col("order_detail_week_id"))), F.lit(0))
+    joined = candidates.withColumn("slot", slot).select(
+        "*", "slot.moved_from", "slot.moved_to")
+    parts = () if ledger is None else ("ledger",)
     if components:
-        parts = (F.col("base_multiplier").cast("bigint").alias("base_spots"),
-                 F.coalesce(F.col("moved_from"), F.lit(0)).cast("bigint").alias("moved_out_spots"),
-                 F.coalesce(F.col("moved_to"), F.lit(0)).cast("bigint").alias("moved_in_spots"))
+        parts += (F.col("base_multiplier").cast("bigint").alias("base_spots"),
+                  F.coalesce(F.col("moved_from"), F.lit(0)).cast("bigint").alias("moved_out_spots"),
+                  F.coalesce(F.col("moved_to"), F.lit(0)).cast("bigint").alias("moved_in_spots"))
     return joined.select(
         "order_spot_id", "package_vehicle_id", "start_time", "end_time", *schemas.WEEKDAYS,
         "start_date", "end_date",
@@ -213,54 +233,49 @@ def usage_rows(tables: InventoryTables, run_date: dt.date, days: int) -> DataFra
         moved_week_usage(tables, run_date, days))
 
 
-def ledger_amounts_by_day(ledger: DataFrame) -> DataFrame:
-    """Ledger spots per (package vehicle, spot, day) for every day of each entry's week.
+def ledger_by_spot(ledger: DataFrame) -> DataFrame:
+    """``ledger`` per spot: its entries, summed by package vehicle and week start.
 
-    Each entry is spread over the seven days from its week start, then summed,
-    so the result is unique on its key and overlapping weeks add up. Entries
-    with a NULL package vehicle, spot or week start match nothing and are left out.
-    """
-    usable = ledger.where(F.col("package_vehicle_id").isNotNull()
-                          & F.col("order_spot_id").isNotNull()
-                          & F.col("week_start").isNotNull())
-    days = F.explode(F.sequence(F.col("week_start"), period_end(F.col("week_start"))))
-    return (usable.select("package_vehicle_id", "order_spot_id", days.alias("match_day"), "spots")
-            .groupBy("package_vehicle_id", "order_spot_id", "match_day")
-            .agg(F.sum("spots").alias("ledger_spots")))
-
-
-def apply_pending_moves(usage: DataFrame, ledger: DataFrame,
-                        anchor: str = "start_date", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Subtract matched ledger spots from each usage row's multiplier.
-
-    A ledger entry matches a row with the same package vehicle and spot when
-    the row's ``anchor`` date lies in the entry's seven-day week. The row
-    count never changes: the ledger side is unique on the join key and the
-    join is a left join.
+    Entries with a NULL package vehicle, spot or week start match nothing and are left out.
     """
-    joined = with_ledger_spots(usage, ledger, anchor)
-    adjusted = F.col("spot_multiplier") - F.col("ledger_spots")
-    return joined.withColumn("spot_multiplier", adjusted).select(*schemas.USAGE_COLUMNS, *keep)
+    key = ["order_spot_id", "package_vehicle_id", "week_start"]
+    return (ledger.dropna(subset=key).groupBy(*key).agg(F.sum("spots").alias("spots"))
+            .groupBy("order_spot_id")
+            .agg(F.collect_list(F.struct(*key[1:], "spots")).alias("ledger")))
 
 
-def with_ledger_spots(usage: DataFrame, ledger: DataFrame, anchor: str = "start_date"
-                      ) -> DataFrame:
-    """Usage rows with ``ledger_spots``: the ledger amount each row matches (0 when none).
+def ledger_spots(anchor: str) -> Column:
+    """What a usage row matches in its spot's ``ledger`` (0 when nothing).
 
-    The match is that of :func:`apply_pending_moves`; all columns of ``usage``
-    are kept.
+    An entry matches a row with the same package vehicle when the row's ``anchor`` date lies
+    in the entry's seven-day week. Overlapping weeks add up.
     """
     if anchor not in ("start_date", "week_start_date"):
         raise ValueError(f"anchor must be 'start_date' or 'week_start_date', not {anchor!r}")
-    amounts = ledger_amounts_by_day(ledger).select(
-        F.col("package_vehicle_id").alias("_pv"), F.col("order_spot_id").alias("_spot"),
-        F.col("match_day").alias("_day"), F.col("ledger_spots").alias("_ledger_spots"))
-    cond = ((F.col("package_vehicle_id") == F.col("_pv"))
-            & (F.col("order_spot_id") == F.col("_spot"))
-            & (F.col(anchor) == F.col("_day")))
-    joined = usage.join(amounts, cond, "left")
-    matched = F.coalesce(F.col("_ledger_spots"), F.lit(0)).cast("bigint").alias("ledger_spots")
-    return joined.select(*usage.columns, matched)
+    matched = F.filter("ledger", lambda entry: (
+        entry.package_vehicle_id == F.col("package_vehicle_id"))
+        & F.col(anchor).between(entry.week_start, period_end(entry.week_start)))
+    none = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate(matched, none, lambda total, entry: total + F.coalesce(
+        entry.spots, none)), none)
+
+
+def apply_pending_moves(booked: DataFrame, moved: DataFrame, ledger: DataFrame,
+                        anchor: str = "start_date") -> DataFrame:
+    """Booked and moved-week rows with their ``ledger_spots`` taken off the multiplier.
+
+    ``ledger`` comes from :func:`ledger_by_spot`; booked rows carry their entries already.
+    Each spot has one row there, so the usage row count never changes.
+    """
+    rows = booked.unionByName(moved.join(ledger, "order_spot_id", "left"))
+    matched = rows.withColumn("ledger_spots", ledger_spots(anchor)).drop("ledger")
+    return matched.withColumn("spot_multiplier", F.col("spot_multiplier") - F.col("ledger_spots"))
+
+
+def pending_ledger(tables: InventoryTables) -> DataFrame:
+    """The pending moves' ledger, by spot."""
+    return ledger_by_spot(mv.ledger_from_table(tables.package_vehicle_move,
+                                               tables.order_detail_week))
 
 
 def empty_usage(tables: InventoryTables) -> DataFrame:
@@ -280,9 +295,11 @@ def inventory_usage(tables: InventoryTables, run_date: dt.date | None, days: int
     """
     if spots_moved is None or spots_moved != 0 or run_date is None or days is None or days < 0:
         return empty_usage(tables)
-    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
-    return apply_pending_moves(usage_rows(tables, run_date, days), ledger, anchor)
-
+    ledger = pending_ledger(tables)
+    spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), run_date, days)))
+    booked = _booked_rows(tables, spots, ledger=ledger).drop("run_date")
+    moved = moved_week_usage(tables, run_date, days)
+    return apply_pending_moves(booked, moved, ledger, anchor).select(*schemas.USAGE_COLUMNS)
 
 
 def covering_runs(day: Column, first_run: dt.date, runs: int, step_days: int,
@@ -316,18 +333,16 @@ def inventory_usage_runs(tables: InventoryTables, first_run: dt.date, runs: int,
     last_end = first_run + dt.timedelta(days=(runs - 1) * step_days + days)
     span = (last_end - first_run).days
     spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), first_run, span)))
-    booked = _booked_rows(tables, spots)
-    booked = booked.withColumn(
+    ledger = pending_ledger(tables)
+    booked = _booked_rows(tables, spots, ledger=ledger).withColumn(
         "run_date", F.explode(covering_runs(F.col("run_date"), first_run, runs, step_days, days)))
     moves = mv.distinct_moves(tables.package_vehicle_move.where(
         F.col("target_week").isNotNull() & in_horizon(F.col("target_week"), first_run, span)))
     moved = moved_week_rows(tables, moves).withColumn(
         "run_date", F.explode(covering_runs(F.col("week_start_date"), first_run, runs,
                                             step_days, days))).distinct()
-    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
-    rows = booked.unionByName(moved)
-    adjusted = apply_pending_moves(rows, ledger, anchor, keep=("run_date",))
-    return adjusted
+    return apply_pending_moves(booked, moved, ledger, anchor).select(
+        *schemas.USAGE_COLUMNS, "run_date")
 
 
 def usage_components(tables: InventoryTables, run_date: dt.date, days: int,
@@ -343,12 +358,10 @@ def usage_components(tables: InventoryTables, run_date: dt.date, days: int,
     """
     zero = F.lit(0).cast("bigint")
     spots = distinct_spots(tables.order_spot.where(in_horizon(F.col("run_date"), run_date, days)))
-    booked = (_booked_rows(tables, spots, components=True).drop("run_date")
+    ledger = pending_ledger(tables)
+    booked = (_booked_rows(tables, spots, components=True, ledger=ledger).drop("run_date")
               .withColumns({"moved_week_spots": zero, "kind": F.lit("booked")}))
     moved = moved_week_usage(tables, run_date, days).withColumns({
         "base_spots": zero, "moved_out_spots": zero, "moved_in_spots": zero,
         "moved_week_spots": F.col("spot_multiplier"), "kind": F.lit("moved_week")})
-    ledger = mv.ledger_from_table(tables.package_vehicle_move, tables.order_detail_week)
-    matched = with_ledger_spots(booked.unionByName(moved), ledger, anchor)
-    return matched.withColumn("spot_multiplier",
-                              F.col("spot_multiplier") - F.col("ledger_spots"))
+    return apply_pending_moves(booked, moved, ledger, anchor)

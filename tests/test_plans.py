@@ -73,3 +73,11 @@ def test_move_filters_reach_the_move_scan_before_deduplication(spark, sf001):
     scans = [block for block in text.split("\n\n") if "package_vehicle_move.parquet" in block]
     assert any(re.search(r"PushedFilters: \[.*is_inventory_processed.*\]", s) for s in scans)
     assert any(re.search(r"PushedFilters: \[.*target_week.*\]", s) for s in scans)
+
+
+def test_booked_rows_are_not_shuffled_for_their_moves(spark, sf001):
+    usage = U.inventory_usage(load_tables(spark, sf001), I.STANDARD_RUN_DATE, I.STANDARD_DAYS, 0)
+    exchanges = [block for block in plan_text(usage).split("\n\n")
+                 if re.match(r"\(\d+\) Exchange", block)]
+    assert exchanges
+    assert not any("base_multiplier#" in e and "order_spot_id#" in e for e in exchanges)
