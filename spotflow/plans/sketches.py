@@ -1,8 +1,8 @@
 """Cheap approximate reports for frequent refresh: distinct counts, quantiles, heavy hitters.
 
-All three are single aggregations whose partial states (HyperLogLog++
-registers, quantile summaries, partial sums) are merged after the shuffle, so
-their cost grows with the number of groups, not with group sizes.
+All three are single aggregations whose partial states (HyperLogLog sketches,
+quantile summaries, partial sums) are merged after the shuffle, so their cost
+grows with the number of groups, not with group sizes.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from spotflow.plans.reports import standard_usage
 from spotflow.session import checkpoint_root
 from spotflow.sources.tables import load_tables, read_table
 
-#: Relative standard deviation of the distinct-count sketch (5% bound = 5 sigma).
-DISTINCT_RSD = 0.01
+#: Binary logarithm of the registers of a distinct-count sketch: a relative error of 0.8%, so
+#: that the 5% bound is six times as wide.
+SKETCH_LOG_SIZE = 14
 #: Quantile summary accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 #: Share of all moved spots above which a source package vehicle is reported.
@@ -24,10 +25,15 @@ HEAVY_SHARE = 0.01
 
 
 def approx_distinct_spots_by_vehicle(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct spots per vehicle and week (HyperLogLog++)."""
+    """Estimated distinct spots per vehicle and week (HyperLogLog).
+
+    There are many vehicle weeks with few spots each. A sketch therefore grows with its spots
+    up to its full size, and a task sorts its vehicle weeks rather than hold a sketch of each.
+    """
     usage = standard_usage(load_tables(spark, location))
+    sketch = F.hll_sketch_agg("order_spot_id", SKETCH_LOG_SIZE)
     return usage.groupBy("vehicle_id", "week_start_date").agg(
-        F.approx_count_distinct("order_spot_id", DISTINCT_RSD).alias("spots_estimate"))
+        F.hll_sketch_estimate(sketch).alias("spots_estimate"))
 
 
 def approx_multiplier_quantiles(spark: SparkSession, location: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from spotflow.operators import usage as U
 from spotflow.plans import inventory as I
 from spotflow.plans import records as P
+from spotflow.plans import sketches as SK
 from spotflow.sources import record_parsers as RP
 from spotflow.sources.tables import load_tables
 
@@ -81,3 +82,12 @@ def test_booked_rows_are_not_shuffled_for_their_moves(spark, sf001):
                  if re.match(r"\(\d+\) Exchange", block)]
     assert exchanges
     assert not any("base_multiplier#" in e and "order_spot_id#" in e for e in exchanges)
+
+
+def test_distinct_sketches_are_sorted_not_all_held(spark, sf001):
+    text = plan_text(SK.approx_distinct_spots_by_vehicle(spark, sf001))
+    by_week = [block for block in text.split("\n\n")
+               if "Aggregate" in block and re.search(r"Keys .*vehicle_id#\d+L, week_start_date#", block)
+               and "order_spot_id" in block and "sketch" in block]
+    assert by_week
+    assert all(re.match(r"\(\d+\) ObjectHashAggregate", block) for block in by_week)
