@@ -1,9 +1,10 @@
 """What past runs reported with the moves known then, beside the same runs with all moves.
 
 Every usage row belongs to a run, so the run's date says which moves it could know. Moves
-are summed by the run that first saw them; a usage row then adds up the sums of its slot
-twice, once up to its own run and once in full. All runs are thus done in one plan that
-reads each table once, and a slot carries at most one sum for each run.
+are summed by the run that first saw them and gathered by spot. A usage row then adds up the
+sums that match it twice, once up to its own run and once in full. All runs are thus done in
+one plan that reads each table once, and moves are joined to the spots, not to the many more
+usage rows.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ def first_run_to_know(loaded_at: Column, first_run: dt.date, step_days: int) ->
         F.floor(days / F.lit(step_days)) + 1, F.lit(0)).cast("int") * step_days)
 
 
-def sums_by_run(amounts: DataFrame, key: list[str]) -> DataFrame:
-    """``key`` and ``history``: the spots of each key by the run that first knew them."""
-    return (amounts.groupBy(*key, "known_from").agg(F.sum("spots").alias("spots"))
-            .groupBy(*key).agg(F.collect_list(F.struct("known_from", "spots")).alias("history")))
+def sums_by_spot(amounts: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
+    """``name`` per spot: its spots by ``key`` and the run that first knew them."""
+    entry = [*key, "known_from"]
+    return (amounts.groupBy("order_spot_id", *entry).agg(F.sum("spots").alias("spots"))
+            .groupBy("order_spot_id")
+            .agg(F.collect_list(F.struct(*entry, "spots")).alias(name)))
 
 
 def spots_of(history: str, run_date: str | None = None) -> Column:
@@ -61,13 +64,24 @@ def usage_as_known(tables: InventoryTables, first_run: dt.date, runs: int, step_
         *[F.col(column).alias(name) for column, name in zip(columns, mv.SLOT)], "known_from",
         (F.col("spots").cast("bigint") * sign).alias("spots"))
         for side, columns, sign in (("source", mv.SOURCE_SLOT, -1), ("target", mv.TARGET_SLOT, 1))]
-    netted = sums_by_run(sides[0].unionByName(sides[1]), list(mv.SLOT))
+    netted = sums_by_spot(sides[0].unionByName(sides[1]), mv.SLOT[:2], "moved_slots")
+    entries = mv.ledger_entries(mv.distinct_moves(mv.pending_moves(moves)),
+                                tables.order_detail_week, keep=("known_from",))
+    pending = ("package_vehicle_id", "week_start")
+    ledger = sums_by_spot(entries.dropna(subset=["order_spot_id", *pending]), pending, "ledger")
+
     spots = U.distinct_spots(tables.order_spot.where(
         in_horizon(F.col("run_date"), first_run, span)))
-    row = ["package_vehicle_id", "order_spot_id", "start_date", "vehicle_id"]
+    for by_spot in (netted, ledger):
+        spots = spots.join(by_spot.withColumnRenamed("order_spot_id", "id"), "id", "left")
+    row = ["package_vehicle_id", "start_date", "vehicle_id", "ledger"]
     base = F.col("base_multiplier").cast("bigint")
-    booked = (U.spot_vehicle_candidates(tables, spots).join(netted, list(mv.SLOT), "left")
-              .select(*row, base.alias("base"), "history", by_run(F.col("run_date")))
+    history = F.filter("moved_slots", lambda slot: (
+        slot.package_vehicle_id == F.col("package_vehicle_id"))
+        & (slot.order_detail_week_id == F.col("order_detail_week_id")))
+    booked = (U.spot_vehicle_candidates(tables, spots, keep=("moved_slots", "ledger"))
+              .select(*row, base.alias("base"), history.alias("history"),
+                      by_run(F.col("run_date")))
               .select(*row, "run_date", (F.col("base") + spots_of("history", "run_date"))
                       .alias("reported"), (F.col("base") + spots_of("history")).alias("restated")))
 
@@ -75,20 +89,19 @@ def usage_as_known(tables: InventoryTables, first_run: dt.date, runs: int, step_
     moved = U.moved_week_rows(tables, to_weeks, keep=("known_from",))
     same = [column for column in moved.columns if column != "known_from"]
     moved = (moved.groupBy(*same).agg(F.min("known_from").alias("known_from"))
+             .join(ledger, "order_spot_id", "left")
              .select(*row, by_run(F.col("week_start_date")), "known_from",
                      F.col("spot_multiplier").alias("restated"))
              .withColumn("reported", F.when(F.col("known_from") <= F.col("run_date"),
                                             F.col("restated"))).drop("known_from"))
 
-    entries = mv.ledger_entries(mv.distinct_moves(mv.pending_moves(moves)),
-                                tables.order_detail_week, keep=("known_from",))
-    week = F.explode(F.sequence("week_start", period_end(F.col("week_start")))).alias("start_date")
-    key = ["package_vehicle_id", "order_spot_id", "start_date"]
-    undone = sums_by_run(entries.select(*key[:2], week, "known_from", "spots"), key)
-    return (booked.unionByName(moved).join(undone, key, "left")
+    undone = F.filter("ledger", lambda entry: (
+        entry.package_vehicle_id == F.col("package_vehicle_id"))
+        & F.col("start_date").between(entry.week_start, period_end(entry.week_start)))
+    return (booked.unionByName(moved).withColumn("undone", undone)
             .select("run_date", "vehicle_id",
-                    (F.col("reported") - spots_of("history", "run_date")).alias("reported"),
-                    (F.col("restated") - spots_of("history")).alias("restated")))
+                    (F.col("reported") - spots_of("undone", "run_date")).alias("reported"),
+                    (F.col("restated") - spots_of("undone")).alias("restated")))
 
 
 def restatements(usage: DataFrame) -> DataFrame:

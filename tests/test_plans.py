@@ -7,6 +7,7 @@ import io
 import re
 
 from spotflow.operators import usage as U
+from spotflow.operators.restatements import usage_as_known
 from spotflow.plans import inventory as I
 from spotflow.plans import records as P
 from spotflow.plans import sketches as SK
@@ -84,6 +85,15 @@ def test_booked_rows_are_not_shuffled_for_their_moves(spark, sf001):
     assert not any("base_multiplier#" in e and "order_spot_id#" in e for e in exchanges)
 
 
+def test_restated_rows_are_not_shuffled_for_their_moves(spark, sf001):
+    usage = usage_as_known(load_tables(spark, sf001), I.STANDARD_RUN_DATE, 52, 7, 6)
+    exchanges = [block for block in plan_text(usage).split("\n\n")
+                 if re.match(r"\(\d+\) Exchange", block)]
+    assert exchanges
+    assert not any("vehicle_id#" in e and "restated#" in e for e in exchanges)
+    assert not any("base_multiplier#" in e and "order_spot_id#" in e for e in exchanges)
+
+
 def test_distinct_sketches_are_sorted_not_all_held(spark, sf001):
     text = plan_text(SK.approx_distinct_spots_by_vehicle(spark, sf001))
     by_week = [block for block in text.split("\n\n")
