@@ -7,7 +7,7 @@ week, or both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotflow.functions.columns import signed_spots
@@ -17,13 +17,21 @@ SOURCE_SLOT = ("source_package_vehicle_id", "source_order_detail_week_id", "sour
 TARGET_SLOT = ("target_package_vehicle_id", "target_order_detail_week_id", "target_order_spot_id")
 
 
-def distinct_moves(moves: DataFrame) -> DataFrame:
-    """One row per move id: stored rows that repeat an id are identical copies.
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """One row per ``id``: rows that repeat an id are identical copies.
 
-    Dropping on ``id`` alone hashes one column and keeps the map-side partial
-    de-duplication, so the shuffle carries at most one row per id per task.
+    Nearly every id is stored once, so a hash table of them, before and after the
+    shuffle, would only hold the whole rows in memory. They are sorted instead, which
+    can spill and leaves them in the order that a join on ``id`` needs.
     """
-    return moves.dropDuplicates(["id"])
+    copies = Window.partitionBy("id").orderBy("id")
+    return (rows.withColumn("_earlier_copy", F.lag(F.lit(True)).over(copies))
+            .where(F.col("_earlier_copy").isNull()).drop("_earlier_copy"))
+
+
+def distinct_moves(moves: DataFrame) -> DataFrame:
+    """One row per move id; stored rows that repeat an id are identical copies."""
+    return one_row_per_id(moves)
 
 
 def pending_moves(moves: DataFrame) -> DataFrame:

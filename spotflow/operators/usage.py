@@ -42,7 +42,7 @@ ORDER_COLUMNS = ("spot_length", "company_type_id", "scheduler_type_id", "order_s
 
 def distinct_spots(spots: DataFrame) -> DataFrame:
     """One row per spot id; stored rows that repeat an id are identical copies."""
-    return spots.dropDuplicates(["id"])
+    return mv.one_row_per_id(spots)
 
 
 def eligible_orders(headers: DataFrame, statuses=COUNTED_ORDER_STATUSES) -> DataFrame:
@@ -237,9 +237,12 @@ def ledger_by_spot(ledger: DataFrame) -> DataFrame:
     """``ledger`` per spot: its entries, summed by package vehicle and week start.
 
     Entries with a NULL package vehicle, spot or week start match nothing and are left out.
+    Few entries share a key, so they are shuffled before any are summed: a task that still
+    sorts moves and weeks for their join need not hold a table of sums as well.
     """
     key = ["order_spot_id", "package_vehicle_id", "week_start"]
-    return (ledger.dropna(subset=key).groupBy(*key).agg(F.sum("spots").alias("spots"))
+    return (ledger.dropna(subset=key).repartition(*key)
+            .groupBy(*key).agg(F.sum("spots").alias("spots"))
             .groupBy("order_spot_id")
             .agg(F.collect_list(F.struct(*key[1:], "spots")).alias("ledger")))
 

@@ -101,3 +101,15 @@ def test_distinct_sketches_are_sorted_not_all_held(spark, sf001):
                and "order_spot_id" in block and "sketch" in block]
     assert by_week
     assert all(re.match(r"\(\d+\) ObjectHashAggregate", block) for block in by_week)
+
+
+def test_copies_are_found_by_sorting_not_held_in_hash_tables(spark, sf001):
+    usage = U.inventory_usage(load_tables(spark, sf001), I.STANDARD_RUN_DATE, I.STANDARD_DAYS, 0)
+    text = plan_text(usage)
+    assert "Window" in text
+    assert not re.search(r"Keys +\[1\]: \[id#", text)
+
+
+def test_ledger_is_summed_apart_from_the_join_to_its_weeks(spark, sf001):
+    text = plan_text(U.pending_ledger(load_tables(spark, sf001)))
+    assert re.search(r"- HashAggregate \(\d+\)\n[ +-]*HashAggregate \(\d+\)\n[ +-]*Exchange", text)
