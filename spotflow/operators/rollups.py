@@ -28,10 +28,19 @@ def usage_by_vehicle(usage: DataFrame, by: tuple[str, ...] = ("vehicle_id", "wee
 
 
 def usage_by_booking(usage: DataFrame) -> DataFrame:
-    """Spots, spot seconds, rows and distinct spots per booking (order) and vehicle."""
-    return usage.groupBy("order_header_id", "vehicle_id").agg(
+    """Spots, spot seconds, rows and distinct spots per booking (order) and vehicle.
+
+    A spot seldom has two rows on one vehicle, so distinct spots are counted by the first
+    row of each after a sort; a distinct count would hold nearly every row in a hash table.
+    """
+    booking = ("order_header_id", "vehicle_id")
+    same_spot = Window.partitionBy(*booking, "order_spot_id").orderBy("order_spot_id")
+    rows = usage.select(*booking, "order_spot_id", "spot_multiplier", "spot_length",
+                        F.lag(F.lit(True)).over(same_spot).alias("_earlier_row"))
+    first = F.col("_earlier_row").isNull() & F.col("order_spot_id").isNotNull()
+    return rows.groupBy(*booking).agg(
         _spots(), _spot_seconds(), F.count(F.lit(1)).alias("usage_rows"),
-        F.countDistinct("order_spot_id").alias("distinct_spots"))
+        F.count(F.when(first, 1)).alias("distinct_spots"))
 
 
 def usage_by_vehicle_day(usage: DataFrame, spots: DataFrame) -> DataFrame:

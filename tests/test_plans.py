@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from spotflow.operators import rollups as R
 from spotflow.operators import usage as U
 from spotflow.operators.restatements import usage_as_known
 from spotflow.plans import inventory as I
@@ -113,3 +114,15 @@ def test_copies_are_found_by_sorting_not_held_in_hash_tables(spark, sf001):
 def test_ledger_is_summed_apart_from_the_join_to_its_weeks(spark, sf001):
     text = plan_text(U.pending_ledger(load_tables(spark, sf001)))
     assert re.search(r"- HashAggregate \(\d+\)\n[ +-]*HashAggregate \(\d+\)\n[ +-]*Exchange", text)
+
+
+def test_distinct_spots_of_a_booking_are_sorted_not_held_in_a_hash_table(spark):
+    # made-up rows: spot 1 has two rows on vehicle 7, and one row has no spot
+    rows = [(5, 7, 1, 2, 30), (5, 7, 1, 3, 30), (5, 7, 2, 1, 15), (5, 7, None, 1, 15),
+            (5, 8, 1, 4, 30), (None, 7, 1, 1, 30)]
+    usage = spark.createDataFrame(rows, "order_header_id bigint, vehicle_id bigint, "
+                                  "order_spot_id bigint, spot_multiplier bigint, spot_length int")
+    booked = R.usage_by_booking(usage)
+    assert {tuple(r) for r in booked.collect()} == {
+        (5, 7, 7, 180, 4, 2), (5, 8, 4, 120, 1, 1), (None, 7, 1, 30, 1, 1)}
+    assert not re.search(r"Keys .*: \[.*order_spot_id#", plan_text(booked))
