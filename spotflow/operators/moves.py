@@ -107,8 +107,9 @@ def ledger_entries(moves: DataFrame, weeks: DataFrame, keep: tuple[str, ...] = (
          .otherwise(signed_spots(F.col("spots"), "target")).alias("spots"), *keep)
     week_starts = weeks.select(F.col("id").alias("_week_id"),
                                F.col("start_date").alias("_week_start"))
+    # Many moves may share a week: they stream past a hash table of weeks, unsorted.
     looked_up = entries.where(F.col("_lookup_week_id").isNotNull()).join(
-        week_starts, F.col("_lookup_week_id") == F.col("_week_id"), "left")
+        week_starts.hint("shuffle_hash"), F.col("_lookup_week_id") == F.col("_week_id"), "left")
     others = entries.where(F.col("_lookup_week_id").isNull())
     return (looked_up.unionByName(others, allowMissingColumns=True)
             .where(~is_debit | F.col("_week_id").isNotNull())

@@ -11,9 +11,11 @@ header, package) is joined and filtered first, so the largest table,
 shuffled once per join key. Moves are gathered by spot and joined to the spots
 themselves. The one-to-many package expansion comes last, and each of its rows
 picks its own moves, so the many wide usage rows are neither shuffled nor
-sorted again. Hot keys (a blanket
-week, a popular package) are split by adaptive execution's skew-join handling;
-nothing here is broadcast by hint, so Spark's size checks decide.
+sorted again. Hot keys (a blanket week, a popular package) bring many spots into
+one task, below the size at which adaptive execution splits a partition. So spots
+stream past a hash table of the weeks or package lines, whose keys are seldom
+stored twice, and a task's memory does not depend on how popular a key is.
+Nothing here is broadcast by hint, so Spark's size checks decide.
 """
 
 from __future__ import annotations
@@ -125,8 +127,8 @@ def spot_vehicle_candidates(tables: InventoryTables, spots: DataFrame | None = N
     spots = spots.select(F.col("id").alias("order_spot_id"), "order_detail_week_id", "run_date",
                          *keep)
     weeks = order_weeks(tables, eligible_only=True)
-    return (spots.join(weeks, "order_detail_week_id")
-            .join(package_vehicle_lines(tables), "package_id"))
+    return (spots.join(weeks.hint("shuffle_hash"), "order_detail_week_id")
+            .join(package_vehicle_lines(tables).hint("shuffle_hash"), "package_id"))
 
 
 def booked_usage(tables: InventoryTables, run_date: dt.date, days: int,

@@ -111,6 +111,18 @@ def test_copies_are_found_by_sorting_not_held_in_hash_tables(spark, sf001):
     assert not re.search(r"Keys +\[1\]: \[id#", text)
 
 
+def test_spots_of_a_popular_week_or_package_are_not_held_to_be_sorted(spark, sf001):
+    usage = U.inventory_usage(load_tables(spark, sf001), I.STANDARD_RUN_DATE, I.STANDARD_DAYS, 0)
+    text = plan_text(usage)
+    joins = [block for block in text.split("\n\n") if re.match(r"\(\d+\) \w+Join", block)]
+    for key in ("order_detail_week_id", "package_id", "_lookup_week_id"):
+        of_key = [j for j in joins if re.search(rf"Left keys \[1\]: \[{key}#", j)
+                  and "LeftSemi" not in j]
+        assert of_key, key
+        assert all("ShuffledHashJoin" in join for join in of_key), of_key
+    assert not re.search(r"ShuffledHashJoin \w+ BuildLeft", text)
+
+
 def test_ledger_is_summed_apart_from_the_join_to_its_weeks(spark, sf001):
     text = plan_text(U.pending_ledger(load_tables(spark, sf001)))
     assert re.search(r"- HashAggregate \(\d+\)\n[ +-]*HashAggregate \(\d+\)\n[ +-]*Exchange", text)
