@@ -53,22 +53,29 @@ def complete_slot_moves(moves: DataFrame, side: str) -> DataFrame:
     return moves.where(slot_complete(side))
 
 
-def slot_move_totals(moves: DataFrame) -> DataFrame:
-    """Spots moved out of (``moved_from``) and into (``moved_to``) each slot, over all moves.
+def slot_sides(moves: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The complete slots of each move, with the spots it took out of or into them.
 
-    ``moves`` must already hold one row per move id. Each move contributes a
-    source row and, when its target slot is complete, a target row; a single
-    grouping then sums both sides, so the caller needs one join, not two. Both come
-    from one pass over ``moves``, which a stream would otherwise de-duplicate twice.
-    Partial aggregation runs before the shuffle, so a hot slot costs one row
-    per task on the wire.
+    Each move gives a source row and, when its target slot is complete, a target row,
+    both with its columns ``keep``. Both come from one pass over ``moves``, which a stream
+    would otherwise de-duplicate twice.
     """
     spots, none = F.col("spots").cast("bigint"), F.lit(0).cast("bigint")
     sides = [F.struct(*[F.col(c).alias(name) for c, name in zip(slot, SLOT)],
                       out.alias("moved_from"), into.alias("moved_to"))
              for slot, out, into in ((SOURCE_SLOT, spots, none), (TARGET_SLOT, none, spots))]
-    return (moves.select(F.inline(F.array(*sides))).dropna(subset=list(SLOT))
-            .groupBy(*SLOT)
+    return moves.select(*keep, F.inline(F.array(*sides))).dropna(subset=list(SLOT))
+
+
+def slot_move_totals(moves: DataFrame) -> DataFrame:
+    """Spots moved out of (``moved_from``) and into (``moved_to``) each slot, over all moves.
+
+    ``moves`` must already hold one row per move id. A single grouping sums both
+    sides, so the caller needs one join, not two.
+    Partial aggregation runs before the shuffle, so a hot slot costs one row
+    per task on the wire.
+    """
+    return (slot_sides(moves).groupBy(*SLOT)
             .agg(F.sum("moved_from").alias("moved_from"), F.sum("moved_to").alias("moved_to"))
             .withColumn("net", F.col("moved_to") - F.col("moved_from")))
 
@@ -124,17 +131,6 @@ def move_ledger(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     return ledger_entries(moves, weeks).drop("move_id", "side")
 
 
-def slot_totals_from_table(moves: DataFrame) -> DataFrame:
-    """:func:`slot_move_totals` straight from the stored move table (repeated ids included).
-
-    Only moves with a complete source or target slot can add to a total, so
-    they are picked before the de-duplication on ``id`` (copies of an id are
-    identical), and the null checks reach the scan.
-    """
-    usable = moves.where(slot_complete("source") | slot_complete("target"))
-    return slot_move_totals(distinct_moves(usable))
-
-
 def ledger_from_table(moves: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ledger straight from the stored move table (repeated ids included).
 

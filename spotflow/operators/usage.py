@@ -147,10 +147,32 @@ def booked_usage(tables: InventoryTables, run_date: dt.date, days: int,
 
 
 def slots_by_spot(moves: DataFrame) -> DataFrame:
-    """``moved_slots`` per spot: each of its slots with the spots moved out of and into it."""
-    slot = F.struct("package_vehicle_id", "order_detail_week_id", "moved_from", "moved_to")
-    return (mv.slot_totals_from_table(moves).groupBy("order_spot_id")
-            .agg(F.collect_list(slot).alias("moved_slots")))
+    """``moved_slots`` per spot: the spots that each move took out of or into one of its slots.
+
+    Copies of a move have the same spots, so they meet and merge here, without a shuffle of
+    their own. A spot has few moves: its rows pick and add up those of their slot.
+    """
+    sides = mv.slot_sides(moves.where(mv.slot_complete("source") | mv.slot_complete("target")),
+                          keep=("id",))
+    return sides.groupBy("order_spot_id").agg(F.collect_set(F.struct(
+        "id", "package_vehicle_id", "order_detail_week_id", "moved_from", "moved_to"))
+        .alias("moved_slots"))
+
+
+def slots_of_own_week() -> Column:
+    """The ``moved_slots`` in the order week of their spot, without what only told them apart."""
+    own = F.filter("moved_slots", lambda slot: (
+        slot.order_detail_week_id == F.col("order_detail_week_id")))
+    return F.transform(own, lambda slot: F.struct(slot.package_vehicle_id, slot.moved_from,
+                                                  slot.moved_to))
+
+
+def moved_spots(side: str) -> Column:
+    """The ``side`` ('moved_from' or 'moved_to') of a row's package vehicle in ``moved_slots``."""
+    slots = F.filter("moved_slots", lambda slot: (
+        slot.package_vehicle_id == F.col("package_vehicle_id")))
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(slots, none, lambda total, slot: total + F.coalesce(slot[side], none))
 
 
 def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = False,
@@ -167,12 +189,9 @@ def _booked_rows(tables: InventoryTables, spots: DataFrame, components: bool = F
         by_spot["ledger"] = ledger
     for entries in by_spot.values():
         spots = spots.join(entries.withColumnRenamed("order_spot_id", "id"), "id", "left")
+    spots = spots.withColumn("moved_slots", slots_of_own_week())
     candidates = spot_vehicle_candidates(tables, spots, keep=tuple(by_spot))
-    slot = F.get(F.filter("moved_slots", lambda slot: (
-        slot.package_vehicle_id == F.col("package_vehicle_id"))
-        & (slot.order_detail_week_id == F.col("order_detail_week_id"))), F.lit(0))
-    joined = candidates.withColumn("slot", slot).select(
-        "*", "slot.moved_from", "slot.moved_to")
+    joined = candidates.withColumns({side: moved_spots(side) for side in ("moved_from", "moved_to")})
     parts = () if ledger is None else ("ledger",)
     if components:
         parts += (F.col("base_multiplier").cast("bigint").alias("base_spots"),

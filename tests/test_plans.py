@@ -123,6 +123,21 @@ def test_spots_of_a_popular_week_or_package_are_not_held_to_be_sorted(spark, sf0
     assert not re.search(r"ShuffledHashJoin \w+ BuildLeft", text)
 
 
+def test_moves_are_shuffled_once_to_their_spots_and_copies_count_once(spark):
+    # made-up moves: move 1 is stored twice, moves 2 and 3 are alike but for their ids
+    there = (1, 51, 52, 61, 61, 71, 71, 4)
+    rows = [there, there, (2, 51, None, 61, None, 71, None, 3), (3, 51, None, 61, None, 71, None, 3)]
+    moves = spark.createDataFrame(rows, "id bigint, " + ", ".join(
+        f"{side}_{name}_id bigint" for name in ("package_vehicle", "order_detail_week", "order_spot")
+        for side in ("source", "target")) + ", spots int")
+    by_spot = U.slots_by_spot(moves)
+    assert plan_text(by_spot).count(") Exchange\n") == 1
+    (spot, slots), = by_spot.collect()
+    assert spot == 71
+    assert sorted(tuple(slot) for slot in slots) == [
+        (1, 51, 61, 4, 0), (1, 52, 61, 0, 4), (2, 51, 61, 3, 0), (3, 51, 61, 3, 0)]
+
+
 def test_ledger_is_summed_apart_from_the_join_to_its_weeks(spark, sf001):
     text = plan_text(U.pending_ledger(load_tables(spark, sf001)))
     assert re.search(r"- HashAggregate \(\d+\)\n[ +-]*HashAggregate \(\d+\)\n[ +-]*Exchange", text)
